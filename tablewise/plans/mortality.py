@@ -275,3 +275,20 @@ def mortality_feed_publish(spark: SparkSession, tables_dir: str,
     topic = topic or LogTopic(new_run_dir(spark, "mortality-topic"))
     topic.publish(statistics_messages(statistics(spark, tables_dir)))
     return topic.read_batch(spark).select(F.col("payload").cast("string").alias("value"))
+
+
+TOP_COUNTRIES_BY_RATE_SQL = f"""
+WITH r AS ({_rate_sql("country")})
+SELECT CAST(row_number() OVER (ORDER BY percentage DESC, country) AS INTEGER) AS rank,
+       country, sum_suicides_no, sum_population, percentage
+FROM r WHERE percentage IS NOT NULL
+ORDER BY percentage DESC, country LIMIT 10
+"""
+
+SCHEMA_REPORT_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+            WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type,
+       true AS nullable
+FROM information_schema.columns WHERE table_name = 'mortality_stats'
+"""
