@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tablewise.functions import decode_payload, json_fields, json_has_keys, percent_of, plain_number
 from tablewise.sources import MORTALITY_COLUMNS, Topic, table_topic
+from tablewise.sources.files import flat_schema
 from tablewise.streaming.runner import (
     RunDirs,
     run_append,
@@ -218,7 +219,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
 
 def accepted_messages(spark: SparkSession, dirs: RunDirs) -> DataFrame:
     """The ingest table written by :func:`feed_rejects` into ``dirs``."""
-    schema = StructType.fromDDL("feed_offset bigint, " + ", ".join(f"{f} string" for f in FIELDS))
+    schema = flat_schema("feed_offset bigint, " + ", ".join(f"{f} string" for f in FIELDS))
     return BatchLog(spark, f"{dirs.output}/ingest", schema).all_rows()
 
 

@@ -3,14 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {"string": StringType, "int": IntegerType, "bigint": LongType, "double": DoubleType,
+          "timestamp": TimestampType, "binary": BinaryType, "boolean": BooleanType}
+
+
+def flat_schema(spec: str) -> StructType:
+    """A flat schema from ``"name type, ..."`` text, without needing a session.
+
+    Types are the simple SQL names: string, int, bigint, double, timestamp, binary,
+    boolean. Every column is nullable.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name](), True))
+    return StructType(fields)
+
 
 # Declared schemas of the listing files and the rating files, bound by position.
-MOVIE_SCHEMA = StructType.fromDDL(
+MOVIE_SCHEMA = flat_schema(
     "id string, name string, rating double, metascore double, vote_count int, "
     "genre string, gross string, year int")
 
-VEHICLE_SCHEMA = StructType.fromDDL(
+VEHICLE_SCHEMA = flat_schema(
     "make string, model string, vehicle_class string, engine_size double, cylinders int, "
     "transmission string, fuel_type string, fuel_con_city double, fuel_con_hwy double, "
     "fuel_con_comb double, fuel_con_comb_mpg int, co2_emission int")

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-SCHEMA_REPORT = StructType.fromDDL(
+from tablewise.sources.files import flat_schema
+
+SCHEMA_REPORT = flat_schema(
     "position int, column_name string, data_type string, nullable boolean")
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = StructType.fromDDL(
+from tablewise.sources.files import flat_schema
+
+LOG_SCHEMA = flat_schema(
     "feed_offset bigint, feed_partition int, broker_time timestamp, payload binary")
 
 
