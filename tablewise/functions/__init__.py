@@ -11,6 +11,7 @@ from tablewise.functions.scalars import (
     genre_is,
     json_fields,
     json_has_keys,
+    json_object,
     lenient_double,
     lenient_int,
     percent_of,
@@ -27,6 +28,7 @@ __all__ = [
     "genre_is",
     "json_fields",
     "json_has_keys",
+    "json_object",
     "lenient_double",
     "lenient_int",
     "percent_of",

@@ -80,19 +80,29 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def json_fields(text: Column | str, fields: Sequence[str]) -> list[Column]:
-    """Top-level string fields of a JSON object, one column per field.
+def json_object(text: Column | str, fields: Sequence[str]) -> Column:
+    """The top-level string fields of a JSON object as one struct, parsed once.
 
     A field missing from the object is NULL. A payload that is not one JSON object
-    (cut off, an array, plain text) gives NULL for every field. Escapes are decoded.
-    The text is parsed once for all fields.
+    (cut off, an array, plain text) gives a NULL struct. Escapes are decoded. The
+    struct also carries the parser's ``_corrupt_record`` field, always NULL here.
     """
     schema = StructType([StructField(f, StringType()) for f in fields]
                         + [StructField(_CORRUPT, StringType())])
     text = _col(text)
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
     is_object = F.ltrim(text).startswith("{") & parsed[_CORRUPT].isNull()
-    return [F.when(is_object, parsed[f]).alias(f) for f in fields]
+    return F.when(is_object, parsed)
+
+
+def json_fields(text: Column | str, fields: Sequence[str]) -> list[Column]:
+    """Top-level string fields of a JSON object, one column per field (see :func:`json_object`).
+
+    To parse a column once for many fields, project :func:`json_object` first and
+    read its fields from that column.
+    """
+    parsed = json_object(text, fields)
+    return [parsed[f].alias(f) for f in fields]
 
 
 def json_has_keys(text: Column | str, keys: Sequence[str]) -> Column:

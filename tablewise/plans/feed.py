@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewise.functions import decode_payload, json_fields, json_has_keys, percent_of, plain_number
+from tablewise.functions import decode_payload, json_has_keys, json_object, percent_of, plain_number
 from tablewise.sources import MORTALITY_COLUMNS, Topic, table_topic
 from tablewise.sources.files import flat_schema
 from tablewise.streaming.runner import (
@@ -28,7 +28,6 @@ from tablewise.streaming.runner import (
     run_update,
     run_upsert,
     start,
-    to_batch_log,
 )
 from tablewise.streaming.tables import BatchLog
 
@@ -38,14 +37,19 @@ PERCENT_NAMES = ("sum_cases", "sum_pop", "Percentage")
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Adds the six text fields of each message's payload."""
-    text = decode_payload("payload")
-    return messages.select("feed_offset", "feed_partition", "broker_time", "payload",
-                           *json_fields(text, FIELDS))
+    """Adds the six text fields of each message's payload, parsing each payload once."""
+    meta = ["feed_offset", "feed_partition", "broker_time", "payload"]
+    parsed = messages.select(*meta, json_object(decode_payload("payload"), FIELDS).alias("_fields"))
+    return parsed.select(*meta, *[F.col("_fields")[f].alias(f) for f in FIELDS])
+
+
+def default_topic(spark: SparkSession, tables_dir: str) -> Topic:
+    """The ``mortality_feed`` log of the folder of tables, a single file, spread over the cores."""
+    return table_topic(tables_dir, spread=spark.sparkContext.defaultParallelism)
 
 
 def _source(spark: SparkSession, tables_dir: str, topic: Topic | None) -> DataFrame:
-    return decoded((topic or table_topic(tables_dir)).read_stream(spark))
+    return decoded((topic or default_topic(spark, tables_dir)).read_stream(spark))
 
 
 def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
@@ -197,7 +201,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
     quarantine table: offset and decoded payload.
     """
     dirs = _dirs(spark, dirs, "feed_rejects")
-    stream = decoded((topic or table_topic(tables_dir)).read_stream(spark)).withColumn(
+    stream = decoded((topic or default_topic(spark, tables_dir)).read_stream(spark)).withColumn(
         "accepted", json_has_keys(decode_payload("payload"), FIELDS))
     ingest_cols = ["feed_offset", *FIELDS]
     ingest = BatchLog(spark, f"{dirs.output}/ingest", stream.select(*ingest_cols).schema)

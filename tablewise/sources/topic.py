@@ -37,12 +37,16 @@ class KafkaTopic:
     topic: str
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def read_options(self) -> dict[str, str]:
+        """Source options; ``min_partitions`` splits offset ranges into more tasks, no shuffle."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic,
                    "startingOffsets": self.starting_offsets}
         if self.max_offsets_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if self.min_partitions:
+            options["minPartitions"] = str(self.min_partitions)
         return options
 
     def write_options(self) -> dict[str, str]:
@@ -66,12 +70,19 @@ class LogTopic:
     """A topic kept as Parquet log segments in one folder.
 
     ``file_glob`` picks the segment files; ``max_files_per_trigger`` bounds how many
-    segments one micro-batch takes.
+    segments one micro-batch takes. A segment is read by one task per row group, so a
+    log kept as one large file is read by a single task; ``spread`` then hash-partitions
+    the messages by offset into that many tasks before they are decoded. Logs of many
+    segments need no spreading.
     """
 
     path: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    spread: int | None = None
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self.spread, "feed_offset") if self.spread else df
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA)
@@ -79,13 +90,13 @@ class LogTopic:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.path)
+        return self._spread(reader.parquet(self.path))
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(LOG_SCHEMA)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader.parquet(self.path)
+        return self._spread(reader.parquet(self.path))
 
     def publish(self, messages: DataFrame) -> None:
         """Appends one segment holding a message per row of ``value``.
@@ -105,7 +116,7 @@ Topic = KafkaTopic | LogTopic
 
 
 def table_topic(tables_dir: str, name: str = "mortality_feed",
-                max_files_per_trigger: int | None = None) -> LogTopic:
-    """The topic log stored as table ``name`` in a folder of Parquet tables."""
+                max_files_per_trigger: int | None = None, spread: int | None = None) -> LogTopic:
+    """The topic log stored as table ``name`` (one file) in a folder of Parquet tables."""
     return LogTopic(tables_dir.rstrip("/"), file_glob=f"{name}.parquet",
-                    max_files_per_trigger=max_files_per_trigger)
+                    max_files_per_trigger=max_files_per_trigger, spread=spread)
