@@ -170,7 +170,13 @@ GROUP BY {keys}
 """
 
 
+def mortality_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same per year: the yearly trend of cases per person."""
+    return _rate_by(spark, tables_dir, ["year"])
+
+
 RATE_BY_COUNTRY_SQL = _rate_sql("country")
+RATE_BY_YEAR_SQL = _rate_sql("year")
 RATE_BY_COUNTRY_YEAR_SQL = _rate_sql("country, year")
 RATE_BY_AGE_SEX_SQL = _rate_sql("sex, age")
 

@@ -185,16 +185,28 @@ def movies_distinct_name_rating(spark: SparkSession, tables_dir: str) -> DataFra
 DISTINCT_NAME_RATING_SQL = "SELECT DISTINCT name, rating FROM movie_titles"
 
 
-def movies_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings per single genre: each list split at semicolons, pieces trimmed.
+def single_genres(df: DataFrame) -> DataFrame:
+    """One row per listing and single genre of its list: split at semicolons, trimmed.
 
-    A genre named twice in one list counts once for that listing.
+    Empty pieces are dropped, and a genre named twice in one list appears once.
     """
     pieces = F.array_distinct(F.filter(F.transform(F.split(F.col("genre"), ";"), lambda p: F.trim(p)),
                                        lambda p: p != ""))
-    single = (listings(spark, tables_dir).where(F.col("genre").isNotNull())
-              .select(F.explode(pieces).alias("genre")))
-    return single.groupBy("genre").agg(F.count(F.lit(1)).alias("listings"))
+    return (df.where(F.col("genre").isNotNull())
+            .select(F.explode(pieces).alias("genre"), "rating"))
+
+
+def movies_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per single genre, each listing counted once per genre in its list."""
+    return single_genres(listings(spark, tables_dir)).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("listings"))
+
+
+def movies_rating_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, rated listings and mean rating per single genre."""
+    return single_genres(listings(spark, tables_dir)).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("rating").alias("rated"),
+        F.avg("rating").alias("avg_rating"))
 
 
 GENRE_COUNTS_SQL = """
@@ -204,6 +216,13 @@ p AS (SELECT DISTINCT rid, trim(piece) AS genre
 SELECT genre, count(*) AS listings FROM p GROUP BY genre
 """
 
+RATING_BY_GENRE_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, genre, rating FROM movie_titles WHERE genre IS NOT NULL),
+p AS (SELECT DISTINCT rid, trim(piece) AS genre, rating
+      FROM (SELECT rid, rating, unnest(string_split(genre, ';')) AS piece FROM r) WHERE trim(piece) <> '')
+SELECT genre, count(*) AS listings, count(rating) AS rated, avg(rating) AS avg_rating FROM p GROUP BY genre
+"""
+
 
 def movies_rating_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings, rated listings and mean rating per release year (NULL year is one row)."""

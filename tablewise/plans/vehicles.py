@@ -17,7 +17,16 @@ from tablewise.operators.relational import drop_incomplete
 from tablewise.plans.models import cluster_column, fit_line, fit_line_sql
 from tablewise.plans.mortality import null_profile_sql
 from tablewise.sources import VEHICLE_SCHEMA, csv_stream, read_table
-from tablewise.streaming.runner import RunDirs, run_append, run_complete, run_fanout, run_top_rows, start, to_batch_log, to_files
+from tablewise.streaming.runner import (
+    RunDirs,
+    run_append,
+    run_complete,
+    run_fanout,
+    run_top_rows,
+    start,
+    to_batch_log,
+    to_files,
+)
 from tablewise.streaming.tables import BatchLog
 
 TABLE = "vehicle_ratings"
@@ -104,6 +113,21 @@ FROM vehicle_ratings GROUP BY vehicle_class
 """
 
 
+def vehicles_co2_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean CO2 and mean combined consumption per make, over rows with both known."""
+    rows = ratings(spark, tables_dir).where(
+        F.col("co2_emission").isNotNull() & F.col("fuel_con_comb").isNotNull())
+    return rows.groupBy("make").agg(
+        F.count(F.lit(1)).alias("row_count"), F.avg("co2_emission").alias("avg_co2"),
+        F.avg("fuel_con_comb").alias("avg_fuel_con_comb"))
+
+
+CO2_BY_MAKE_SQL = """
+SELECT make, count(*) AS row_count, avg(co2_emission) AS avg_co2, avg(fuel_con_comb) AS avg_fuel_con_comb
+FROM vehicle_ratings WHERE co2_emission IS NOT NULL AND fuel_con_comb IS NOT NULL GROUP BY make
+"""
+
+
 def vehicles_lowest_co2_per_class(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` lowest-emitting rows of each class, ranked 1..k.
 
@@ -151,10 +175,6 @@ def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
     return dirs or RunDirs.fresh(spark, label)
 
 
-def stream_ingest(stream: DataFrame) -> DataFrame:
-    return stream
-
-
 def stream_count(stream: DataFrame) -> DataFrame:
     return stream.agg(F.count(F.lit(1)).alias("count"))
 
@@ -281,7 +301,6 @@ def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None =
 
 STREAM_INGEST_SQL = "SELECT * FROM vehicle_ratings"
 COUNT_SQL = "SELECT count(*) AS count FROM vehicle_ratings"
-CITY_COUNTS_SQL = None
 FOUR_CYLINDER_SQL = "SELECT cylinders, count(*) AS count FROM vehicle_ratings WHERE cylinders = 4 GROUP BY cylinders"
 ENGINE_RANGE_SQL = """
 SELECT vehicle_class, count(*) AS count FROM vehicle_ratings

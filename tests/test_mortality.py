@@ -21,6 +21,7 @@ CASES = [
     ("mortality_rate_by_country", m.RATE_BY_COUNTRY_SQL),
     ("mortality_rate_by_country_year", m.RATE_BY_COUNTRY_YEAR_SQL),
     ("mortality_rate_by_age_sex", m.RATE_BY_AGE_SEX_SQL),
+    ("mortality_rate_by_year", m.RATE_BY_YEAR_SQL),
     ("mortality_top_countries_by_rate", m.TOP_COUNTRIES_BY_RATE_SQL),
     ("mortality_null_profile", m.NULL_PROFILE_SQL),
     ("mortality_schema_report", m.SCHEMA_REPORT_SQL),

@@ -18,6 +18,7 @@ BATCH_CASES = [
     ("movies_features", movies.FEATURES_SQL),
     ("movies_distinct_name_rating", movies.DISTINCT_NAME_RATING_SQL),
     ("movies_genre_counts", movies.GENRE_COUNTS_SQL),
+    ("movies_rating_by_genre", movies.RATING_BY_GENRE_SQL),
     ("movies_rating_by_year", movies.RATING_BY_YEAR_SQL),
     ("movies_gross_clean", movies.GROSS_CLEAN_SQL),
     ("movies_duplicate_ids", movies.DUPLICATE_IDS_SQL),

@@ -17,6 +17,7 @@ BATCH_CASES = [
     ("vehicles_make_class", vehicles.MAKE_CLASS_SQL),
     ("vehicles_null_profile", vehicles.NULL_PROFILE_SQL),
     ("vehicles_co2_by_class", vehicles.CO2_BY_CLASS_SQL),
+    ("vehicles_co2_by_make", vehicles.CO2_BY_MAKE_SQL),
     ("vehicles_distinct_rows", vehicles.DISTINCT_ROWS_SQL),
 ]
 
