@@ -22,7 +22,7 @@ from tablewise.operators.aggregates import (
     sum_by,
     sums_by,
 )
-from tablewise.operators.ordering import numbered, top_k
+from tablewise.operators.ordering import numbered, tie_breakers, top_k
 from tablewise.operators.relational import drop_incomplete, filter_all
 from tablewise.session import new_run_dir
 from tablewise.sources import (
@@ -86,11 +86,15 @@ def mortality_peak_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mortality_young_female_2010(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Females aged 15-24 in 2010 with known cases, fewest cases first."""
+    """Females aged 15-24 in 2010 with known cases, fewest cases first.
+
+    Equal counts are common (many are 0); ordering ties by the other columns lets the
+    range partitioning of the sort split a much repeated count across tasks.
+    """
     df = with_double_measures(statistics(spark, tables_dir))
     rows = filter_all(df, [F.col("sex") == "female", F.col("age") == "15-24 years",
                            F.col("year") == 2010, F.col("suicides_no").isNotNull()])
-    return rows.orderBy(F.col("suicides_no").asc())
+    return rows.orderBy(F.col("suicides_no").asc(), *tie_breakers(rows, ["suicides_no"]))
 
 
 YOUNG_FEMALE_2010_SQL = """

@@ -256,11 +256,11 @@ FROM movie_titles GROUP BY gross
 def movies_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids found in more than one row: listings per id, and copies that repeat another row.
 
-    The rows are hash-partitioned once by id; both groupings (whole row, then id)
-    reuse that partitioning, so there is a single shuffle.
+    Two groupings, whole row then id, each aggregating inside every task before its
+    shuffle: exact copies collapse early, and an id listed very many times moves as
+    one partial row per task rather than gathering all its rows in one task.
     """
-    rows = listings(spark, tables_dir).repartition("id")
-    distinct = rows.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct = listings(spark, tables_dir).groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = distinct.groupBy("id").agg(F.sum("n").alias("listings"),
                                         F.count(F.lit(1)).alias("distinct_rows"))
     return (per_id.where(F.col("listings") >= 2)
@@ -278,8 +278,12 @@ FROM d GROUP BY id HAVING sum(n) >= 2
 # ---------------------------------------------------------------- streams
 
 
-def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Listing files arriving in ``folder``: CSV with a header under the declared schema."""
+def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Listing files arriving in ``folder``: CSV with a header under the declared schema.
+
+    ``max_files_per_trigger`` bounds the files one micro-batch takes; by default a
+    batch takes every file that arrived since the last one.
+    """
     return csv_stream(spark, folder, MOVIE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -287,33 +291,38 @@ def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
     return dirs or RunDirs.fresh(spark, label)
 
 
-def movies_all(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_all(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Lands every arriving listing into a table, cells as declared (bad cells NULL)."""
-    return run_append(listing_stream(spark, folder), _dirs(spark, dirs, "movies_all"))
+    return run_append(listing_stream(spark, folder, files_per_batch), _dirs(spark, dirs, "movies_all"))
 
 
-def movies_2020(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_2020(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Every listing from 2020, each emitted once."""
-    rows = listing_stream(spark, folder).where(F.col("year") == 2020)
+    rows = listing_stream(spark, folder, files_per_batch).where(F.col("year") == 2020)
     return run_append(rows, _dirs(spark, dirs, "movies_2020"))
 
 
-def movies_prefix_a(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_prefix_a(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Every listing whose name starts with a capital A."""
-    rows = listing_stream(spark, folder).where(F.col("name").startswith("A"))
+    rows = listing_stream(spark, folder, files_per_batch).where(F.col("name").startswith("A"))
     return run_append(rows, _dirs(spark, dirs, "movies_prefix_a"))
 
 
-def movies_first_action(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_first_action(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """One Action listing whose name starts with ``The``; at most one row over the query's life."""
-    rows = (listing_stream(spark, folder)
+    rows = (listing_stream(spark, folder, files_per_batch)
             .where(genre_is("genre", "Action") & F.col("name").startswith("The")).limit(1))
     return run_append(rows, _dirs(spark, dirs, "movies_first_action"))
 
 
-def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Running number of listings whose genre is exactly Drama."""
-    count = listing_stream(spark, folder).agg(
+    count = listing_stream(spark, folder, files_per_batch).agg(
         F.count_if(genre_is("genre", "Drama")).alias("NbrDramaMovies"))
     return run_complete(count, _dirs(spark, dirs, "movies_drama_count"))
 
@@ -321,9 +330,10 @@ def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None =
 DRAMA_COUNT_SQL = "SELECT count(*) FILTER (WHERE rtrim(genre, ' ') = 'Drama') AS NbrDramaMovies FROM movie_titles"
 
 
-def movies_rating_year_ratio(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_rating_year_ratio(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Summed rating over summed year for 2020 Action listings rated 8 or more."""
-    rows = listing_stream(spark, folder).where(
+    rows = listing_stream(spark, folder, files_per_batch).where(
         (F.col("year") == 2020) & genre_is("genre", "Action") & (F.col("rating") >= 8.0))
     ratio = rows.agg(F.try_divide(F.sum("rating"), F.sum("year")).alias("SumRatingYear"))
     return run_complete(ratio, _dirs(spark, dirs, "movies_rating_year_ratio"))
@@ -336,9 +346,10 @@ WHERE year = 2020 AND rtrim(genre, ' ') = 'Action' AND rating >= 8.0
 
 
 def movies_genre_rating_sum(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None,
                             year: int = 2019, genre: str = "Action; Drama; Sci-Fi") -> DataFrame:
     """Summed rating of the listings of one year whose genre list is exactly ``genre``."""
-    rows = listing_stream(spark, folder).where((F.col("year") == year) & genre_is("genre", genre))
+    rows = listing_stream(spark, folder, files_per_batch).where((F.col("year") == year) & genre_is("genre", genre))
     return run_complete(rows.agg(F.sum("rating").alias("SumRating")),
                         _dirs(spark, dirs, "movies_genre_rating_sum"))
 
@@ -349,25 +360,27 @@ WHERE year = 2019 AND rtrim(genre, ' ') = 'Action; Drama; Sci-Fi'
 """
 
 
-def movies_best_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_best_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """The highest rated (name, rating) pair seen so far.
 
     A running ``max_by`` keeps a single pair as state, where grouping every distinct
     pair would keep them all; a rated pair beats an unrated one.
     """
-    best = listing_stream(spark, folder).agg(F.max_by(
+    best = listing_stream(spark, folder, files_per_batch).agg(F.max_by(
         F.struct("name", "rating"),
         F.struct(F.col("rating").isNotNull(), F.col("rating"))).alias("best"))
     return run_complete(best.select("best.name", "best.rating"),
                         _dirs(spark, dirs, "movies_best_rated"))
 
 
-def movies_lowest_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def movies_lowest_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """The listing with the lowest rating so far; NULL ratings sort last.
 
     Only the current lowest row is kept between batches.
     """
-    stream = listing_stream(spark, folder)
+    stream = listing_stream(spark, folder, files_per_batch)
     order = [F.col("rating").asc_nulls_last(), *tie_breakers(stream, ["rating"])]
     return run_top_rows(stream, _dirs(spark, dirs, "movies_lowest_rated"), order, 1)
 

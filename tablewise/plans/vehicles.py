@@ -166,8 +166,12 @@ def vehicles_co2_quantiles_approx(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- streams
 
 
-def rating_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Rating files arriving in ``folder``: CSV with a header under the declared schema."""
+def rating_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rating files arriving in ``folder``: CSV with a header under the declared schema.
+
+    ``max_files_per_trigger`` bounds the files one micro-batch takes; by default a
+    batch takes every file that arrived since the last one.
+    """
     return csv_stream(spark, folder, VEHICLE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -202,67 +206,77 @@ def stream_engine_range(stream: DataFrame, lo: float = 2.0, hi: float = 4.0) ->
         F.count(F.lit(1)).alias("count"))
 
 
-def vehicles_stream_ingest(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_stream_ingest(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Lands every arriving rating into a table under the declared schema."""
-    return run_append(rating_stream(spark, folder), _dirs(spark, dirs, "vehicles_stream_ingest"))
+    return run_append(rating_stream(spark, folder, files_per_batch), _dirs(spark, dirs, "vehicles_stream_ingest"))
 
 
-def vehicles_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Running number of rating rows."""
-    return run_complete(stream_count(rating_stream(spark, folder)), _dirs(spark, dirs, "vehicles_count"))
+    return run_complete(stream_count(rating_stream(spark, folder, files_per_batch)), _dirs(spark, dirs, "vehicles_count"))
 
 
-def vehicles_small_engine(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_small_engine(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Make, model and engine size of ten rows under 1.5 litres, in no order."""
-    return run_append(stream_small_engine(rating_stream(spark, folder)),
+    return run_append(stream_small_engine(rating_stream(spark, folder, files_per_batch)),
                       _dirs(spark, dirs, "vehicles_small_engine"))
 
 
-def vehicles_premium_fuel(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_premium_fuel(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Make, model and fuel type of ten rows burning fuel ``Z``, in no order."""
-    return run_append(stream_premium_fuel(rating_stream(spark, folder)),
+    return run_append(stream_premium_fuel(rating_stream(spark, folder, files_per_batch)),
                       _dirs(spark, dirs, "vehicles_premium_fuel"))
 
 
 def vehicles_bmw_lowest_co2(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None,
                             make: str = "BMW", k: int = 10) -> DataFrame:
     """The ``k`` rows of one make with the lowest CO2 so far, ascending (NULL last).
 
     Only those ``k`` rows are kept between batches.
     """
-    rows = rating_stream(spark, folder).where(F.col("make") == make).select(
+    rows = rating_stream(spark, folder, files_per_batch).where(F.col("make") == make).select(
         "make", "model", "fuel_type", "co2_emission")
     order = [F.col("co2_emission").asc_nulls_last(), *tie_breakers(rows, ["co2_emission"])]
     best = run_top_rows(rows, _dirs(spark, dirs, "vehicles_bmw_lowest_co2"), order, k)
     return best.orderBy(*order)
 
 
-def vehicles_city_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_city_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """The ten rarest city consumption values under 7 L/100 km, with counts."""
-    return run_complete(stream_rarest(rating_stream(spark, folder), "fuel_con_city"),
+    return run_complete(stream_rarest(rating_stream(spark, folder, files_per_batch), "fuel_con_city"),
                         _dirs(spark, dirs, "vehicles_city_counts"))
 
 
-def vehicles_highway_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_highway_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """The ten rarest highway consumption values under 7 L/100 km, with counts."""
-    return run_complete(stream_rarest(rating_stream(spark, folder), "fuel_con_hwy"),
+    return run_complete(stream_rarest(rating_stream(spark, folder, files_per_batch), "fuel_con_hwy"),
                         _dirs(spark, dirs, "vehicles_highway_counts"))
 
 
-def vehicles_four_cylinder(spark: SparkSession, folder: str, dirs: RunDirs | None = None) -> DataFrame:
+def vehicles_four_cylinder(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Running count of four-cylinder rows (no row while there are none)."""
-    return run_complete(stream_four_cylinder(rating_stream(spark, folder)),
+    return run_complete(stream_four_cylinder(rating_stream(spark, folder, files_per_batch)),
                         _dirs(spark, dirs, "vehicles_four_cylinder"))
 
 
 def vehicles_engine_range(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
+        files_per_batch: int | None = None,
                           lo: float = 2.0, hi: float = 4.0) -> DataFrame:
     """Running count per class of rows with engine size in ``[lo, hi]``."""
-    return run_complete(stream_engine_range(rating_stream(spark, folder), lo, hi),
+    return run_complete(stream_engine_range(rating_stream(spark, folder, files_per_batch), lo, hi),
                         _dirs(spark, dirs, "vehicles_engine_range"))
 
 
-def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Runs the count, four-cylinder, engine-range and premium-fuel queries side by side.
 
     Each reads the same rating folder with its own checkpoint and output. Returns
@@ -276,14 +290,14 @@ def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None =
 
     def complete_job(name, build):
         def run(dirs: RunDirs):
-            stream = build(rating_stream(spark, folder))
+            stream = build(rating_stream(spark, folder, files_per_batch))
             logs[name] = BatchLog(spark, dirs.output, stream.schema)
             return start(stream, to_batch_log(logs[name]), dirs.checkpoint, "complete", wait=False,
                          name=None)
         return run
 
     jobs = {name: complete_job(name, build) for name, build in complete.items()}
-    premium = stream_premium_fuel(rating_stream(spark, folder))
+    premium = stream_premium_fuel(rating_stream(spark, folder, files_per_batch))
 
     def premium_job(dirs: RunDirs):
         return start(premium, to_files(dirs.output), dirs.checkpoint, "append", wait=False)

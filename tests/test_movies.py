@@ -82,7 +82,7 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("name,sql", STREAM_CASES)
 def test_streams_equal_batch_sql(spark, sf0001, landing, name, sql):
-    assert_same_as_sql(getattr(movies, name)(spark, landing), duck(sf0001), sql)
+    assert_same_as_sql(getattr(movies, name)(spark, landing, files_per_batch=1), duck(sf0001), sql)
 
 
 def test_stream_reads_bad_cells_as_null_and_keeps_spaces(spark, scratch):
@@ -102,10 +102,10 @@ def test_stream_reads_bad_cells_as_null_and_keeps_spaces(spark, scratch):
 
 
 def test_lowest_rated_and_best_rated(spark, sf0001, landing):
-    low = movies.movies_lowest_rated(spark, landing).collect()
+    low = movies.movies_lowest_rated(spark, landing, files_per_batch=1).collect()
     lowest = duck(sf0001).sql("SELECT min(rating) FROM movie_titles").fetchall()[0][0]
     assert len(low) == 1 and low[0]["rating"] == lowest
-    best = movies.movies_best_rated(spark, landing).collect()
+    best = movies.movies_best_rated(spark, landing, files_per_batch=1).collect()
     highest = duck(sf0001).sql("SELECT max(rating) FROM movie_titles").fetchall()[0][0]
     assert len(best) == 1 and best[0]["rating"] == highest
 

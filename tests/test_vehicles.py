@@ -81,14 +81,14 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("name,sql", STREAM_CASES)
 def test_streams_equal_batch_sql(spark, sf0001, landing, name, sql):
-    assert_same_as_sql(getattr(vehicles, name)(spark, landing), duck(sf0001), sql)
+    assert_same_as_sql(getattr(vehicles, name)(spark, landing, files_per_batch=1), duck(sf0001), sql)
 
 
 @pytest.mark.parametrize("name,where,cols", [
     ("vehicles_small_engine", "engine_size < 1.5", "make, model, engine_size"),
     ("vehicles_premium_fuel", "fuel_type = 'Z'", "make, model, fuel_type")])
 def test_unordered_limits_are_sub_multisets(spark, sf0001, landing, name, where, cols):
-    got = rows_of(getattr(vehicles, name)(spark, landing).collect())
+    got = rows_of(getattr(vehicles, name)(spark, landing, files_per_batch=1).collect())
     pool = rows_of(duck(sf0001).sql(f"SELECT {cols} FROM vehicle_ratings WHERE {where}").fetchall())
     assert len(got) == min(10, len(pool))
     remaining = list(pool)
@@ -99,7 +99,7 @@ def test_unordered_limits_are_sub_multisets(spark, sf0001, landing, name, where,
 @pytest.mark.parametrize("name,col", [("vehicles_city_counts", "fuel_con_city"),
                                       ("vehicles_highway_counts", "fuel_con_hwy")])
 def test_rarest_values(spark, sf0001, landing, name, col):
-    got = getattr(vehicles, name)(spark, landing).collect()
+    got = getattr(vehicles, name)(spark, landing, files_per_batch=1).collect()
     counts = dict(duck(sf0001).sql(f"SELECT {col}, count(*) FROM vehicle_ratings WHERE {col} < 7 "
                                    "GROUP BY 1").fetchall())
     assert len(got) == min(10, len(counts))
@@ -110,7 +110,7 @@ def test_rarest_values(spark, sf0001, landing, name, col):
 
 def test_bmw_lowest_co2_keeps_the_lowest_values(spark, sf0001, landing, scratch):
     dirs = RunDirs.under(f"{scratch}/bmw")
-    got = vehicles.vehicles_bmw_lowest_co2(spark, landing, dirs=dirs).collect()
+    got = vehicles.vehicles_bmw_lowest_co2(spark, landing, dirs=dirs, files_per_batch=1).collect()
     expected = [v for (v,) in duck(sf0001).sql(
         "SELECT co2_emission FROM vehicle_ratings WHERE make = 'BMW' "
         "ORDER BY co2_emission NULLS LAST LIMIT 10").fetchall()]
@@ -131,7 +131,7 @@ def test_restart_reads_only_new_files(spark, sf0001, scratch):
 
 
 def test_fanout_runs_each_query_with_its_own_output(spark, sf0001, landing):
-    got = {r["query"]: r["rows"] for r in vehicles.vehicles_stream_fanout(spark, landing).collect()}
+    got = {r["query"]: r["rows"] for r in vehicles.vehicles_stream_fanout(spark, landing, files_per_batch=1).collect()}
     assert got["count"] == 1 and got["four_cylinder"] == 1 and got["premium_fuel"] == 10
     expected = duck(sf0001).sql(vehicles.ENGINE_RANGE_SQL).fetchall()
     assert got["engine_range"] == len(expected)
