@@ -19,6 +19,7 @@ from tablewise.functions import genre_is, plain_number
 from tablewise.operators.aggregates import null_profile
 from tablewise.operators.learning import (
     assemble_features,
+    feature_pipeline,
     forest_fit,
     hash_split,
     impute_mean,
@@ -89,15 +90,23 @@ def feature_rows(df: DataFrame) -> DataFrame:
         "gross": plain_number("gross"), "label": F.col("rating").cast("double")})
 
 
+def _stages():
+    filled = [f"{c}_filled" for c in IMPUTED]
+    return (index_category("genre", "genre_index"), impute_mean(IMPUTED, filled),
+            assemble_features(["genre_index", *filled]), filled)
+
+
+def _typed(out: DataFrame, filled: list[str]) -> DataFrame:
+    return out.withColumns({c: F.col(f).cast("double") for c, f in zip(IMPUTED, filled)}).drop(*filled)
+
+
 def _features(rows: DataFrame, fit_rows: DataFrame, genre_rows: DataFrame) -> DataFrame:
     """Indexes genre over ``genre_rows``, imputes means over ``fit_rows``, assembles."""
     reject_label(FEATURES, "label", "rating")
-    indexer = index_category("genre", "genre_index").fit(genre_rows)
-    filled = [f"{c}_filled" for c in IMPUTED]
-    imputer = impute_mean(IMPUTED, filled).fit(fit_rows)
-    assembler = assemble_features(["genre_index", *filled])
-    out = assembler.transform(imputer.transform(indexer.transform(rows)))
-    return out.withColumns({c: F.col(f).cast("double") for c, f in zip(IMPUTED, filled)}).drop(*filled)
+    indexer, imputer, assembler, filled = _stages()
+    indexed = indexer.fit(genre_rows)
+    filler = imputer.fit(fit_rows)
+    return _typed(assembler.transform(filler.transform(indexed.transform(rows))), filled)
 
 
 def movies_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +116,10 @@ def movies_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     integer columns' means truncated). The label is never a feature.
     """
     from pyspark.ml.functions import vector_to_array
+    reject_label(FEATURES, "label", "rating")
     rows = feature_rows(listings(spark, tables_dir))
-    out = _features(rows, rows, rows)
+    indexer, imputer, assembler, filled = _stages()
+    out = _typed(feature_pipeline(rows, [indexer, imputer, assembler]).transform(rows), filled)
     return out.select("genre", "genre_index", *IMPUTED, "label",
                       vector_to_array("features").alias("features"))
 

@@ -89,3 +89,46 @@ def test_drop_incomplete_and_normalize_names(spark):
     out = normalize_names(drop_incomplete(df))
     assert out.columns == ["a_b", "c"]
     assert out.count() == 1
+
+
+def test_projections_and_filters(spark):
+    from tablewise.operators.relational import (
+        derive, drop_columns, drop_missing, filter_between, filter_compare, filter_equals,
+        filter_nulls, project, project_exprs)
+    df = spark.createDataFrame([(1, 1.2, "Z"), (2, 2.0, "X"), (3, None, "Z"), (4, 4.0, None)],
+                               "id int, engine double, fuel string")
+    assert [r[0] for r in filter_compare(df, "engine", "<", 1.5).collect()] == [1]
+    assert sorted(r[0] for r in filter_between(df, "engine", 2.0, 4.0).collect()) == [2, 4]
+    assert sorted(r[0] for r in filter_equals(df, "fuel", "Z").collect()) == [1, 3]
+    assert [r[0] for r in filter_nulls(df, "engine", keep_null=True).collect()] == [3]
+    assert drop_missing(df, ["engine"]).count() == 3
+    assert project(df, ["id"]).columns == ["id"] and project(df).columns == df.columns
+    exprs = project_exprs(df, ["engine AS features", "id AS label"])
+    assert exprs.columns == ["features", "label"]
+    derived = derive(df, {"twice": F.col("id") * 2, "id": F.col("id") + 1})
+    assert [tuple(r) for r in derived.select("id", "twice").orderBy("id").collect()][0] == (2, 2)
+    assert drop_columns(df, ["fuel"]).columns == ["id", "engine"]
+
+
+def test_sums_and_extremes_by_group(spark):
+    from tablewise.operators.aggregates import (
+        count_rows, max_by_group, min_by_group, sum_by, sums_by, total)
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", None, 3.0), ("b", 5, None)], "k string, n int, x double")
+    assert count_rows(df).first()[0] == 3
+    assert total(df, "n").first()[0] == 6
+    assert total(df.where("k = 'zz'"), "n").first()[0] is None
+    assert {r[0]: r[1] for r in sum_by(df, ["k"], "n").collect()} == {"a": 1, "b": 5}
+    got = {r["k"]: (r["N"], r["X"]) for r in sums_by(df, ["k"], {"N": "n", "X": "x"}).collect()}
+    assert got == {"a": (1, 5.0), "b": (5, None)}
+    assert {r[0]: r[1] for r in max_by_group(df, ["k"], "x", "m").collect()} == {"a": 3.0, "b": None}
+    assert {r[0]: r[1] for r in min_by_group(df, ["k"], "n", "m").collect()} == {"a": 1, "b": 5}
+
+
+def test_sorts_and_limits(spark):
+    from tablewise.operators.ordering import first_n, sort_multi, sort_rows
+    df = spark.createDataFrame([(3, "b"), (None, "a"), (1, "c"), (1, "a")], "n int, s string")
+    assert [r[0] for r in sort_rows(df, "n").collect()] == [None, 1, 1, 3]
+    assert [r[0] for r in sort_rows(df, "n", descending=True).collect()] == [3, 1, 1, None]
+    assert [tuple(r) for r in sort_multi(df, ["n", "s"]).collect()] == [
+        (None, "a"), (1, "a"), (1, "c"), (3, "b")]
+    assert first_n(df, 2).count() == 2
