@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewise.functions import decode_payload, json_has_keys, json_object, percent_of, plain_number
 from tablewise.sources import MORTALITY_COLUMNS, Topic, table_topic

@@ -92,3 +92,22 @@ def test_console_sink_prints_each_batch(spark, scratch):
              .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_kafka_topic_options_start_at_the_earliest_offset():
+    from tablewise.sources import KafkaTopic
+    topic = KafkaTopic("broker-1:9092,broker-2:9092", "mortality", max_offsets_per_trigger=50000,
+                       min_partitions=64)
+    assert topic.read_options() == {
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092", "subscribe": "mortality",
+        "startingOffsets": "earliest", "maxOffsetsPerTrigger": "50000", "minPartitions": "64"}
+    assert topic.write_options() == {"kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+                                     "topic": "mortality"}
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from tablewise.session import new_run_dir, shared_dir
+    root = shared_dir(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first != second and first.startswith(root.rstrip("/") + "/job-")

@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, duck, rows_of
 from tablewise.plans import vehicles
