@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 _CORRUPT = "_corrupt_record"
+_JSON_SPACE = " \t\r\n"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,6 +81,16 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def _braced(text: Column) -> Column:
+    """The text, without surrounding JSON whitespace, starts with ``{`` and ends with ``}``.
+
+    The parser reads the first object of ``{...} trailing`` and ignores the rest; this
+    check rejects such text as not being one complete object.
+    """
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    return bare.startswith("{") & bare.endswith("}")
+
+
 def json_object(text: Column | str, fields: Sequence[str]) -> Column:
     """The top-level string fields of a JSON object as one struct, parsed once.
 
@@ -91,7 +102,7 @@ def json_object(text: Column | str, fields: Sequence[str]) -> Column:
                         + [StructField(_CORRUPT, StringType())])
     text = _col(text)
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    is_object = F.ltrim(text).startswith("{") & parsed[_CORRUPT].isNull()
+    is_object = _braced(text) & parsed[_CORRUPT].isNull()
     return F.when(is_object, parsed)
 
 
@@ -114,7 +125,7 @@ def json_has_keys(text: Column | str, keys: Sequence[str]) -> Column:
     has_all = F.lit(True)
     for key in keys:
         has_all = has_all & F.array_contains(found, F.lit(key))
-    return F.coalesce(F.ltrim(_col(text)).startswith("{") & has_all, F.lit(False))
+    return F.coalesce(_braced(_col(text)) & has_all, F.lit(False))
 
 
 def encode_json(columns: Sequence[str]) -> Column:

@@ -253,7 +253,7 @@ def _num_sql(field: str) -> str:
 
 
 DECODED_SQL = "WITH m AS (SELECT feed_offset, broker_time, payload, decode(payload) AS text " \
-    "FROM mortality_feed), o AS (SELECT *, coalesce(CASE WHEN ltrim(text) LIKE '{%' AND " \
+    "FROM mortality_feed), o AS (SELECT *, coalesce(CASE WHEN trim(text, ' ' || chr(9) || chr(13) || chr(10)) LIKE '{%}' AND " \
     "json_valid(text) THEN json_type(text) = 'OBJECT' END, false) AS is_object FROM m), " \
     "decoded AS (SELECT feed_offset, broker_time, payload, text, is_object, " + ", ".join(
         f"CASE WHEN is_object THEN json_extract_string(text, '$.{f}') END AS {f}" for f in FIELDS) \

@@ -41,19 +41,22 @@ def test_json_fields_missing_broken_and_empty(spark):
         '{"year": "2009"}',
         '{"country": "", "year": "2009", "source": "relay"}',
         '{"country": "\\u00c9x", "year": "1"}',
+        '{"country": "B", "year": "3"} trailing',
+        ' {"country": "C", "year": "4"}\n',
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     got = df.select(*json_fields("p", ["country", "year"])).collect()
     assert [tuple(r) for r in got] == [
         ("A", "2009"), (None, None), (None, None), (None, None), (None, "2009"), ("", "2009"),
-        ("Éx", "1")]
+        ("Éx", "1"), (None, None), ("C", "4")]
 
 
 def test_json_has_keys_ignores_extra_keys_and_empty_values(spark):
-    payloads = ['{"a": "", "b": "x", "c": "1"}', '{"a": "1"}', '[{"a": "1", "b": "2"}]', "x", None]
+    payloads = ['{"a": "", "b": "x", "c": "1"}', '{"a": "1"}', '[{"a": "1", "b": "2"}]', "x", None,
+                '{"a": "1", "b": "2"} x']
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     assert [r[0] for r in df.select(json_has_keys("p", ["a", "b"])).collect()] == [
-        True, False, False, False, False]
+        True, False, False, False, False, False]
 
 
 def test_encode_json_writes_strings_and_empty_for_null(spark):
