@@ -283,8 +283,8 @@ def _percent_sql(key: str, where: str = "") -> str:
 
 PERCENT_2009_SQL = _percent_sql("year", "WHERE year = '2009'")
 PERCENT_BY_COUNTRY_SQL = _percent_sql("country")
-HOURLY_COUNTS_SQL = ("SELECT to_timestamp(floor(epoch(broker_time) / 3600) * 3600) AS hour, "
-                     "count(*) AS messages FROM mortality_feed GROUP BY 1")
+HOURLY_COUNTS_SQL = ("SELECT make_timestamp(CAST(floor(epoch(broker_time) / 3600) * 3600 AS BIGINT) "
+                     "* 1000000) AS hour, count(*) AS messages FROM mortality_feed GROUP BY 1")
 INGEST_SQL = DECODED_SQL + "SELECT feed_offset, " + ", ".join(FIELDS) + " FROM decoded"
 REJECTS_SQL = DECODED_SQL + "SELECT feed_offset, text AS payload FROM decoded WHERE CASE WHEN " \
     "is_object THEN " + " OR ".join(f"json_extract(text, '$.{f}') IS NULL" for f in FIELDS) + \
