@@ -15,7 +15,7 @@ ones under the shared folder; rerunning with the same ``dirs`` resumes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions import decode_payload, json_has_keys, json_object, percent_of, plain_number
@@ -242,6 +242,34 @@ def feed_redeliveries(spark: SparkSession, tables_dir: str, topic: Topic | None
                          "copies", "first_offset", "last_offset")
 
 
+def feed_late_messages(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
+                       chunk_size: int = 1_000_000) -> DataFrame:
+    """Messages whose broker time is earlier than that of some earlier offset, and by how much.
+
+    ``latest_before`` is the newest broker time among all smaller offsets and
+    ``seconds_late`` how far this message's time falls behind it. The running maximum
+    runs in two steps so that no task sees more than ``chunk_size`` messages: offsets
+    are cut into chunks, a running maximum over the per-chunk maxima (one small row
+    per chunk) gives each chunk its starting value, and a window inside each chunk
+    finishes the job. Choose ``chunk_size`` so that the number of chunks stays small.
+    """
+    messages = (topic or table_topic(tables_dir)).read_batch(spark).select(
+        "feed_offset", "broker_time",
+        F.expr(f"feed_offset div {int(chunk_size)}").alias("chunk"))
+    chunk_max = messages.groupBy("chunk").agg(F.max("broker_time").alias("chunk_latest"))
+    before_chunk = chunk_max.select(
+        "chunk", F.max("chunk_latest").over(
+            Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    inside = Window.partitionBy("chunk").orderBy("feed_offset").rowsBetween(Window.unboundedPreceding, -1)
+    running = (messages.join(before_chunk, "chunk", "left")
+               .withColumn("latest_before", F.greatest(F.col("carried"), F.max("broker_time").over(inside))))
+    late = running.where(F.col("broker_time") < F.col("latest_before"))
+    return late.select(
+        "feed_offset", "broker_time", "latest_before",
+        (F.unix_micros("latest_before") - F.unix_micros("broker_time")).cast("double")
+        .__truediv__(1e6).alias("seconds_late"))
+
+
 # DuckDB SQL of the same results over a view named ``mortality_feed``.
 
 _NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
@@ -292,3 +320,11 @@ REJECTS_SQL = DECODED_SQL + "SELECT feed_offset, text AS payload FROM decoded WH
 REDELIVERIES_SQL = ("SELECT decode(payload) AS payload, count(*) AS copies, min(feed_offset) AS "
                     "first_offset, max(feed_offset) AS last_offset FROM mortality_feed "
                     "GROUP BY mortality_feed.payload HAVING count(*) >= 2")
+LATE_MESSAGES_SQL = """
+WITH r AS (SELECT feed_offset, broker_time,
+                  max(broker_time) OVER (ORDER BY feed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS latest_before FROM mortality_feed)
+SELECT feed_offset, broker_time, latest_before,
+       (epoch_us(latest_before) - epoch_us(broker_time)) / 1e6 AS seconds_late
+FROM r WHERE broker_time < latest_before
+"""

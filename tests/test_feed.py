@@ -114,3 +114,9 @@ def test_distinct_countries_within_five_percent(spark, sf0001, full_topic):
     exact = duck(sf0001).sql("SELECT count(*), count(DISTINCT country) FROM (" + feed.INGEST_SQL + ")").fetchall()[0]
     assert row["messages"] == exact[0]
     assert abs(row["countries"] - exact[1]) <= 0.05 * exact[1]
+
+
+@pytest.mark.parametrize("chunk_size", [10 ** 9, 997])
+def test_late_messages_match_a_running_maximum(spark, sf001, chunk_size):
+    late = feed.feed_late_messages(spark, sf001, chunk_size=chunk_size)
+    assert_same_as_sql(late, duck(sf001), feed.LATE_MESSAGES_SQL)
