@@ -270,6 +270,20 @@ def feed_late_messages(spark: SparkSession, tables_dir: str, topic: Topic | None
         .__truediv__(1e6).alias("seconds_late"))
 
 
+def feed_partition_balance(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
+                           country: str = HOT_COUNTRY) -> DataFrame:
+    """Per topic partition: messages, distinct countries and the share of one country.
+
+    Shows how evenly the producer spreads messages, and whether the hot country's
+    messages gather in a few partitions.
+    """
+    messages = decoded((topic or default_topic(spark, tables_dir)).read_batch(spark))
+    return messages.groupBy("feed_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("country").alias("countries"),
+        (F.count_if(F.col("country") == country) / F.count(F.lit(1))).alias("hot_share"))
+
+
 # DuckDB SQL of the same results over a view named ``mortality_feed``.
 
 _NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
@@ -328,3 +342,9 @@ SELECT feed_offset, broker_time, latest_before,
        (epoch_us(latest_before) - epoch_us(broker_time)) / 1e6 AS seconds_late
 FROM r WHERE broker_time < latest_before
 """
+PARTITION_BALANCE_SQL = DECODED_SQL.replace("SELECT feed_offset, broker_time, payload, decode",
+                                            "SELECT feed_offset, feed_partition, broker_time, payload, decode") \
+    .replace("decoded AS (SELECT feed_offset, broker_time,", "decoded AS (SELECT feed_offset, feed_partition, broker_time,") + \
+    "SELECT feed_partition, count(*) AS messages, count(DISTINCT country) AS countries, " \
+    "count(*) FILTER (WHERE country = 'Russian Federation') / count(*) AS hot_share " \
+    "FROM decoded GROUP BY feed_partition"

@@ -286,6 +286,31 @@ FROM d GROUP BY id HAVING sum(n) >= 2
 """
 
 
+def movies_relisting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For ids listed more than once, the columns whose values differ between its rows.
+
+    A column changes when its rows hold two different values, or a value and a NULL.
+    One aggregate with a minimum, maximum and count per column, so an id listed very
+    many times still moves as one partial row per task.
+    """
+    values = [c for c in COLUMNS if c != "id"]
+    aggs = [F.count(F.lit(1)).alias("listings")]
+    for c in values:
+        aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"), F.count(c).alias(f"{c}__n")]
+    per_id = listings(spark, tables_dir).groupBy("id").agg(*aggs).where(F.col("listings") >= 2)
+    changed = [F.when((F.col(f"{c}__lo") != F.col(f"{c}__hi"))
+                      | ((F.col(f"{c}__n") > 0) & (F.col(f"{c}__n") < F.col("listings"))), F.lit(c))
+               for c in values]
+    return per_id.select("id", "listings",
+                         F.filter(F.array(*changed), lambda x: x.isNotNull()).alias("changed_columns"))
+
+
+RELISTING_CHANGES_SQL = "SELECT id, count(*) AS listings, list_filter([" + ", ".join(
+    f"CASE WHEN min({c}) <> max({c}) OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in ["name", "rating", "metascore", "vote_count", "genre", "gross", "year"]) + \
+    "], lambda x: x IS NOT NULL) AS changed_columns FROM movie_titles GROUP BY id HAVING count(*) >= 2"
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -120,3 +120,9 @@ def test_distinct_countries_within_five_percent(spark, sf0001, full_topic):
 def test_late_messages_match_a_running_maximum(spark, sf001, chunk_size):
     late = feed.feed_late_messages(spark, sf001, chunk_size=chunk_size)
     assert_same_as_sql(late, duck(sf001), feed.LATE_MESSAGES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partition_balance_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_as_sql(feed.feed_partition_balance(spark, tables), duck(tables), feed.PARTITION_BALANCE_SQL)

@@ -22,6 +22,7 @@ BATCH_CASES = [
     ("movies_rating_by_year", movies.RATING_BY_YEAR_SQL),
     ("movies_gross_clean", movies.GROSS_CLEAN_SQL),
     ("movies_duplicate_ids", movies.DUPLICATE_IDS_SQL),
+    ("movies_relisting_changes", movies.RELISTING_CHANGES_SQL),
 ]
 
 
