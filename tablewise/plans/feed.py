@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.plans import settings as S
 from tablewise.functions import decode_payload, json_has_keys, json_object, percent_of, plain_number
 from tablewise.sources import MORTALITY_COLUMNS, Topic, table_topic
 from tablewise.sources.files import flat_schema
@@ -31,7 +32,6 @@ from tablewise.streaming.runner import (
 from tablewise.streaming.tables import BatchLog
 
 FIELDS = MORTALITY_COLUMNS
-HOT_COUNTRY = "Russian Federation"
 PERCENT_NAMES = ("sum_cases", "sum_pop", "Percentage")
 
 
@@ -81,7 +81,7 @@ def feed_count(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
 def feed_female(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                 dirs: RunDirs | None = None) -> DataFrame:
     """Every message about females, its six fields unchanged as text."""
-    rows = _source(spark, tables_dir, topic).where(F.col("sex") == "female").select(*FIELDS)
+    rows = _source(spark, tables_dir, topic).where(F.col("sex") == S.FEMALE).select(*FIELDS)
     return run_append(rows, _dirs(spark, dirs, "feed_female"))
 
 
@@ -89,7 +89,7 @@ def feed_male_75(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
                  dirs: RunDirs | None = None) -> DataFrame:
     """Every message about males aged ``75+ years``."""
     rows = (_source(spark, tables_dir, topic)
-            .where((F.col("sex") == "male") & (F.col("age") == "75+ years")).select(*FIELDS))
+            .where((F.col("sex") == S.MALE) & (F.col("age") == S.OLDEST_AGE_BAND)).select(*FIELDS))
     return run_append(rows, _dirs(spark, dirs, "feed_male_75"))
 
 
@@ -105,7 +105,7 @@ def feed_min_young_female(spark: SparkSession, tables_dir: str, topic: Topic | N
                           dirs: RunDirs | None = None, year: str | None = None) -> DataFrame:
     """Running smallest case count for females aged 15-24; all years unless ``year`` is given."""
     rows = _source(spark, tables_dir, topic).where(
-        (F.col("sex") == "female") & (F.col("age") == "15-24 years"))
+        (F.col("sex") == S.FEMALE) & (F.col("age") == S.YOUNG_AGE_BAND))
     if year is not None:
         rows = rows.where(F.col("year") == year)
     least = rows.groupBy("sex", "age").agg(F.min(plain_number("suicides_no")).alias("Min_No_Cases"))
@@ -113,7 +113,7 @@ def feed_min_young_female(spark: SparkSession, tables_dir: str, topic: Topic | N
 
 
 def feed_country_total(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
-                       dirs: RunDirs | None = None, country: str = HOT_COUNTRY) -> DataFrame:
+                       dirs: RunDirs | None = None, country: str = S.HOT_COUNTRY) -> DataFrame:
     """Running total of cases for one country."""
     total = (_source(spark, tables_dir, topic).where(F.col("country") == country)
              .groupBy("country").agg(F.sum(plain_number("suicides_no")).alias("Sum_Cases")))
@@ -121,7 +121,7 @@ def feed_country_total(spark: SparkSession, tables_dir: str, topic: Topic | None
 
 
 def feed_percent_2009(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
-                      dirs: RunDirs | None = None, year: str = "2009") -> DataFrame:
+                      dirs: RunDirs | None = None, year: str = str(S.RATE_YEAR)) -> DataFrame:
     """Running cases, population and rounded percentage for one year (exact text)."""
     pct = _percent(_source(spark, tables_dir, topic).where(F.col("year") == year), ["year"])
     return run_update(pct, _dirs(spark, dirs, "feed_percent_2009"), ["year"])
@@ -271,7 +271,7 @@ def feed_late_messages(spark: SparkSession, tables_dir: str, topic: Topic | None
 
 
 def feed_partition_balance(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
-                           country: str = HOT_COUNTRY) -> DataFrame:
+                           country: str = S.HOT_COUNTRY) -> DataFrame:
     """Per topic partition: messages, distinct countries and the share of one country.
 
     Shows how evenly the producer spreads messages, and whether the hot country's

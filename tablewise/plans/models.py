@@ -78,7 +78,9 @@ WITH s AS (
   FROM {table} WHERE {complete}),
 fit AS (SELECT regr_slope(label, {feature}) AS slope, regr_intercept(label, {feature}) AS intercept
         FROM s WHERE NOT is_test)
-SELECT {feature}, label, is_test, intercept + slope * {feature} AS prediction FROM s, fit
+SELECT {feature}, label, is_test,
+       (SELECT intercept FROM fit) + (SELECT slope FROM fit) * {feature} AS prediction
+FROM s
 """
 
 
@@ -89,11 +91,11 @@ def fit_line_summary_sql(table: str, columns: Sequence[str], feature: str, label
 WITH scored AS ({scored}),
 fit AS (SELECT regr_slope(label, {feature}) AS slope, regr_intercept(label, {feature}) AS intercept
         FROM scored WHERE NOT is_test)
-SELECT any_value(slope) AS slope, any_value(intercept) AS intercept,
+SELECT (SELECT slope FROM fit) AS slope, (SELECT intercept FROM fit) AS intercept,
        CAST(count(*) FILTER (WHERE NOT is_test) AS BIGINT) AS train_rows,
        CAST(count(*) FILTER (WHERE is_test) AS BIGINT) AS test_rows,
        sqrt(avg(CASE WHEN is_test THEN (label - prediction) ^ 2 END)) AS test_rmse
-FROM scored, fit
+FROM scored
 """
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.plans import settings as S
 from tablewise.functions import encode_json, lenient_double, lenient_int
 from tablewise.operators.aggregates import (
     count_rows,
@@ -35,7 +36,6 @@ from tablewise.sources import (
 )
 
 TABLE = "mortality_stats"
-HOT_COUNTRY = "Russian Federation"
 RATE_NAMES = ("sum_suicides_no", "sum_population", "percentage")
 
 
@@ -64,7 +64,7 @@ COUNT_SQL = "SELECT count(*) AS count FROM mortality_stats"
 
 def mortality_female(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose sex is exactly ``female``."""
-    return statistics(spark, tables_dir).where(F.col("sex") == "female")
+    return statistics(spark, tables_dir).where(F.col("sex") == S.FEMALE)
 
 
 FEMALE_SQL = "SELECT * FROM mortality_stats WHERE sex = 'female'"
@@ -73,7 +73,7 @@ FEMALE_SQL = "SELECT * FROM mortality_stats WHERE sex = 'female'"
 def mortality_male_75(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows for males aged ``75+ years``."""
     return filter_all(statistics(spark, tables_dir),
-                      [F.col("sex") == "male", F.col("age") == "75+ years"])
+                      [F.col("sex") == S.MALE, F.col("age") == S.OLDEST_AGE_BAND])
 
 
 MALE_75_SQL = "SELECT * FROM mortality_stats WHERE sex = 'male' AND age = '75+ years'"
@@ -92,8 +92,8 @@ def mortality_young_female_2010(spark: SparkSession, tables_dir: str) -> DataFra
     range partitioning of the sort split a much repeated count across tasks.
     """
     df = with_double_measures(statistics(spark, tables_dir))
-    rows = filter_all(df, [F.col("sex") == "female", F.col("age") == "15-24 years",
-                           F.col("year") == 2010, F.col("suicides_no").isNotNull()])
+    rows = filter_all(df, [F.col("sex") == S.FEMALE, F.col("age") == S.YOUNG_AGE_BAND,
+                           F.col("year") == S.YOUNG_FEMALE_YEAR, F.col("suicides_no").isNotNull()])
     return rows.orderBy(F.col("suicides_no").asc(), *tie_breakers(rows, ["suicides_no"]))
 
 
@@ -107,7 +107,7 @@ ORDER BY suicides_no
 
 
 def mortality_country_total(spark: SparkSession, tables_dir: str,
-                            country: str = HOT_COUNTRY) -> DataFrame:
+                            country: str = S.HOT_COUNTRY) -> DataFrame:
     """Total cases for one country (exact text), over rows with known cases."""
     df = with_double_measures(statistics(spark, tables_dir))
     rows = filter_all(df, [F.col("country") == country, F.col("suicides_no").isNotNull()])
@@ -122,7 +122,7 @@ GROUP BY country
 """
 
 
-def mortality_rate_2009(spark: SparkSession, tables_dir: str, year: int = 2009) -> DataFrame:
+def mortality_rate_2009(spark: SparkSession, tables_dir: str, year: int = S.RATE_YEAR) -> DataFrame:
     """Cases, population and cases per person for one year, over rows with known cases.
 
     A NULL population is skipped in its sum; the fraction is NULL when that sum is
@@ -185,7 +185,8 @@ RATE_BY_COUNTRY_YEAR_SQL = _rate_sql("country, year")
 RATE_BY_AGE_SEX_SQL = _rate_sql("sex, age")
 
 
-def mortality_top_countries_by_rate(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def mortality_top_countries_by_rate(spark: SparkSession, tables_dir: str,
+                                    k: int = S.TOP_COUNTRIES) -> DataFrame:
     """The ``k`` countries with the highest cases per person, ranked 1..k.
 
     The take-ordered step leaves at most ``k`` rows, so the numbering window that

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.plans import settings as S
 from tablewise.operators.relational import drop_incomplete
 from tablewise.plans.models import (
     cluster_column,
@@ -25,7 +26,7 @@ def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_line(spark: SparkSession, tables_dir: str):
     """Cases on population, fitted on a 75% hash split of the complete rows."""
     return fit_line(complete_rows(spark, tables_dir), "population", "suicides_no",
-                    MORTALITY_COLUMNS, test_fraction=0.25, seed=11)
+                    MORTALITY_COLUMNS, test_fraction=S.LINE_TEST_SHARE, seed=S.SPLIT_SEED)
 
 
 def mortality_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ REGRESSION_MODEL_SQL = fit_line_summary_sql("mortality_stats", MORTALITY_COLUMNS
 
 
 def population_clusters(spark: SparkSession, tables_dir: str):
-    return cluster_column(complete_rows(spark, tables_dir), "population", seed=1)
+    return cluster_column(complete_rows(spark, tables_dir), "population", seed=S.CLUSTER_SEED)
 
 
 def mortality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

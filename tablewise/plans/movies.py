@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.plans import settings as S
 from tablewise.functions import genre_is, plain_number
 from tablewise.operators.aggregates import null_profile
 from tablewise.operators.learning import (
@@ -132,27 +133,29 @@ WITH r AS (
   FROM movie_titles WHERE genre IS NOT NULL),
 g AS (SELECT genre, CAST(row_number() OVER (ORDER BY count(*) DESC, genre) - 1 AS DOUBLE) AS genre_index
       FROM r GROUP BY genre),
-m AS (SELECT trunc(avg(vote_count)) AS v, avg(gross) AS gr, trunc(avg(year)) AS y FROM r)
-SELECT r.genre, g.genre_index, CAST(coalesce(vote_count, m.v) AS DOUBLE) AS vote_count,
-       coalesce(gross, m.gr) AS gross, CAST(coalesce(year, m.y) AS DOUBLE) AS year, label,
-       [g.genre_index, CAST(coalesce(vote_count, m.v) AS DOUBLE), coalesce(gross, m.gr),
-        CAST(coalesce(year, m.y) AS DOUBLE)] AS features
-FROM r JOIN g USING (genre), m
+m AS (SELECT trunc(avg(vote_count)) AS v, avg(gross) AS gr, trunc(avg(year)) AS y FROM r),
+f AS (SELECT r.genre, g.genre_index, CAST(coalesce(vote_count, (SELECT v FROM m)) AS DOUBLE) AS vote_count,
+       coalesce(gross, (SELECT gr FROM m)) AS gross,
+       CAST(coalesce(year, (SELECT y FROM m)) AS DOUBLE) AS year, label
+       FROM r JOIN g USING (genre))
+SELECT genre, genre_index, vote_count, gross, year, label,
+       [genre_index, vote_count, gross, year] AS features
+FROM f
 """
 
 
 class RatingForest:
     """The rating forest: labelled listings with a genre, an 80/20 hash split, 20 trees."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 11):
+    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = S.SPLIT_SEED):
         raw = listings(spark, tables_dir)
-        marked = hash_split(raw, COLUMNS, 0.2, seed)
+        marked = hash_split(raw, COLUMNS, S.FOREST_TEST_SHARE, seed)
         rows = feature_rows(marked).where(F.col("label").isNotNull())
         train = rows.where(~F.col("is_test"))
         data = _features(rows, train, feature_rows(raw))
         categories = len(data.schema["genre_index"].metadata.get("ml_attr", {}).get("vals", []))
-        self.model = forest_fit(data.where(~F.col("is_test")), max_bins=max(523, categories),
-                                num_trees=20, max_depth=5, seed=seed)
+        self.model = forest_fit(data.where(~F.col("is_test")), max_bins=max(S.FOREST_BINS, categories),
+                                num_trees=S.FOREST_TREES, max_depth=S.FOREST_DEPTH, seed=seed)
         print(self.model)
         self.scored = self.model.transform(data)
 
@@ -182,7 +185,7 @@ def movies_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     return RatingForest(spark, tables_dir).predictions()
 
 
-def movies_label_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def movies_label_counts(spark: SparkSession, tables_dir: str, k: int = S.TOP_RATING_VALUES) -> DataFrame:
     """The ``k`` most frequent rating values with their counts."""
     rated = listings(spark, tables_dir).where(F.col("rating").isNotNull())
     return value_counts(rated, "rating", k, descending=True)
@@ -336,14 +339,14 @@ def movies_all(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
 def movies_2020(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
         files_per_batch: int | None = None) -> DataFrame:
     """Every listing from 2020, each emitted once."""
-    rows = listing_stream(spark, folder, files_per_batch).where(F.col("year") == 2020)
+    rows = listing_stream(spark, folder, files_per_batch).where(F.col("year") == S.RECENT_YEAR)
     return run_append(rows, _dirs(spark, dirs, "movies_2020"))
 
 
 def movies_prefix_a(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
         files_per_batch: int | None = None) -> DataFrame:
     """Every listing whose name starts with a capital A."""
-    rows = listing_stream(spark, folder, files_per_batch).where(F.col("name").startswith("A"))
+    rows = listing_stream(spark, folder, files_per_batch).where(F.col("name").startswith(S.NAME_PREFIX_A))
     return run_append(rows, _dirs(spark, dirs, "movies_prefix_a"))
 
 
@@ -351,7 +354,7 @@ def movies_first_action(spark: SparkSession, folder: str, dirs: RunDirs | None =
         files_per_batch: int | None = None) -> DataFrame:
     """One Action listing whose name starts with ``The``; at most one row over the query's life."""
     rows = (listing_stream(spark, folder, files_per_batch)
-            .where(genre_is("genre", "Action") & F.col("name").startswith("The")).limit(1))
+            .where(genre_is("genre", S.ACTION) & F.col("name").startswith(S.NAME_PREFIX_THE)).limit(1))
     return run_append(rows, _dirs(spark, dirs, "movies_first_action"))
 
 
@@ -359,7 +362,7 @@ def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None =
         files_per_batch: int | None = None) -> DataFrame:
     """Running number of listings whose genre is exactly Drama."""
     count = listing_stream(spark, folder, files_per_batch).agg(
-        F.count_if(genre_is("genre", "Drama")).alias("NbrDramaMovies"))
+        F.count_if(genre_is("genre", S.DRAMA)).alias("NbrDramaMovies"))
     return run_complete(count, _dirs(spark, dirs, "movies_drama_count"))
 
 
@@ -370,7 +373,7 @@ def movies_rating_year_ratio(spark: SparkSession, folder: str, dirs: RunDirs | N
         files_per_batch: int | None = None) -> DataFrame:
     """Summed rating over summed year for 2020 Action listings rated 8 or more."""
     rows = listing_stream(spark, folder, files_per_batch).where(
-        (F.col("year") == 2020) & genre_is("genre", "Action") & (F.col("rating") >= 8.0))
+        (F.col("year") == S.RECENT_YEAR) & genre_is("genre", S.ACTION) & (F.col("rating") >= S.HIGH_RATING))
     ratio = rows.agg(F.try_divide(F.sum("rating"), F.sum("year")).alias("SumRatingYear"))
     return run_complete(ratio, _dirs(spark, dirs, "movies_rating_year_ratio"))
 
@@ -383,7 +386,7 @@ WHERE year = 2020 AND rtrim(genre, ' ') = 'Action' AND rating >= 8.0
 
 def movies_genre_rating_sum(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
         files_per_batch: int | None = None,
-                            year: int = 2019, genre: str = "Action; Drama; Sci-Fi") -> DataFrame:
+                            year: int = S.GENRE_SUM_YEAR, genre: str = S.ACTION_DRAMA_SCIFI) -> DataFrame:
     """Summed rating of the listings of one year whose genre list is exactly ``genre``."""
     rows = listing_stream(spark, folder, files_per_batch).where((F.col("year") == year) & genre_is("genre", genre))
     return run_complete(rows.agg(F.sum("rating").alias("SumRating")),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.plans import settings as S
 from tablewise.operators.aggregates import distinct_with_copies, null_profile, sums_by
 from tablewise.operators.ordering import tie_breakers, top_k_per_group
 from tablewise.operators.relational import drop_incomplete
@@ -66,14 +67,14 @@ def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicles_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cylinders on engine size, fitted on a 75% hash split of complete rows; every row scored."""
     return fit_line(complete_rows(spark, tables_dir), "engine_size", "cylinders", COLUMNS,
-                    test_fraction=0.25, seed=11).scored
+                    test_fraction=S.LINE_TEST_SHARE, seed=S.SPLIT_SEED).scored
 
 
 REGRESSION_SQL = fit_line_sql("vehicle_ratings", COLUMNS, "engine_size", "cylinders")
 
 
 def engine_clusters(spark: SparkSession, tables_dir: str):
-    return cluster_column(complete_rows(spark, tables_dir), "engine_size", seed=1)
+    return cluster_column(complete_rows(spark, tables_dir), "engine_size", seed=S.CLUSTER_SEED)
 
 
 def vehicles_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ FROM vehicle_ratings WHERE co2_emission IS NOT NULL AND fuel_con_comb IS NOT NUL
 """
 
 
-def vehicles_lowest_co2_per_class(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def vehicles_lowest_co2_per_class(spark: SparkSession, tables_dir: str,
+                                  k: int = S.LOWEST_PER_CLASS) -> DataFrame:
     """The ``k`` lowest-emitting rows of each class, ranked 1..k.
 
     Each task keeps only its own ``k`` best rows per class before the shuffle, so a
@@ -183,25 +185,27 @@ def stream_count(stream: DataFrame) -> DataFrame:
     return stream.agg(F.count(F.lit(1)).alias("count"))
 
 
-def stream_small_engine(stream: DataFrame, n: int = 10) -> DataFrame:
-    return stream.where(F.col("engine_size") < 1.5).select("make", "model", "engine_size").limit(n)
+def stream_small_engine(stream: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
+    return stream.where(F.col("engine_size") < S.SMALL_ENGINE_LITRES).select("make", "model", "engine_size").limit(n)
 
 
-def stream_premium_fuel(stream: DataFrame, n: int = 10) -> DataFrame:
-    return stream.where(F.col("fuel_type") == "Z").select("make", "model", "fuel_type").limit(n)
+def stream_premium_fuel(stream: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
+    return stream.where(F.col("fuel_type") == S.PREMIUM_FUEL).select("make", "model", "fuel_type").limit(n)
 
 
-def stream_rarest(stream: DataFrame, col: str, below: float = 7.0, k: int = 10) -> DataFrame:
+def stream_rarest(stream: DataFrame, col: str, below: float = S.LOW_CONSUMPTION,
+                  k: int = S.SAMPLE_ROWS) -> DataFrame:
     counts = stream.where(F.col(col) < below).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").asc(), F.col(col).asc()).limit(k)
 
 
 def stream_four_cylinder(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("cylinders") == 4).groupBy("cylinders").agg(
+    return stream.where(F.col("cylinders") == S.FOUR_CYLINDERS).groupBy("cylinders").agg(
         F.count(F.lit(1)).alias("count"))
 
 
-def stream_engine_range(stream: DataFrame, lo: float = 2.0, hi: float = 4.0) -> DataFrame:
+def stream_engine_range(stream: DataFrame, lo: float = S.ENGINE_RANGE[0],
+                        hi: float = S.ENGINE_RANGE[1]) -> DataFrame:
     return stream.where(F.col("engine_size").between(lo, hi)).groupBy("vehicle_class").agg(
         F.count(F.lit(1)).alias("count"))
 
@@ -234,7 +238,7 @@ def vehicles_premium_fuel(spark: SparkSession, folder: str, dirs: RunDirs | None
 
 def vehicles_bmw_lowest_co2(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
         files_per_batch: int | None = None,
-                            make: str = "BMW", k: int = 10) -> DataFrame:
+                            make: str = S.BMW, k: int = S.SAMPLE_ROWS) -> DataFrame:
     """The ``k`` rows of one make with the lowest CO2 so far, ascending (NULL last).
 
     Only those ``k`` rows are kept between batches.
@@ -269,7 +273,7 @@ def vehicles_four_cylinder(spark: SparkSession, folder: str, dirs: RunDirs | Non
 
 def vehicles_engine_range(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
         files_per_batch: int | None = None,
-                          lo: float = 2.0, hi: float = 4.0) -> DataFrame:
+                          lo: float = S.ENGINE_RANGE[0], hi: float = S.ENGINE_RANGE[1]) -> DataFrame:
     """Running count per class of rows with engine size in ``[lo, hi]``."""
     return run_complete(stream_engine_range(rating_stream(spark, folder, files_per_batch), lo, hi),
                         _dirs(spark, dirs, "vehicles_engine_range"))
