@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.operators.relational import drop_incomplete
 from tablewise.plans import settings as S
+from tablewise.operators.learning import two_means
+from tablewise.plans.fits import fitted
 from tablewise.plans.models import (
-    cluster_column,
+    Clustering,
     fit_line,
     fit_line_sql,
     fit_line_summary_sql,
 )
-from tablewise.plans.mortality import statistics
-from tablewise.sources import MORTALITY_COLUMNS
+from tablewise.plans.mortality import TABLE, statistics
+from tablewise.sources import MORTALITY_COLUMNS, table_path
 
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +46,12 @@ REGRESSION_MODEL_SQL = fit_line_summary_sql("mortality_stats", MORTALITY_COLUMNS
                                             "suicides_no")
 
 
-def population_clusters(spark: SparkSession, tables_dir: str):
-    return cluster_column(complete_rows(spark, tables_dir), "population", seed=S.CLUSTER_SEED)
+def population_clusters(spark: SparkSession, tables_dir: str) -> Clustering:
+    """Bisecting 2-means on population, fitted once per session for an unchanged table."""
+    rows = complete_rows(spark, tables_dir)
+    clusters = fitted(spark, "population-two-means", [table_path(tables_dir, TABLE)], S.CLUSTER_SEED,
+                      lambda: two_means(rows, "population", S.CLUSTER_SEED))
+    return Clustering(rows, "population", clusters)
 
 
 def mortality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

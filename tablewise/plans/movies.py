@@ -30,8 +30,9 @@ from tablewise.operators.learning import (
 )
 from tablewise.operators.ordering import tie_breakers, value_counts
 from tablewise.plans import settings as S
+from tablewise.plans.fits import fitted
 from tablewise.plans.mortality import null_profile_sql
-from tablewise.sources import MOVIE_SCHEMA, cached, csv_stream, read_table, rows_to_table
+from tablewise.sources import MOVIE_SCHEMA, cached, csv_stream, read_table, rows_to_table, table_path
 from tablewise.streaming.runner import RunDirs, run_append, run_complete, run_top_rows
 
 TABLE = "movie_titles"
@@ -155,9 +156,14 @@ class RatingForest:
         categories = len(data.schema["genre_index"].metadata.get("ml_attr", {}).get("vals", []))
         self.model = forest_fit(data.where(~F.col("is_test")), max_bins=max(S.FOREST_BINS, categories),
                                 num_trees=S.FOREST_TREES, max_depth=S.FOREST_DEPTH, seed=seed)
-        print(self.model)
         self.scored = self.model.transform(data)
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables_dir: str, seed: int = S.SPLIT_SEED) -> RatingForest:
+        """The forest for these listings, trained once per session for an unchanged table."""
+        return fitted(spark, "rating-forest", [table_path(tables_dir, TABLE)], seed,
+                      lambda: cls(spark, tables_dir, seed))
+
     def predictions(self) -> DataFrame:
         return self.scored.select(*FEATURES, "label", "is_test", "prediction")
 
@@ -175,13 +181,16 @@ class RatingForest:
 
 
 def movies_rating_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains the rating forest and reports its held-out error against the mean's."""
-    return RatingForest(spark, tables_dir).summary()
+    """Trains the rating forest, prints its summary, and reports its held-out error
+    against that of predicting the training mean."""
+    forest = RatingForest.of(spark, tables_dir)
+    print(forest.model)
+    return forest.summary()
 
 
 def movies_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled listing scored by the rating forest, marked held out or not."""
-    return RatingForest(spark, tables_dir).predictions()
+    return RatingForest.of(spark, tables_dir).predictions()
 
 
 def movies_label_counts(spark: SparkSession, tables_dir: str, k: int = S.TOP_RATING_VALUES) -> DataFrame:

@@ -15,10 +15,12 @@ from tablewise.operators.aggregates import distinct_with_copies, null_profile, s
 from tablewise.operators.ordering import tie_breakers, top_k_per_group
 from tablewise.operators.relational import drop_incomplete
 from tablewise.plans import settings as S
-from tablewise.plans.models import cluster_column, fit_line, fit_line_sql
+from tablewise.operators.learning import two_means
+from tablewise.plans.fits import fitted
+from tablewise.plans.models import Clustering, fit_line, fit_line_sql
 from tablewise.plans.mortality import null_profile_sql
 from tablewise.session import new_run_dir
-from tablewise.sources import VEHICLE_SCHEMA, csv_stream, read_table
+from tablewise.sources import VEHICLE_SCHEMA, csv_stream, read_table, table_path
 from tablewise.streaming.runner import (
     RunDirs,
     run_append,
@@ -74,8 +76,12 @@ def vehicles_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 REGRESSION_SQL = fit_line_sql("vehicle_ratings", COLUMNS, "engine_size", "cylinders")
 
 
-def engine_clusters(spark: SparkSession, tables_dir: str):
-    return cluster_column(complete_rows(spark, tables_dir), "engine_size", seed=S.CLUSTER_SEED)
+def engine_clusters(spark: SparkSession, tables_dir: str) -> Clustering:
+    """Bisecting 2-means on engine size, fitted once per session for an unchanged table."""
+    rows = complete_rows(spark, tables_dir)
+    clusters = fitted(spark, "engine-two-means", [table_path(tables_dir, TABLE)], S.CLUSTER_SEED,
+                      lambda: two_means(rows, "engine_size", S.CLUSTER_SEED))
+    return Clustering(rows, "engine_size", clusters)
 
 
 def vehicles_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
