@@ -13,15 +13,15 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from tablewise.streaming.tables import hadoop_path
+
 T = TypeVar("T")
 _kept: dict[tuple, object] = {}
 
 
 def files_of(spark: SparkSession, path: str) -> tuple:
     """Path, size and modification time of every file under ``path``, sorted."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = hadoop_path(spark, path)
     if not fs.exists(root):
         return ()
     found = []

@@ -149,6 +149,28 @@ def vehicles_lowest_co2_per_class(spark: SparkSession, tables_dir: str,
     return best.select("vehicle_class", "rank", "make", "model", "co2_emission")
 
 
+def vehicles_class_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle classes written in more than one way (``COMPACT`` and ``compact``).
+
+    One row per class folded to upper case that appears as two or more texts: the
+    texts, and the rows under each (same order). The first grouping is by the exact
+    text, so each class moves as one partial row per task.
+    """
+    per_text = ratings(spark, tables_dir).groupBy("vehicle_class").agg(F.count(F.lit(1)).alias("n"))
+    variants = per_text.groupBy(F.upper("vehicle_class").alias("class")).agg(
+        F.array_sort(F.collect_list(F.struct("vehicle_class", "n"))).alias("v"))
+    return variants.where(F.size("v") > 1).select(
+        "class", F.col("v.vehicle_class").alias("texts"), F.col("v.n").alias("rows"))
+
+
+CLASS_VARIANTS_SQL = """
+WITH t AS (SELECT vehicle_class, count(*) AS n FROM vehicle_ratings GROUP BY vehicle_class)
+SELECT upper(vehicle_class) AS class, list(vehicle_class ORDER BY vehicle_class) AS texts,
+       list(n ORDER BY vehicle_class) AS rows
+FROM t GROUP BY upper(vehicle_class) HAVING count(*) > 1
+"""
+
+
 def vehicles_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows over all twelve columns with how often each occurs."""
     return distinct_with_copies(ratings(spark, tables_dir), COLUMNS)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewise.session import new_run_dir
-from tablewise.streaming.tables import BatchLog, VersionedTable
+from tablewise.streaming.tables import BatchLog, VersionedTable, hadoop_path
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -93,6 +93,9 @@ def run_append(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     """Emits each row once into a table; returns that table."""
     start(stream, to_files(dirs.output), dirs.checkpoint, "append", **kw)
     spark = stream.sparkSession
+    root, fs = hadoop_path(spark, dirs.output)
+    if not fs.exists(root):
+        return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(dirs.output)
 
 

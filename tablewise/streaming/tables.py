@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, through Spark's Hadoop configuration (any store Spark reads)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -29,7 +30,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids with a completely written subfolder, ascending."""
-    root, fs = _hadoop_path(spark, folder)
+    root, fs = hadoop_path(spark, folder)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm

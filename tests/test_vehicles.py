@@ -18,6 +18,7 @@ BATCH_CASES = [
     ("vehicles_co2_by_class", vehicles.CO2_BY_CLASS_SQL),
     ("vehicles_co2_by_make", vehicles.CO2_BY_MAKE_SQL),
     ("vehicles_distinct_rows", vehicles.DISTINCT_ROWS_SQL),
+    ("vehicles_class_variants", vehicles.CLASS_VARIANTS_SQL),
 ]
 
 
@@ -134,3 +135,12 @@ def test_fanout_runs_each_query_with_its_own_output(spark, sf0001, landing):
     assert got["count"] == 1 and got["four_cylinder"] == 1 and got["premium_fuel"] == 10
     expected = duck(sf0001).sql(vehicles.ENGINE_RANGE_SQL).fetchall()
     assert got["engine_range"] == len(expected)
+
+
+def test_streams_over_an_empty_folder_return_empty_typed_results(spark, scratch):
+    folder = f"{scratch}/empty"
+    os.makedirs(folder)
+    ingest = vehicles.vehicles_stream_ingest(spark, folder)
+    assert ingest.count() == 0 and ingest.columns == vehicles.COLUMNS
+    assert vehicles.vehicles_count(spark, folder).count() == 0
+    assert vehicles.vehicles_bmw_lowest_co2(spark, folder).count() == 0
