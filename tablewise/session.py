@@ -16,11 +16,15 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
 
 def build_session(app_name: str = "tablewise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -36,6 +40,17 @@ def build_session(app_name: str = "tablewise", master: str | None = None,
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           least: int = 8) -> int:
+    """A ``spark.sql.shuffle.partitions`` value for jobs over ``input_bytes`` of input.
+
+    Aims at ``partition_bytes`` per shuffle partition before adaptive execution
+    coalesces small ones; streams keep the value of their first start as their number
+    of state partitions, so set it before a stream's first run.
+    """
+    return max(least, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
