@@ -149,3 +149,13 @@ def test_hash_split_sql_agrees_with_spark(spark, sf001):
     held = df.where("is_test").count()
     sql = f"SELECT count(*) FROM mortality_stats WHERE {hash_split_sql(MORTALITY_COLUMNS, 0.25)}"
     assert held == duck(sf001).sql(sql).fetchall()[0][0]
+
+
+def test_linear_evaluate_scores_held_out_rows(spark):
+    from tablewise.operators.learning import linear_evaluate, linear_fit
+    df = spark.createDataFrame([(float(x), 3.0 * x - 2) for x in range(40)], "x double, label double")
+    rows = df.withColumn("features", scalar_to_vector("x"))
+    model = linear_fit(rows)
+    scored = linear_evaluate(model, rows.where("x >= 30"))
+    assert scored.count() == 10
+    assert rmse(scored) == pytest.approx(0.0, abs=1e-9)

@@ -144,3 +144,23 @@ def test_streams_over_an_empty_folder_return_empty_typed_results(spark, scratch)
     assert ingest.count() == 0 and ingest.columns == vehicles.COLUMNS
     assert vehicles.vehicles_count(spark, folder).count() == 0
     assert vehicles.vehicles_bmw_lowest_co2(spark, folder).count() == 0
+
+
+def test_continuous_run_keeps_counting_new_files(spark, sf0001, scratch):
+    from tablewise.streaming.runner import start, to_batch_log
+    from tablewise.streaming.tables import BatchLog
+    folder = f"{scratch}/in"
+    source = spark.read.parquet(f"{sf0001}/vehicle_ratings.parquet")
+    write_csv(source, folder)
+    counts = vehicles.stream_count(vehicles.rating_stream(spark, folder))
+    log = BatchLog(spark, f"{scratch}/out", counts.schema)
+    query = start(counts, to_batch_log(log), f"{scratch}/ck", "complete",
+                  trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        query.processAllAvailable()
+        assert log.last_result().first()[0] == source.count()
+        source.write.mode("append").csv(folder, header=True)
+        query.processAllAvailable()
+        assert log.last_result().first()[0] == 2 * source.count()
+    finally:
+        query.stop()
