@@ -338,7 +338,8 @@ LATE_MESSAGES_SQL = """
 WITH r AS (SELECT feed_offset, broker_time,
                   max(broker_time) OVER (ORDER BY feed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                   AS latest_before FROM mortality_feed)
-SELECT feed_offset, broker_time, latest_before,
+SELECT feed_offset, make_timestamp(epoch_us(broker_time)) AS broker_time,
+       make_timestamp(epoch_us(latest_before)) AS latest_before,
        (epoch_us(latest_before) - epoch_us(broker_time)) / 1e6 AS seconds_late
 FROM r WHERE broker_time < latest_before
 """
