@@ -263,6 +263,11 @@ def load_statistics(spark: SparkSession, csv_path: str, table_out: str) -> DataF
     return spark.read.parquet(table_out)
 
 
+def mortality_load(spark: SparkSession, csv_path: str, table_out: str | None = None) -> DataFrame:
+    """Loads the statistics CSV file into a typed table, by default in a new shared folder."""
+    return load_statistics(spark, csv_path, table_out or new_run_dir(spark, "mortality-typed"))
+
+
 LOAD_SQL = """
 SELECT country, year, sex, age, CAST(suicides_no AS DOUBLE) AS suicides_no,
        CAST(population AS DOUBLE) AS population
