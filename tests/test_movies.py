@@ -130,3 +130,10 @@ def test_lowest_rated_survives_a_replayed_batch(spark, scratch):
     table.keep_top(spark.createDataFrame(best, MOVIE_SCHEMA), 1, order, 1)
     table.keep_top(spark.createDataFrame(best, MOVIE_SCHEMA), 1, order, 1)
     assert [r["id"] for r in table.read().collect()] == ["c"]
+
+
+def test_odd_listings_land_unchanged_through_csv_files(spark, data_root, scratch):
+    source = spark.read.parquet(f"{data_root}/odd/movie_titles.parquet")
+    write_csv(source.repartition(3), f"{scratch}/in")
+    landed = movies.movies_all(spark, f"{scratch}/in", files_per_batch=1)
+    assert landed.exceptAll(source).count() == 0 and source.exceptAll(landed).count() == 0
