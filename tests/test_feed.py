@@ -126,3 +126,26 @@ def test_late_messages_match_a_running_maximum(spark, sf001, chunk_size):
 def test_partition_balance_matches_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     assert_same_as_sql(feed.feed_partition_balance(spark, tables), duck(tables), feed.PARTITION_BALANCE_SQL)
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Removes the newest commit entry of a checkpoint this test made, as if the run had
+    stopped after writing its output but before committing; returns that batch id."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+@pytest.mark.parametrize("name", ["feed_percent_by_country", "feed_percent_upsert", "feed_female"])
+def test_replayed_last_batch_gives_the_same_result(spark, sf0001, full_topic, scratch, name):
+    dirs = RunDirs.under(f"{scratch}/job")
+    first = rows_of(getattr(feed, name)(spark, sf0001, topic=full_topic, dirs=dirs).collect())
+    assert _forget_last_commit(dirs.checkpoint) >= 1
+    again = rows_of(getattr(feed, name)(spark, sf0001, topic=full_topic, dirs=dirs).collect())
+    assert again == first
+    sql = feed.FEMALE_SQL if name == "feed_female" else feed.PERCENT_BY_COUNTRY_SQL
+    assert again == rows_of(duck(sf0001).sql(sql).fetchall())

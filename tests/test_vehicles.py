@@ -164,3 +164,15 @@ def test_continuous_run_keeps_counting_new_files(spark, sf0001, scratch):
         assert log.last_result().first()[0] == 2 * source.count()
     finally:
         query.stop()
+
+
+def test_replayed_batch_keeps_the_ten_lowest(spark, sf0001, landing, scratch):
+    dirs = RunDirs.under(f"{scratch}/bmw")
+    first = rows_of(vehicles.vehicles_bmw_lowest_co2(spark, landing, dirs=dirs, files_per_batch=1).collect())
+    commits = os.path.join(dirs.checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = rows_of(vehicles.vehicles_bmw_lowest_co2(spark, landing, dirs=dirs, files_per_batch=1).collect())
+    assert again == first
