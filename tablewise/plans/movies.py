@@ -322,6 +322,63 @@ RELISTING_CHANGES_SQL = "SELECT id, count(*) AS listings, list_filter([" + ", ".
     "], lambda x: x IS NOT NULL) AS changed_columns FROM movie_titles GROUP BY id HAVING count(*) >= 2"
 
 
+# ---------------------------------------------------------------- transforms
+#
+# Each takes listings as a table or as a stream and returns the answer in the same form.
+
+
+def from_year(listings_df: DataFrame, year: int = S.RECENT_YEAR) -> DataFrame:
+    """Listings of one release year (NULL year never matches)."""
+    return listings_df.where(F.col("year") == year)
+
+
+def named_from(listings_df: DataFrame, prefix: str = S.NAME_PREFIX_A) -> DataFrame:
+    """Listings whose name starts with ``prefix``, case-sensitive."""
+    return listings_df.where(F.col("name").startswith(prefix))
+
+
+def first_action(listings_df: DataFrame) -> DataFrame:
+    """One Action listing whose name starts with ``The``."""
+    return listings_df.where(genre_is("genre", S.ACTION)
+                             & F.col("name").startswith(S.NAME_PREFIX_THE)).limit(1)
+
+
+def drama_count(listings_df: DataFrame) -> DataFrame:
+    """One row: listings whose genre list is exactly Drama."""
+    return listings_df.agg(F.count_if(genre_is("genre", S.DRAMA)).alias("NbrDramaMovies"))
+
+
+def rating_year_ratio(listings_df: DataFrame) -> DataFrame:
+    """One row: summed rating over summed year for recent Action listings rated highly."""
+    rows = listings_df.where((F.col("year") == S.RECENT_YEAR) & genre_is("genre", S.ACTION)
+                             & (F.col("rating") >= S.HIGH_RATING))
+    return rows.agg(F.try_divide(F.sum("rating"), F.sum("year")).alias("SumRatingYear"))
+
+
+def genre_rating_sum(listings_df: DataFrame, year: int = S.GENRE_SUM_YEAR,
+                     genre: str = S.ACTION_DRAMA_SCIFI) -> DataFrame:
+    """One row: summed rating of one year's listings whose genre list is exactly ``genre``."""
+    rows = listings_df.where((F.col("year") == year) & genre_is("genre", genre))
+    return rows.agg(F.sum("rating").alias("SumRating"))
+
+
+def best_rated(listings_df: DataFrame) -> DataFrame:
+    """One row: a highest rated (name, rating) pair; a rated pair beats an unrated one.
+
+    A running ``max_by`` keeps a single pair as state, where grouping every distinct
+    pair would keep them all.
+    """
+    best = listings_df.agg(F.max_by(
+        F.struct("name", "rating"),
+        F.struct(F.col("rating").isNotNull(), F.col("rating"))).alias("best"))
+    return best.select("best.name", "best.rating")
+
+
+def lowest_rated_order(listings_df: DataFrame) -> list:
+    """Rating ascending with NULL last, then every other column: a total order."""
+    return [F.col("rating").asc_nulls_last(), *tie_breakers(listings_df, ["rating"])]
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -339,38 +396,36 @@ def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
 
 
 def movies_all(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+               files_per_batch: int | None = None) -> DataFrame:
     """Lands every arriving listing into a table, cells as declared (bad cells NULL)."""
     return run_append(listing_stream(spark, folder, files_per_batch), _dirs(spark, dirs, "movies_all"))
 
 
 def movies_2020(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Every listing from 2020, each emitted once."""
-    rows = listing_stream(spark, folder, files_per_batch).where(F.col("year") == S.RECENT_YEAR)
+    rows = from_year(listing_stream(spark, folder, files_per_batch))
     return run_append(rows, _dirs(spark, dirs, "movies_2020"))
 
 
 def movies_prefix_a(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Every listing whose name starts with a capital A."""
-    rows = listing_stream(spark, folder, files_per_batch).where(F.col("name").startswith(S.NAME_PREFIX_A))
+    rows = named_from(listing_stream(spark, folder, files_per_batch))
     return run_append(rows, _dirs(spark, dirs, "movies_prefix_a"))
 
 
 def movies_first_action(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """One Action listing whose name starts with ``The``; at most one row over the query's life."""
-    rows = (listing_stream(spark, folder, files_per_batch)
-            .where(genre_is("genre", S.ACTION) & F.col("name").startswith(S.NAME_PREFIX_THE)).limit(1))
+    rows = first_action(listing_stream(spark, folder, files_per_batch))
     return run_append(rows, _dirs(spark, dirs, "movies_first_action"))
 
 
 def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Running number of listings whose genre is exactly Drama."""
-    count = listing_stream(spark, folder, files_per_batch).agg(
-        F.count_if(genre_is("genre", S.DRAMA)).alias("NbrDramaMovies"))
+    count = drama_count(listing_stream(spark, folder, files_per_batch))
     return run_complete(count, _dirs(spark, dirs, "movies_drama_count"))
 
 
@@ -378,11 +433,9 @@ DRAMA_COUNT_SQL = "SELECT count(*) FILTER (WHERE rtrim(genre, ' ') = 'Drama') AS
 
 
 def movies_rating_year_ratio(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Summed rating over summed year for 2020 Action listings rated 8 or more."""
-    rows = listing_stream(spark, folder, files_per_batch).where(
-        (F.col("year") == S.RECENT_YEAR) & genre_is("genre", S.ACTION) & (F.col("rating") >= S.HIGH_RATING))
-    ratio = rows.agg(F.try_divide(F.sum("rating"), F.sum("year")).alias("SumRatingYear"))
+    ratio = rating_year_ratio(listing_stream(spark, folder, files_per_batch))
     return run_complete(ratio, _dirs(spark, dirs, "movies_rating_year_ratio"))
 
 
@@ -393,12 +446,11 @@ WHERE year = 2020 AND rtrim(genre, ' ') = 'Action' AND rating >= 8.0
 
 
 def movies_genre_rating_sum(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None,
-                            year: int = S.GENRE_SUM_YEAR, genre: str = S.ACTION_DRAMA_SCIFI) -> DataFrame:
+                            files_per_batch: int | None = None, year: int = S.GENRE_SUM_YEAR,
+                            genre: str = S.ACTION_DRAMA_SCIFI) -> DataFrame:
     """Summed rating of the listings of one year whose genre list is exactly ``genre``."""
-    rows = listing_stream(spark, folder, files_per_batch).where((F.col("year") == year) & genre_is("genre", genre))
-    return run_complete(rows.agg(F.sum("rating").alias("SumRating")),
-                        _dirs(spark, dirs, "movies_genre_rating_sum"))
+    total = genre_rating_sum(listing_stream(spark, folder, files_per_batch), year, genre)
+    return run_complete(total, _dirs(spark, dirs, "movies_genre_rating_sum"))
 
 
 GENRE_RATING_SUM_SQL = """
@@ -408,28 +460,20 @@ WHERE year = 2019 AND rtrim(genre, ' ') = 'Action; Drama; Sci-Fi'
 
 
 def movies_best_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
-    """The highest rated (name, rating) pair seen so far.
-
-    A running ``max_by`` keeps a single pair as state, where grouping every distinct
-    pair would keep them all; a rated pair beats an unrated one.
-    """
-    best = listing_stream(spark, folder, files_per_batch).agg(F.max_by(
-        F.struct("name", "rating"),
-        F.struct(F.col("rating").isNotNull(), F.col("rating"))).alias("best"))
-    return run_complete(best.select("best.name", "best.rating"),
-                        _dirs(spark, dirs, "movies_best_rated"))
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The highest rated (name, rating) pair seen so far, kept as a single pair of state."""
+    best = best_rated(listing_stream(spark, folder, files_per_batch))
+    return run_complete(best, _dirs(spark, dirs, "movies_best_rated"))
 
 
 def movies_lowest_rated(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """The listing with the lowest rating so far; NULL ratings sort last.
 
     Only the current lowest row is kept between batches.
     """
     stream = listing_stream(spark, folder, files_per_batch)
-    order = [F.col("rating").asc_nulls_last(), *tie_breakers(stream, ["rating"])]
-    return run_top_rows(stream, _dirs(spark, dirs, "movies_lowest_rated"), order, 1)
+    return run_top_rows(stream, _dirs(spark, dirs, "movies_lowest_rated"), lowest_rated_order(stream), 1)
 
 
 MOVIES_ALL_SQL = "SELECT * FROM movie_titles"

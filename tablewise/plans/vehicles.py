@@ -194,79 +194,97 @@ def vehicles_co2_quantiles_approx(spark: SparkSession, tables_dir: str,
                     F.col("q")[1].alias("p90_co2"))
 
 
-# ---------------------------------------------------------------- streams
-
-
-def rating_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rating files arriving in ``folder``: CSV with a header under the declared schema.
-
-    ``max_files_per_trigger`` bounds the files one micro-batch takes; by default a
-    batch takes every file that arrived since the last one.
-    """
-    return csv_stream(spark, folder, VEHICLE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-
-
-def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
-    return dirs or RunDirs.fresh(spark, label)
+# ---------------------------------------------------------------- transforms
+#
+# Each takes ratings as a table or as a stream and returns the answer in the same form.
 
 
-def stream_count(stream: DataFrame) -> DataFrame:
-    return stream.agg(F.count(F.lit(1)).alias("count"))
+def row_count(ratings_df: DataFrame) -> DataFrame:
+    """One row: the number of rating rows."""
+    return ratings_df.agg(F.count(F.lit(1)).alias("count"))
 
 
-def stream_small_engine(stream: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
-    return stream.where(F.col("engine_size") < S.SMALL_ENGINE_LITRES).select("make", "model", "engine_size").limit(n)
+def small_engines(ratings_df: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
+    """Make, model and engine size of any ``n`` rows with an engine under 1.5 litres."""
+    return (ratings_df.where(F.col("engine_size") < S.SMALL_ENGINE_LITRES)
+            .select("make", "model", "engine_size").limit(n))
 
 
-def stream_premium_fuel(stream: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
-    return stream.where(F.col("fuel_type") == S.PREMIUM_FUEL).select("make", "model", "fuel_type").limit(n)
+def premium_fuel(ratings_df: DataFrame, n: int = S.SAMPLE_ROWS) -> DataFrame:
+    """Make, model and fuel type of any ``n`` rows burning premium gasoline."""
+    return (ratings_df.where(F.col("fuel_type") == S.PREMIUM_FUEL)
+            .select("make", "model", "fuel_type").limit(n))
 
 
-def stream_rarest(stream: DataFrame, col: str, below: float = S.LOW_CONSUMPTION,
+def rarest_values(ratings_df: DataFrame, col: str, below: float = S.LOW_CONSUMPTION,
                   k: int = S.SAMPLE_ROWS) -> DataFrame:
-    counts = stream.where(F.col(col) < below).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    """The ``k`` least frequent values of ``col`` below ``below``, with their counts."""
+    counts = ratings_df.where(F.col(col) < below).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").asc(), F.col(col).asc()).limit(k)
 
 
-def stream_four_cylinder(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("cylinders") == S.FOUR_CYLINDERS).groupBy("cylinders").agg(
+def four_cylinder_count(ratings_df: DataFrame) -> DataFrame:
+    """Cylinders 4 and the number of such rows (no row while there are none)."""
+    return ratings_df.where(F.col("cylinders") == S.FOUR_CYLINDERS).groupBy("cylinders").agg(
         F.count(F.lit(1)).alias("count"))
 
 
-def stream_engine_range(stream: DataFrame, lo: float = S.ENGINE_RANGE[0],
+def engine_range_counts(ratings_df: DataFrame, lo: float = S.ENGINE_RANGE[0],
                         hi: float = S.ENGINE_RANGE[1]) -> DataFrame:
-    return stream.where(F.col("engine_size").between(lo, hi)).groupBy("vehicle_class").agg(
+    """Rows per vehicle class with engine size in ``[lo, hi]``."""
+    return ratings_df.where(F.col("engine_size").between(lo, hi)).groupBy("vehicle_class").agg(
         F.count(F.lit(1)).alias("count"))
 
 
+def lowest_co2_order(ratings_df: DataFrame) -> list:
+    """CO2 ascending with NULL last, then every other column: a total order."""
+    return [F.col("co2_emission").asc_nulls_last(), *tie_breakers(ratings_df, ["co2_emission"])]
+
+
+# ---------------------------------------------------------------- streams
+
+
+def rating_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rating files arriving in ``folder``: CSV with a header under the declared schema.
+
+    ``max_files_per_trigger`` bounds the files one micro-batch takes; by default a
+    batch takes every file that arrived since the last one.
+    """
+    return csv_stream(spark, folder, VEHICLE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+
+
+def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
+    return dirs or RunDirs.fresh(spark, label)
+
+
 def vehicles_stream_ingest(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Lands every arriving rating into a table under the declared schema."""
     return run_append(rating_stream(spark, folder, files_per_batch), _dirs(spark, dirs, "vehicles_stream_ingest"))
 
 
 def vehicles_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Running number of rating rows."""
-    return run_complete(stream_count(rating_stream(spark, folder, files_per_batch)), _dirs(spark, dirs, "vehicles_count"))
+    return run_complete(row_count(rating_stream(spark, folder, files_per_batch)), _dirs(spark, dirs, "vehicles_count"))
 
 
 def vehicles_small_engine(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Make, model and engine size of ten rows under 1.5 litres, in no order."""
-    return run_append(stream_small_engine(rating_stream(spark, folder, files_per_batch)),
+    return run_append(small_engines(rating_stream(spark, folder, files_per_batch)),
                       _dirs(spark, dirs, "vehicles_small_engine"))
 
 
 def vehicles_premium_fuel(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Make, model and fuel type of ten rows burning fuel ``Z``, in no order."""
-    return run_append(stream_premium_fuel(rating_stream(spark, folder, files_per_batch)),
+    return run_append(premium_fuel(rating_stream(spark, folder, files_per_batch)),
                       _dirs(spark, dirs, "vehicles_premium_fuel"))
 
 
 def vehicles_bmw_lowest_co2(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None,
+                            files_per_batch: int | None = None,
                             make: str = S.BMW, k: int = S.SAMPLE_ROWS) -> DataFrame:
     """The ``k`` rows of one make with the lowest CO2 so far, ascending (NULL last).
 
@@ -274,50 +292,50 @@ def vehicles_bmw_lowest_co2(spark: SparkSession, folder: str, dirs: RunDirs | No
     """
     rows = rating_stream(spark, folder, files_per_batch).where(F.col("make") == make).select(
         "make", "model", "fuel_type", "co2_emission")
-    order = [F.col("co2_emission").asc_nulls_last(), *tie_breakers(rows, ["co2_emission"])]
+    order = lowest_co2_order(rows)
     best = run_top_rows(rows, _dirs(spark, dirs, "vehicles_bmw_lowest_co2"), order, k)
     return best.orderBy(*order)
 
 
 def vehicles_city_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """The ten rarest city consumption values under 7 L/100 km, with counts."""
-    return run_complete(stream_rarest(rating_stream(spark, folder, files_per_batch), "fuel_con_city"),
+    return run_complete(rarest_values(rating_stream(spark, folder, files_per_batch), "fuel_con_city"),
                         _dirs(spark, dirs, "vehicles_city_counts"))
 
 
 def vehicles_highway_counts(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """The ten rarest highway consumption values under 7 L/100 km, with counts."""
-    return run_complete(stream_rarest(rating_stream(spark, folder, files_per_batch), "fuel_con_hwy"),
+    return run_complete(rarest_values(rating_stream(spark, folder, files_per_batch), "fuel_con_hwy"),
                         _dirs(spark, dirs, "vehicles_highway_counts"))
 
 
 def vehicles_four_cylinder(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Running count of four-cylinder rows (no row while there are none)."""
-    return run_complete(stream_four_cylinder(rating_stream(spark, folder, files_per_batch)),
+    return run_complete(four_cylinder_count(rating_stream(spark, folder, files_per_batch)),
                         _dirs(spark, dirs, "vehicles_four_cylinder"))
 
 
 def vehicles_engine_range(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
-        files_per_batch: int | None = None,
+                          files_per_batch: int | None = None,
                           lo: float = S.ENGINE_RANGE[0], hi: float = S.ENGINE_RANGE[1]) -> DataFrame:
     """Running count per class of rows with engine size in ``[lo, hi]``."""
-    return run_complete(stream_engine_range(rating_stream(spark, folder, files_per_batch), lo, hi),
+    return run_complete(engine_range_counts(rating_stream(spark, folder, files_per_batch), lo, hi),
                         _dirs(spark, dirs, "vehicles_engine_range"))
 
 
 def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None = None,
-                           files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Runs the count, four-cylinder, engine-range and premium-fuel queries side by side.
 
     Each reads the same rating folder with its own checkpoint and output. Returns
     one row per query: its name and the number of rows in its final result.
     """
     root = root or new_run_dir(spark, "vehicles_stream_fanout")
-    complete = {"count": stream_count, "four_cylinder": stream_four_cylinder,
-                "engine_range": stream_engine_range}
+    complete = {"count": row_count, "four_cylinder": four_cylinder_count,
+                "engine_range": engine_range_counts}
     logs: dict[str, BatchLog] = {}
 
     def complete_job(name, build):
@@ -329,7 +347,7 @@ def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None =
         return run
 
     jobs = {name: complete_job(name, build) for name, build in complete.items()}
-    premium = stream_premium_fuel(rating_stream(spark, folder, files_per_batch))
+    premium = premium_fuel(rating_stream(spark, folder, files_per_batch))
 
     def premium_job(dirs: RunDirs):
         return start(premium, to_files(dirs.output), dirs.checkpoint, "append", wait=False)

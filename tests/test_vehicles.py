@@ -152,7 +152,7 @@ def test_continuous_run_keeps_counting_new_files(spark, sf0001, scratch):
     folder = f"{scratch}/in"
     source = spark.read.parquet(f"{sf0001}/vehicle_ratings.parquet")
     write_csv(source, folder)
-    counts = vehicles.stream_count(vehicles.rating_stream(spark, folder))
+    counts = vehicles.row_count(vehicles.rating_stream(spark, folder))
     log = BatchLog(spark, f"{scratch}/out", counts.schema)
     query = start(counts, to_batch_log(log), f"{scratch}/ck", "complete",
                   trigger={"processingTime": "1 second"}, wait=False)
