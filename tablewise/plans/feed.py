@@ -55,82 +55,136 @@ def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
     return dirs or RunDirs.fresh(spark, label)
 
 
-def _percent(df: DataFrame, keys: list[str]) -> DataFrame:
+# ---------------------------------------------------------------- transforms
+#
+# Each takes decoded messages (see :func:`decoded`), read as a table or as a stream,
+# and returns the answer in the same form.
+
+
+def percent_by(messages: DataFrame, keys: list[str]) -> DataFrame:
     """Summed cases and population and their rounded percentage per group."""
     cases, pop, pct = PERCENT_NAMES
-    return (df.groupBy(*keys)
+    return (messages.groupBy(*keys)
             .agg(F.sum(plain_number("suicides_no")).alias(cases),
                  F.sum(plain_number("population")).alias(pop))
             .withColumn(pct, percent_of(cases, pop, 1)))
 
 
+def rows_by_country(messages: DataFrame) -> DataFrame:
+    """Messages per country text; NULL country is one group."""
+    return messages.groupBy("country").agg(F.count(F.lit(1)).alias("count"))
+
+
+def message_count(messages: DataFrame) -> DataFrame:
+    """One row: the number of messages."""
+    return messages.agg(F.count(F.lit(1)).alias("total"))
+
+
+def female_rows(messages: DataFrame) -> DataFrame:
+    """Messages about females, their six fields as text."""
+    return messages.where(F.col("sex") == S.FEMALE).select(*FIELDS)
+
+
+def oldest_male_rows(messages: DataFrame) -> DataFrame:
+    """Messages about males in the oldest age band, their six fields as text."""
+    return messages.where((F.col("sex") == S.MALE) & (F.col("age") == S.OLDEST_AGE_BAND)).select(*FIELDS)
+
+
+def max_cases_by_country(messages: DataFrame) -> DataFrame:
+    """Largest case count in one message per country, compared as numbers."""
+    return messages.groupBy("country").agg(F.max(plain_number("suicides_no")).alias("Max_No_Cases"))
+
+
+def min_cases_young_female(messages: DataFrame, year: str | None = None) -> DataFrame:
+    """Smallest case count for females aged 15-24, all years unless ``year`` is given."""
+    rows = messages.where((F.col("sex") == S.FEMALE) & (F.col("age") == S.YOUNG_AGE_BAND))
+    if year is not None:
+        rows = rows.where(F.col("year") == year)
+    return rows.groupBy("sex", "age").agg(F.min(plain_number("suicides_no")).alias("Min_No_Cases"))
+
+
+def country_cases(messages: DataFrame, country: str = S.HOT_COUNTRY) -> DataFrame:
+    """Total cases of one country (exact text)."""
+    return (messages.where(F.col("country") == country)
+            .groupBy("country").agg(F.sum(plain_number("suicides_no")).alias("Sum_Cases")))
+
+
+def hour_of(ts: str) -> F.Column:
+    """Start of the UTC hour holding the timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def hourly_counts(messages: DataFrame) -> DataFrame:
+    """Messages per hour of broker time (raw or decoded messages)."""
+    return messages.groupBy(hour_of("broker_time").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def distinct_countries(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact message count and a fixed-size HyperLogLog++ count of distinct countries."""
+    return messages.agg(F.count(F.lit(1)).alias("messages"),
+                        F.approx_count_distinct("country", rsd).alias("countries"))
+
+
+# ---------------------------------------------------------------- stream jobs
+
+
 def feed_rows_by_country(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                          dirs: RunDirs | None = None) -> DataFrame:
     """Running number of messages per country text; NULL country is one group."""
-    counts = _source(spark, tables_dir, topic).groupBy("country").agg(F.count(F.lit(1)).alias("count"))
+    counts = rows_by_country(_source(spark, tables_dir, topic))
     return run_update(counts, _dirs(spark, dirs, "feed_rows_by_country"), ["country"])
 
 
 def feed_count(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                dirs: RunDirs | None = None) -> DataFrame:
     """Running number of messages, unreadable ones included."""
-    total = _source(spark, tables_dir, topic).agg(F.count(F.lit(1)).alias("total"))
-    return run_update(total, _dirs(spark, dirs, "feed_count"), [])
+    return run_update(message_count(_source(spark, tables_dir, topic)), _dirs(spark, dirs, "feed_count"), [])
 
 
 def feed_female(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                 dirs: RunDirs | None = None) -> DataFrame:
     """Every message about females, its six fields unchanged as text."""
-    rows = _source(spark, tables_dir, topic).where(F.col("sex") == S.FEMALE).select(*FIELDS)
-    return run_append(rows, _dirs(spark, dirs, "feed_female"))
+    return run_append(female_rows(_source(spark, tables_dir, topic)), _dirs(spark, dirs, "feed_female"))
 
 
 def feed_male_75(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                  dirs: RunDirs | None = None) -> DataFrame:
     """Every message about males aged ``75+ years``."""
-    rows = (_source(spark, tables_dir, topic)
-            .where((F.col("sex") == S.MALE) & (F.col("age") == S.OLDEST_AGE_BAND)).select(*FIELDS))
-    return run_append(rows, _dirs(spark, dirs, "feed_male_75"))
+    return run_append(oldest_male_rows(_source(spark, tables_dir, topic)), _dirs(spark, dirs, "feed_male_75"))
 
 
 def feed_max_by_country(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                         dirs: RunDirs | None = None) -> DataFrame:
     """Running largest case count in one message per country, compared as numbers."""
-    best = (_source(spark, tables_dir, topic).groupBy("country")
-            .agg(F.max(plain_number("suicides_no")).alias("Max_No_Cases")))
+    best = max_cases_by_country(_source(spark, tables_dir, topic))
     return run_update(best, _dirs(spark, dirs, "feed_max_by_country"), ["country"])
 
 
 def feed_min_young_female(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                           dirs: RunDirs | None = None, year: str | None = None) -> DataFrame:
     """Running smallest case count for females aged 15-24; all years unless ``year`` is given."""
-    rows = _source(spark, tables_dir, topic).where(
-        (F.col("sex") == S.FEMALE) & (F.col("age") == S.YOUNG_AGE_BAND))
-    if year is not None:
-        rows = rows.where(F.col("year") == year)
-    least = rows.groupBy("sex", "age").agg(F.min(plain_number("suicides_no")).alias("Min_No_Cases"))
+    least = min_cases_young_female(_source(spark, tables_dir, topic), year)
     return run_update(least, _dirs(spark, dirs, "feed_min_young_female"), ["sex", "age"])
 
 
 def feed_country_total(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                        dirs: RunDirs | None = None, country: str = S.HOT_COUNTRY) -> DataFrame:
     """Running total of cases for one country."""
-    total = (_source(spark, tables_dir, topic).where(F.col("country") == country)
-             .groupBy("country").agg(F.sum(plain_number("suicides_no")).alias("Sum_Cases")))
+    total = country_cases(_source(spark, tables_dir, topic), country)
     return run_update(total, _dirs(spark, dirs, "feed_country_total"), ["country"])
 
 
 def feed_percent_2009(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                       dirs: RunDirs | None = None, year: str = str(S.RATE_YEAR)) -> DataFrame:
     """Running cases, population and rounded percentage for one year (exact text)."""
-    pct = _percent(_source(spark, tables_dir, topic).where(F.col("year") == year), ["year"])
+    pct = percent_by(_source(spark, tables_dir, topic).where(F.col("year") == year), ["year"])
     return run_update(pct, _dirs(spark, dirs, "feed_percent_2009"), ["year"])
 
 
 def percent_by_country_stream(spark: SparkSession, tables_dir: str,
                               topic: Topic | None = None) -> DataFrame:
     """The running percentage per country as a streaming DataFrame, not yet started."""
-    return _percent(_source(spark, tables_dir, topic), ["country"])
+    return percent_by(_source(spark, tables_dir, topic), ["country"])
 
 
 def feed_percent_by_country(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
@@ -151,11 +205,6 @@ def feed_percent_upsert(spark: SparkSession, tables_dir: str, topic: Topic | Non
     return run_upsert(pct, _dirs(spark, dirs, "feed_percent_upsert"), ["country"])
 
 
-def hour_of(ts: str) -> F.Column:
-    """Start of the UTC hour holding the timestamp, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
-
-
 def feed_hourly_counts(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                        dirs: RunDirs | None = None) -> DataFrame:
     """Messages per hour of broker time.
@@ -163,9 +212,7 @@ def feed_hourly_counts(spark: SparkSession, tables_dir: str, topic: Topic | None
     There is no watermark: a late message still counts in its own hour, and the
     state holds one small row per hour seen.
     """
-    raw = (topic or table_topic(tables_dir)).read_stream(spark)
-    counts = raw.groupBy(hour_of("broker_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"))
+    counts = hourly_counts((topic or table_topic(tables_dir)).read_stream(spark))
     return run_update(counts, _dirs(spark, dirs, "feed_hourly_counts"), ["hour"])
 
 
@@ -177,9 +224,7 @@ def feed_distinct_countries_approx(spark: SparkSession, tables_dir: str,
     The distinct count is a HyperLogLog++ sketch of fixed size, so the state stays
     bounded however many countries and messages arrive.
     """
-    stats = _source(spark, tables_dir, topic).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("country", rsd).alias("countries"))
+    stats = distinct_countries(_source(spark, tables_dir, topic), rsd)
     return run_update(stats, _dirs(spark, dirs, "feed_distinct_countries_approx"), [])
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import rows_of
-from tablewise.plans import movies, vehicles
+from tablewise.plans import feed, movies, vehicles
 from tablewise.sources import write_csv
 
 
@@ -55,3 +55,20 @@ def test_best_and_lowest_agree_on_their_ratings(spark, landed):
     assert best["rating"] == movies.best_rated(table).first()["rating"]
     lowest = movies.movies_lowest_rated(spark, f"{root}/movie_titles", files_per_batch=1).first()
     assert tuple(lowest) == tuple(table.orderBy(*movies.lowest_rated_order(table)).first())
+
+
+@pytest.mark.parametrize("transform,job", [
+    (feed.rows_by_country, feed.feed_rows_by_country),
+    (feed.message_count, feed.feed_count),
+    (feed.female_rows, feed.feed_female),
+    (feed.oldest_male_rows, feed.feed_male_75),
+    (feed.max_cases_by_country, feed.feed_max_by_country),
+    (feed.min_cases_young_female, feed.feed_min_young_female),
+    (feed.country_cases, feed.feed_country_total),
+    (lambda m: feed.percent_by(m, ["country"]), feed.feed_percent_by_country),
+    (feed.hourly_counts, feed.feed_hourly_counts),
+])
+def test_topic_transforms(spark, data_root, transform, job):
+    tables = os.path.join(data_root, "odd")
+    table = feed.decoded(feed.default_topic(spark, tables).read_batch(spark))
+    assert rows_of(transform(table).collect()) == rows_of(job(spark, tables).collect())
