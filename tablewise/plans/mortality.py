@@ -285,12 +285,16 @@ def mortality_feed_publish(spark: SparkSession, tables_dir: str,
     """Publishes every statistics row as one message and returns the published messages.
 
     ``topic`` is a Kafka topic or a log folder; by default a new log folder under the
-    shared folder. The messages are computed once, written in one distributed job,
-    and read back from the topic.
+    shared folder, which is then read back, so the result shows what landed on the
+    topic. The messages are written in one distributed job.
     """
-    topic = topic or LogTopic(new_run_dir(spark, "mortality-topic"))
-    topic.publish(statistics_messages(statistics(spark, tables_dir)))
-    return topic.read_batch(spark).select(F.col("payload").cast("string").alias("value"))
+    messages = statistics_messages(statistics(spark, tables_dir))
+    if topic is not None:
+        topic.publish(messages)
+        return messages
+    log = LogTopic(new_run_dir(spark, "mortality-topic"))
+    log.publish(messages)
+    return log.read_batch(spark).select(F.col("payload").cast("string").alias("value"))
 
 
 TOP_COUNTRIES_BY_RATE_SQL = f"""
