@@ -93,3 +93,12 @@ def test_published_messages_parse_back_to_the_rows(spark, sf0001):
         plain_number("population").cast("bigint").alias("population"))
     assert messages.count() == source.count()
     assert parsed.exceptAll(source).count() == 0 and source.exceptAll(parsed).count() == 0
+
+
+def test_publish_to_a_given_topic_lands_every_row(spark, sf0001, scratch):
+    from tablewise.sources import LogTopic
+    topic = LogTopic(f"{scratch}/topic")
+    returned = m.mortality_feed_publish(spark, sf0001, topic=topic)
+    landed = topic.read_batch(spark).select(F.col("payload").cast("string").alias("value"))
+    assert returned.exceptAll(landed).count() == 0 and landed.exceptAll(returned).count() == 0
+    assert landed.count() == spark.read.parquet(f"{sf0001}/mortality_stats.parquet").count()
