@@ -149,3 +149,14 @@ def test_replayed_last_batch_gives_the_same_result(spark, sf0001, full_topic, sc
     assert again == first
     sql = feed.FEMALE_SQL if name == "feed_female" else feed.PERCENT_BY_COUNTRY_SQL
     assert again == rows_of(duck(sf0001).sql(sql).fetchall())
+
+
+def test_published_statistics_stream_back_through_ingest(spark, sf0001, scratch):
+    from tablewise.plans import mortality
+    topic = LogTopic(f"{scratch}/topic")
+    mortality.mortality_feed_publish(spark, sf0001, topic=topic)
+    landed = feed.feed_ingest(spark, sf0001, topic=topic, dirs=RunDirs.under(f"{scratch}/ingest"))
+    stats = spark.read.parquet(f"{sf0001}/mortality_stats.parquet")
+    as_text = stats.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in feed.FIELDS])
+    got = landed.select(*feed.FIELDS)
+    assert got.exceptAll(as_text).count() == 0 and as_text.exceptAll(got).count() == 0
