@@ -100,8 +100,11 @@ def run_append(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
 
 
 def run_complete(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
-    """Emits the whole result after each batch; returns the newest result."""
-    log = BatchLog(stream.sparkSession, dirs.output, stream.schema)
+    """Emits the whole result after each batch; returns the newest result.
+
+    Each batch's result replaces the previous one, whose folder is then removed.
+    """
+    log = BatchLog(stream.sparkSession, dirs.output, stream.schema, keep_history=False)
     start(stream, to_batch_log(log), dirs.checkpoint, "complete", **kw)
     return log.last_result()
 

@@ -52,6 +52,14 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
 
+def remove_batches(spark: SparkSession, folder: str, batch_ids: Sequence[int]) -> None:
+    """Deletes the given batch subfolders (callers pass only ones they wrote themselves)."""
+    for batch_id in batch_ids:
+        path, fs = hadoop_path(spark, _batch_path(folder, batch_id))
+        if fs.exists(path):
+            fs.delete(path, True)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType,
                  batch_ids: Sequence[int]) -> DataFrame:
     """The rows of the given batches, with the batch id in column ``batch``."""
@@ -63,13 +71,25 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType,
 
 
 class BatchLog:
-    """What each micro-batch of a stream emitted, kept per batch id."""
+    """What each micro-batch of a stream emitted, kept per batch id.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    With ``keep_history`` false only the newest batch matters (a complete-mode result):
+    after each write, older batches written by this same object are removed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType,
+                 keep_history: bool = True):
         self.spark, self.folder, self.schema = spark, folder, schema
+        self.keep_history = keep_history
+        self._written: list[int] = []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, self.folder, batch_id)
+        if not self.keep_history:
+            superseded = [b for b in self._written if b < batch_id]
+            remove_batches(self.spark, self.folder, superseded)
+            self._written = [b for b in self._written if b >= batch_id]
+        self._written.append(batch_id)
 
     def batches(self) -> list[int]:
         return committed_batches(self.spark, self.folder)
@@ -106,11 +126,14 @@ class VersionedTable:
 
     Version ``N`` is derived from the newest committed version before ``N`` and the
     rows of batch ``N``, so a replayed batch yields the same version again. Readers
-    see the newest committed version: one row per key at every point.
+    see the newest committed version: one row per key at every point. After each
+    write, versions older than the one before it are removed if this same object
+    wrote them; the previous version stays, for a replay of the newest batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         return committed_batches(self.spark, self.folder)
@@ -123,6 +146,9 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df.select(*self.schema.fieldNames()), self.folder, batch_id)
+        older = sorted(v for v in self._written if v < batch_id)
+        remove_batches(self.spark, self.folder, older[:-1])
+        self._written = older[-1:] + [v for v in self._written if v >= batch_id] + [batch_id]
 
     def read(self) -> DataFrame:
         ids = self.versions()

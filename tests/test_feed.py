@@ -160,3 +160,20 @@ def test_published_statistics_stream_back_through_ingest(spark, sf0001, scratch)
     as_text = stats.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in feed.FIELDS])
     got = landed.select(*feed.FIELDS)
     assert got.exceptAll(as_text).count() == 0 and as_text.exceptAll(got).count() == 0
+
+
+def test_superseded_outputs_written_by_the_run_are_removed(spark, scratch):
+    from tablewise.streaming.tables import committed_batches
+    schema = spark.createDataFrame([], "k string, n bigint").schema
+    log = BatchLog(spark, f"{scratch}/complete", schema, keep_history=False)
+    table = VersionedTable(spark, f"{scratch}/table", schema)
+    for batch_id in range(4):
+        rows = spark.createDataFrame([("a", batch_id)], schema)
+        log.write(rows, batch_id)
+        table.upsert(rows, batch_id, ["k"])
+    assert committed_batches(spark, f"{scratch}/complete") == [3]
+    assert committed_batches(spark, f"{scratch}/table") == [2, 3]
+    assert log.last_result().first()["n"] == 3 and table.read().first()["n"] == 3
+    found_on_disk = VersionedTable(spark, f"{scratch}/table", schema)
+    found_on_disk.upsert(spark.createDataFrame([("a", 9)], schema), 4, ["k"])
+    assert committed_batches(spark, f"{scratch}/table") == [2, 3, 4]
