@@ -1 +1,2 @@
-"""Relational operators (projections, filters, aggregates, ordering) and model steps."""
+"""Operators: projections and filters (``relational``), aggregates, ordering and top-k
+(``ordering``), SQL over named tables and streams (``sql``), and model steps (``learning``)."""
