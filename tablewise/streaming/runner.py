@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewise.session import new_run_dir
-from tablewise.streaming.tables import BatchLog, VersionedTable, hadoop_path
+from tablewise.streaming.tables import BatchLog, ChangeLog, VersionedTable, hadoop_path
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -109,9 +109,18 @@ def run_complete(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     return log.last_result()
 
 
-def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], **kw) -> DataFrame:
-    """Emits only the groups each batch changed; returns the newest row per group."""
-    log = BatchLog(stream.sparkSession, dirs.output, stream.schema)
+def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], compact_every: int = 100,
+               **kw) -> DataFrame:
+    """Emits only the groups each batch changed; returns the newest row per group.
+
+    The change log is folded into a snapshot every ``compact_every`` batches, so the
+    final state is read from a bounded number of folders.
+    """
+    spark = stream.sparkSession
+    if keys:
+        log = ChangeLog(spark, dirs.output, stream.schema, keys, compact_every)
+    else:
+        log = BatchLog(spark, dirs.output, stream.schema, keep_history=False)
     start(stream, to_batch_log(log), dirs.checkpoint, "update", **kw)
     return log.latest_per_key(keys)
 

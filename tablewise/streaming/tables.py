@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
+SNAPSHOT = "snapshot"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -28,8 +29,8 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with a completely written subfolder, ascending."""
+def committed_batches(spark: SparkSession, folder: str, kind: str = BATCH_COLUMN) -> list[int]:
+    """Ids with a completely written ``<kind>=<id>`` subfolder, ascending."""
     root, fs = hadoop_path(spark, folder)
     if not fs.exists(root):
         return []
@@ -37,14 +38,14 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+        if status.isDirectory() and name.startswith(f"{kind}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
-def _batch_path(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def _batch_path(folder: str, batch_id: int, kind: str = BATCH_COLUMN) -> str:
+    return f"{folder.rstrip('/')}/{kind}={batch_id}"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -52,10 +53,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
 
-def remove_batches(spark: SparkSession, folder: str, batch_ids: Sequence[int]) -> None:
-    """Deletes the given batch subfolders (callers pass only ones they wrote themselves)."""
+def remove_batches(spark: SparkSession, folder: str, batch_ids: Sequence[int],
+                   kind: str = BATCH_COLUMN) -> None:
+    """Deletes the given subfolders (callers pass only ones they wrote themselves)."""
     for batch_id in batch_ids:
-        path, fs = hadoop_path(spark, _batch_path(folder, batch_id))
+        path, fs = hadoop_path(spark, _batch_path(folder, batch_id, kind))
         if fs.exists(path):
             fs.delete(path, True)
 
@@ -121,6 +123,62 @@ class BatchLog:
         return latest.select(*[F.col(f"`{k}`") for k in keys], "_v.*").select(*self.schema.fieldNames())
 
 
+class ChangeLog(BatchLog):
+    """The changed groups each update-mode batch emitted, folded into snapshots.
+
+    Every ``compact_every`` batches, the newest row per key up to the previous batch
+    (which Spark has committed before it starts the current one) is written as
+    ``snapshot=<id>``; once that snapshot is complete, the batch folders it covers that
+    this same object wrote are removed. Reading the final state then takes the newest
+    snapshot and the batches after it, whatever the age of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType,
+                 keys: Sequence[str], compact_every: int = 100):
+        super().__init__(spark, folder, schema)
+        self.keys, self.compact_every = list(keys), compact_every
+        self._snapshots: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        covered = max(committed_batches(self.spark, self.folder, SNAPSHOT), default=-1)
+        pending = [b for b in self._written if covered < b < batch_id]
+        if self.compact_every and len(pending) >= self.compact_every:
+            self._snapshot(max(pending))
+
+    def _snapshot(self, upto: int) -> None:
+        state = self._latest(upto).drop(BATCH_COLUMN)
+        state.write.mode("overwrite").parquet(_batch_path(self.folder, upto, SNAPSHOT))
+        remove_batches(self.spark, self.folder, [b for b in self._written if b <= upto])
+        remove_batches(self.spark, self.folder, [s for s in self._snapshots if s < upto], SNAPSHOT)
+        self._written = [b for b in self._written if b > upto]
+        self._snapshots = [upto]
+
+    def _latest(self, upto: int | None = None) -> DataFrame:
+        """Newest row per key, with its batch id, from the newest snapshot and later batches."""
+        snapshot = max((s for s in committed_batches(self.spark, self.folder, SNAPSHOT)
+                        if upto is None or s <= upto), default=None)
+        ids = [b for b in self.batches() if (snapshot is None or b > snapshot)
+               and (upto is None or b <= upto)]
+        rows = read_batches(self.spark, self.folder, self.schema, ids)
+        if snapshot is not None:
+            base = (self.spark.read.schema(self.schema)
+                    .parquet(_batch_path(self.folder, snapshot, SNAPSHOT))
+                    .withColumn(BATCH_COLUMN, F.lit(snapshot).cast("bigint")))
+            rows = base.unionByName(rows)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        if not values:
+            return rows.select(*self.keys, BATCH_COLUMN).groupBy(*self.keys).agg(
+                F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+        latest = rows.groupBy(*[F.col(f"`{k}`") for k in self.keys]).agg(
+            F.max_by(F.struct(*[F.col(f"`{c}`") for c in values], F.col(BATCH_COLUMN)),
+                     F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select(*[F.col(f"`{k}`") for k in self.keys], "_v.*")
+
+    def latest_per_key(self, keys: Sequence[str] | None = None) -> DataFrame:
+        return self._latest().select(*self.schema.fieldNames())
+
+
 class VersionedTable:
     """A table that a stream replaces as a whole once per batch.
 

@@ -177,3 +177,28 @@ def test_superseded_outputs_written_by_the_run_are_removed(spark, scratch):
     found_on_disk = VersionedTable(spark, f"{scratch}/table", schema)
     found_on_disk.upsert(spark.createDataFrame([("a", 9)], schema), 4, ["k"])
     assert committed_batches(spark, f"{scratch}/table") == [2, 3, 4]
+
+
+def test_change_log_folds_into_snapshots_and_keeps_the_latest_rows(spark, scratch):
+    from tablewise.streaming.tables import ChangeLog, committed_batches
+    schema = spark.createDataFrame([], "k string, n bigint").schema
+    log = ChangeLog(spark, f"{scratch}/log", schema, ["k"], compact_every=2)
+    # Batch b changes key "a" every time, key "b" only in batch 1, key None in batch 3.
+    changes = {0: [("a", 0)], 1: [("a", 1), ("b", 10)], 2: [("a", 2)], 3: [("a", 3), (None, 7)],
+               4: [("a", 4)]}
+    for batch_id, rows in changes.items():
+        log.write(spark.createDataFrame(rows, schema), batch_id)
+    assert rows_of(log.latest_per_key().collect()) == rows_of([("a", 4), ("b", 10), (None, 7)])
+    assert committed_batches(spark, f"{scratch}/log", "snapshot") == [3]
+    assert committed_batches(spark, f"{scratch}/log") == [4]
+    replay = ChangeLog(spark, f"{scratch}/log", schema, ["k"], compact_every=2)
+    replay.write(spark.createDataFrame([("a", 4)], schema), 4)
+    assert rows_of(replay.latest_per_key().collect()) == rows_of([("a", 4), ("b", 10), (None, 7)])
+
+
+def test_update_jobs_read_the_same_result_through_snapshots(spark, sf0001, full_topic, scratch):
+    from tablewise.streaming.runner import run_update
+    dirs = RunDirs.under(f"{scratch}/job")
+    stream = feed.percent_by_country_stream(spark, sf0001, full_topic)
+    result = run_update(stream, dirs, ["country"], compact_every=1)
+    assert_same_as_sql(result, duck(sf0001), feed.PERCENT_BY_COUNTRY_SQL)
