@@ -18,3 +18,10 @@ def test_run_writes_the_result(spark, sf0001, scratch, capsys):
     assert main(["run", "mortality_rate_by_country", "--input", sf0001, "--output", out]) == 0
     written = spark.read.parquet(out)
     assert written.count() == JOBS["mortality_rate_by_country"](spark, sf0001).count()
+
+
+def test_run_a_stream_job_over_a_landing_folder(spark, sf0001, scratch, capsys):
+    from tablewise.sources import write_csv
+    write_csv(spark.read.parquet(f"{sf0001}/vehicle_ratings.parquet"), f"{scratch}/ratings")
+    assert main(["run", "vehicles_count", "--input", f"{scratch}/ratings", "--show", "5"]) == 0
+    assert "count" in capsys.readouterr().out

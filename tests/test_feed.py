@@ -202,3 +202,13 @@ def test_update_jobs_read_the_same_result_through_snapshots(spark, sf0001, full_
     stream = feed.percent_by_country_stream(spark, sf0001, full_topic)
     result = run_update(stream, dirs, ["country"], compact_every=1)
     assert_same_as_sql(result, duck(sf0001), feed.PERCENT_BY_COUNTRY_SQL)
+
+
+@pytest.mark.parametrize("name", ["feed_percent_by_country", "feed_count", "feed_female", "feed_percent_upsert"])
+def test_an_empty_topic_gives_an_empty_typed_result(spark, sf0001, scratch, name):
+    os.makedirs(f"{scratch}/topic")
+    result = getattr(feed, name)(spark, sf0001, topic=LogTopic(f"{scratch}/topic"))
+    expected_columns = duck(sf0001).sql(
+        {"feed_percent_by_country": feed.PERCENT_BY_COUNTRY_SQL, "feed_count": feed.COUNT_SQL,
+         "feed_female": feed.FEMALE_SQL, "feed_percent_upsert": feed.PERCENT_BY_COUNTRY_SQL}[name]).columns
+    assert result.count() == 0 and result.columns == expected_columns
