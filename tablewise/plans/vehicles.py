@@ -341,9 +341,8 @@ def vehicles_stream_fanout(spark: SparkSession, folder: str, root: str | None =
     def complete_job(name, build):
         def run(dirs: RunDirs):
             stream = build(rating_stream(spark, folder, files_per_batch))
-            logs[name] = BatchLog(spark, dirs.output, stream.schema)
-            return start(stream, to_batch_log(logs[name]), dirs.checkpoint, "complete", wait=False,
-                         name=None)
+            logs[name] = BatchLog(spark, dirs.output, stream.schema, keep_history=False)
+            return start(stream, to_batch_log(logs[name]), dirs.checkpoint, "complete", wait=False)
         return run
 
     jobs = {name: complete_job(name, build) for name, build in complete.items()}
