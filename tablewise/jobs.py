@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_redeliveries": feed.feed_redeliveries,
     "feed_late_messages": feed.feed_late_messages,
     "feed_partition_balance": feed.feed_partition_balance,
+    "feed_hot_share_by_hour": feed.feed_hot_share_by_hour,
     "movies_null_profile": movies.movies_null_profile,
     "movies_genre_index": movies.movies_genre_index,
     "movies_features": movies.movies_features,

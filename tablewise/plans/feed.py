@@ -315,6 +315,18 @@ def feed_late_messages(spark: SparkSession, tables_dir: str, topic: Topic | None
         .__truediv__(1e6).alias("seconds_late"))
 
 
+def feed_hot_share_by_hour(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
+                           country: str = S.HOT_COUNTRY) -> DataFrame:
+    """Per hour of broker time: messages and the share of them from one country.
+
+    Watches the topic's key skew over time. One aggregate per hour, partial in each task.
+    """
+    messages = decoded((topic or default_topic(spark, tables_dir)).read_batch(spark))
+    return messages.groupBy(hour_of("broker_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count_if(F.col("country") == country) / F.count(F.lit(1))).alias("hot_share"))
+
+
 def feed_partition_balance(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                            country: str = S.HOT_COUNTRY) -> DataFrame:
     """Per topic partition: messages, distinct countries and the share of one country.
@@ -394,3 +406,7 @@ PARTITION_BALANCE_SQL = DECODED_SQL.replace("SELECT feed_offset, broker_time, pa
     "SELECT feed_partition, count(*) AS messages, count(DISTINCT country) AS countries, " \
     "count(*) FILTER (WHERE country = 'Russian Federation') / count(*) AS hot_share " \
     "FROM decoded GROUP BY feed_partition"
+HOT_SHARE_BY_HOUR_SQL = DECODED_SQL + (
+    "SELECT make_timestamp(CAST(floor(epoch(broker_time) / 3600) * 3600 AS BIGINT) * 1000000) AS hour, "
+    "count(*) AS messages, count(*) FILTER (WHERE country = 'Russian Federation') / count(*) AS hot_share "
+    "FROM decoded GROUP BY 1")

@@ -212,3 +212,9 @@ def test_an_empty_topic_gives_an_empty_typed_result(spark, sf0001, scratch, name
         {"feed_percent_by_country": feed.PERCENT_BY_COUNTRY_SQL, "feed_count": feed.COUNT_SQL,
          "feed_female": feed.FEMALE_SQL, "feed_percent_upsert": feed.PERCENT_BY_COUNTRY_SQL}[name]).columns
     assert result.count() == 0 and result.columns == expected_columns
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hot_share_by_hour_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_as_sql(feed.feed_hot_share_by_hour(spark, tables), duck(tables), feed.HOT_SHARE_BY_HOUR_SQL)
