@@ -21,7 +21,6 @@ from tablewise.operators.learning import (
     linear_fit,
     scalar_to_vector,
     silhouette,
-    two_means,
     value_histogram,
 )
 
@@ -123,7 +122,3 @@ class Clustering:
         marked = hist.withColumn("cluster", self.clusters.assign(F.col("x")))
         return silhouette(marked, "x", "cluster", self.clusters, weight="w")
 
-
-def cluster_column(rows: DataFrame, value: str, seed: int = 1) -> Clustering:
-    """Bisecting 2-means with ``seed`` on one unscaled column."""
-    return Clustering(rows, value, two_means(rows, value, seed))
