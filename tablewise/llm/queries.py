@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import licenses, quality, substrings, urls
+from tablewise.llm import licenses, near_copies, neighbours, quality, substrings, urls, warc
 from tablewise.llm.common import table
+from tablewise.session import new_run_dir
 
 #: Least score of a text that counts as good.
 GOOD_SCORE = 0.3
@@ -34,11 +35,34 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return substrings.remove_repeated_strings(table(spark, sf_dir, "documents")).drop("kept_text")
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from web archives: its payload, and the page that it repeats."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(table(spark, sf_dir, "pages"), path)
+    records = warc.read_archives(spark, path)
+    revisit = F.col("type") == "revisit"
+    return records.select(
+        warc.record_number(F.col("record_id")).alias("page_id"),
+        F.when(revisit, F.col("size").cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index("digest", ":", -1)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.col("type").alias("record_type"), warc.record_number(F.col("refers_to")).alias("refers_to"))
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License phrases and labels of every document."""
     return licenses.scan_licenses(table(spark, sf_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return near_copies.near_copy_classes(table(spark, sf_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on the URL of every page."""
     return urls.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
