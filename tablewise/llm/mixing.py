@@ -72,8 +72,8 @@ def mix(docs: DataFrame, columns: list[str], tokens: Column, targets: dict[str,
     depends on its id alone, so repeated rows are drawn together. Texts without tokens
     always stay, as they change no share.
     """
-    counted = docs.withColumn("tokens", tokens)
-    keys = [f"{name}_key" for name in columns]
+    counted = docs.withColumn("tokens", tokens).drop("probability", "drawn")
+    keys = [f"_{name}_of_cell" for name in columns]
     named = counted.select(*[F.coalesce(F.col(name).cast("string"), F.lit("\0")).alias(key)
                              for name, key in zip(columns, keys, strict=True)], "tokens")
     # one row for each combination of the columns' values

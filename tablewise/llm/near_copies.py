@@ -141,14 +141,8 @@ def _with_leaders(members: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("n")), "candidates")
 
 
-def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """Class of each text: texts are in one class if a chain of similar ones joins them.
-
-    Returns the id and class_id, the smallest id in the class, one row for each input
-    row. Equal texts are always in one class, so all null and empty texts are. Texts
-    without words have no other near copies. A text is known by its 64-bit hash.
-    """
+def _roots(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """Id, text hash ``key`` and class ``root`` of each row."""
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn(
         "key", F.xxhash64("text"))
     signed = written(texts.select("id", "key", _bands("text").alias("bands")), "signatures")
@@ -171,6 +165,29 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .where(F.coalesce("x", "a") != F.coalesce("y", "b")).join(likely, ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(rest, texts, similarity))
     classes = components(links)
-    rows = signed.select("id", "key").join(classes, "key", "left").select("id", F.coalesce("root", "key").alias("root"))
+    return written(signed.select("id", "key").join(classes, "key", "left")
+                   .select("id", "key", F.coalesce("root", "key").alias("root")), "classes")
+
+
+def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      similarity: float = SIMILARITY) -> DataFrame:
+    """Class of each text: texts are in one class if a chain of similar ones joins them.
+
+    Returns the id and class_id, the smallest id in the class, one row for each input
+    row. Equal texts are always in one class, so all null and empty texts are. Texts
+    without words have no other near copies. A text is known by its 64-bit hash.
+    """
+    rows = _roots(docs, id_col, text_col, similarity)
     return (rows.join(rows.groupBy("root").agg(F.min("id").alias("class_id")), "root")
             .select(F.col("id").alias(id_col), "class_id"))
+
+
+def first_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        similarity: float = SIMILARITY) -> DataFrame:
+    """The row with the smallest id of each class of near copies, one even among repeated rows."""
+    rows = _roots(docs, id_col, text_col, similarity)
+    first = (rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("row"))
+             .select(F.col("row.id").alias("_first_id"), F.col("row.key").alias("_first_key")))
+    named = docs.withColumn("_text_key", F.xxhash64(text_or_empty(text_col)))
+    return (named.join(first, (F.col("_text_key") == F.col("_first_key")) & F.col(id_col).eqNullSafe(F.col("_first_id")))
+            .dropDuplicates(["_text_key", id_col]).select(*docs.columns))

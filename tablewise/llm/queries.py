@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import licenses, near_copies, neighbours, quality, substrings, urls, warc
+from tablewise.llm import licenses, mixing, near_copies, neighbours, packing, quality, substrings, urls, warc
 from tablewise.llm.common import table
 from tablewise.session import new_run_dir
 
@@ -21,6 +23,19 @@ URL_RULES = [
 ]
 
 
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The tokenizer for packing, from a folder of vocabularies (``TOKENIZER_DIR`` unless given)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents with their topic, words and the probability with which each is drawn."""
+    words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))
+    return mixing.mix(docs.withColumn("topic", mixing.word_topic(F.coalesce("text", F.lit("")))),
+                      ["source", "lang", "topic"], F.when(F.trim("text") != "", words).otherwise(0))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, by a classifier that never sees the labels of a fifth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -66,3 +81,13 @@ def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on the URL of every page."""
     return urls.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is drawn for a mix in which large groups weigh less."""
+    return mixed(table(spark, sf_dir, "documents")).drop("text", "n_chars")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every piece of the tokenised documents in a sequence of 4096 tokens."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_definition())
