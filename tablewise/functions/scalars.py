@@ -11,13 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # A plain decimal number: optional sign, digits with an optional fraction, no
 # exponent, no thousands separators, no NaN or Infinity.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-_CORRUPT = "_corrupt_record"
 _JSON_SPACE = " \t\r\n"
 
 
@@ -81,29 +80,30 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def _braced(text: Column) -> Column:
-    """The text, without surrounding JSON whitespace, starts with ``{`` and ends with ``}``.
-
-    The parser reads the first object of ``{...} trailing`` and ignores the rest; this
-    check rejects such text as not being one complete object.
-    """
-    bare = F.btrim(text, F.lit(_JSON_SPACE))
-    return bare.startswith("{") & bare.endswith("}")
+#: Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_object(text: Column | str, fields: Sequence[str]) -> Column:
     """The top-level string fields of a JSON object as one struct, parsed once.
 
-    A field missing from the object is NULL. A payload that is not one JSON object
-    (cut off, an array, plain text) gives a NULL struct. Escapes are decoded. The
-    struct also carries the parser's ``_corrupt_record`` field, always NULL here.
+    A field missing from the object is NULL. A payload that is not one complete JSON
+    object (cut off, an array, plain text, two objects, single quotes) gives a NULL
+    struct. Escapes are decoded.
+
+    The parser stops after the first value and ignores the rest, so the text is parsed
+    as the only item of an array. Text that could close that array itself is also
+    parsed as a field of an object, which it can't close in the same way.
     """
-    schema = StructType([StructField(f, StringType()) for f in fields]
-                        + [StructField(_CORRUPT, StringType())])
-    text = _col(text)
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    is_object = _braced(text) & parsed[_CORRUPT].isNull()
-    return F.when(is_object, parsed)
+    text, item = _col(text), StructType([StructField(f, StringType()) for f in fields])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(item), _STRICT)
+    as_field = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), "item string, _corrupt_record string",
+                           {**_STRICT, "columnNameOfCorruptRecord": "_corrupt_record"})
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    is_object = (bare.startswith("{") & bare.endswith("}")
+                 & F.when(text.rlike(r"\}\s*\]"), as_field["_corrupt_record"].isNull()).otherwise(True))
+    only = F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    return F.when(is_object, only)
 
 
 def json_fields(text: Column | str, fields: Sequence[str]) -> list[Column]:
@@ -122,10 +122,10 @@ def json_has_keys(text: Column | str, keys: Sequence[str]) -> Column:
     Extra keys and empty values do not matter; NULL text gives False.
     """
     found = F.json_object_keys(_col(text))
-    has_all = F.lit(True)
+    has_all = json_object(text, keys).isNotNull()
     for key in keys:
         has_all = has_all & F.array_contains(found, F.lit(key))
-    return F.coalesce(_braced(_col(text)) & has_all, F.lit(False))
+    return F.coalesce(has_all, F.lit(False))
 
 
 def encode_json(columns: Sequence[str]) -> Column:

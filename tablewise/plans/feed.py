@@ -36,19 +36,19 @@ PERCENT_NAMES = ("sum_cases", "sum_pop", "Percentage")
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Adds the six text fields of each message's payload, parsing each payload once."""
-    meta = ["feed_offset", "feed_partition", "broker_time", "payload"]
-    parsed = messages.select(*meta, json_object(decode_payload("payload"), FIELDS).alias("_fields"))
-    return parsed.select(*meta, *[F.col("_fields")[f].alias(f) for f in FIELDS])
+    """Adds the six text fields of each message's payload.
 
-
-def default_topic(spark: SparkSession, tables_dir: str) -> Topic:
-    """The ``mortality_feed`` log of the folder of tables, a single file, spread over the cores."""
-    return table_topic(tables_dir, spread=spark.sparkContext.defaultParallelism)
+    The fields come out of a generator: filters stay above it, so that each payload is
+    parsed once whatever is asked of its fields.
+    """
+    fields = json_object(decode_payload("payload"), FIELDS)
+    return messages.select("feed_offset", "feed_partition", "broker_time", "payload",
+                           F.explode(F.array(fields)).alias("_fields")).select(
+        "feed_offset", "feed_partition", "broker_time", "payload", "_fields.*")
 
 
 def _source(spark: SparkSession, tables_dir: str, topic: Topic | None) -> DataFrame:
-    return decoded((topic or default_topic(spark, tables_dir)).read_stream(spark))
+    return decoded((topic or table_topic(tables_dir)).read_stream(spark))
 
 
 def _dirs(spark: SparkSession, dirs: RunDirs | None, label: str) -> RunDirs:
@@ -245,7 +245,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
     quarantine table: offset and decoded payload.
     """
     dirs = _dirs(spark, dirs, "feed_rejects")
-    stream = decoded((topic or default_topic(spark, tables_dir)).read_stream(spark)).withColumn(
+    stream = decoded((topic or table_topic(tables_dir)).read_stream(spark)).withColumn(
         "accepted", json_has_keys(decode_payload("payload"), FIELDS))
     ingest_cols = ["feed_offset", *FIELDS]
     ingest = BatchLog(spark, f"{dirs.output}/ingest", stream.select(*ingest_cols).schema)
@@ -321,7 +321,7 @@ def feed_hot_share_by_hour(spark: SparkSession, tables_dir: str, topic: Topic |
 
     Watches the topic's key skew over time. One aggregate per hour, partial in each task.
     """
-    messages = decoded((topic or default_topic(spark, tables_dir)).read_batch(spark))
+    messages = decoded((topic or table_topic(tables_dir)).read_batch(spark))
     return messages.groupBy(hour_of("broker_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         (F.count_if(F.col("country") == country) / F.count(F.lit(1))).alias("hot_share"))
@@ -334,7 +334,7 @@ def feed_partition_balance(spark: SparkSession, tables_dir: str, topic: Topic |
     Shows how evenly the producer spreads messages, and whether the hot country's
     messages gather in a few partitions.
     """
-    messages = decoded((topic or default_topic(spark, tables_dir)).read_batch(spark))
+    messages = decoded((topic or table_topic(tables_dir)).read_batch(spark))
     return messages.groupBy("feed_partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("country").alias("countries"),

@@ -66,36 +66,25 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class LogTopic:
-    """A topic kept as Parquet log segments in one folder.
+    """A topic kept as Parquet log segments.
 
-    ``file_glob`` picks the segment files; ``max_files_per_trigger`` bounds how many
-    segments one micro-batch takes. A segment is read by one task per row group, so a
-    log kept as one large file is read by a single task; ``spread`` then hash-partitions
-    the messages by offset into that many tasks before they are decoded. Logs of many
-    segments need no spreading.
+    ``path`` names a folder of segments, a single file, or a pattern for either.
+    ``max_files_per_trigger`` bounds how many segments one micro-batch takes. A segment
+    is read by one task per row group.
     """
 
     path: str
-    file_glob: str | None = None
     max_files_per_trigger: int | None = None
-    spread: int | None = None
-
-    def _spread(self, df: DataFrame) -> DataFrame:
-        return df.repartition(self.spread, "feed_offset") if self.spread else df
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        self.read_batch(spark)  # fails if there is no such log, which a stream would wait for
         reader = spark.readStream.schema(LOG_SCHEMA)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return self._spread(reader.parquet(self.path))
+        return reader.parquet(self.path)
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(LOG_SCHEMA)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return self._spread(reader.parquet(self.path))
+        return spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Appends one segment holding a message per row of ``value``.
@@ -115,7 +104,9 @@ Topic = KafkaTopic | LogTopic
 
 
 def table_topic(tables_dir: str, name: str = "mortality_feed",
-                max_files_per_trigger: int | None = None, spread: int | None = None) -> LogTopic:
-    """The topic log stored as table ``name`` (one file) in a folder of Parquet tables."""
-    return LogTopic(tables_dir.rstrip("/"), file_glob=f"{name}.parquet",
-                    max_files_per_trigger=max_files_per_trigger, spread=spread)
+                max_files_per_trigger: int | None = None) -> LogTopic:
+    """The topic log stored as table ``name``, a file or a folder of files, in a folder of Parquet tables.
+
+    A stream takes a folder or a pattern, so the name is given as a pattern that fits it alone.
+    """
+    return LogTopic(f"{tables_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=max_files_per_trigger)

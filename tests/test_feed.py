@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, duck, rows_of
@@ -65,6 +66,19 @@ def test_table_topic_reads_the_given_log(spark, sf0001):
                        feed.PERCENT_BY_COUNTRY_SQL)
 
 
+def test_table_stored_as_a_folder(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/mortality_feed.parquet").repartition(3).write.parquet(
+        f"{scratch}/mortality_feed.parquet")
+    for name, sql in [("feed_percent_by_country", feed.PERCENT_BY_COUNTRY_SQL), ("feed_count", feed.COUNT_SQL),
+                      ("feed_redeliveries", feed.REDELIVERIES_SQL)]:
+        assert_same_as_sql(getattr(feed, name)(spark, scratch), duck(sf0001), sql)
+
+
+def test_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        feed.feed_count(spark, scratch)
+
+
 @pytest.mark.parametrize("name,keys", [("feed_percent_by_country", ["country"]),
                                        ("feed_percent_upsert", ["country"]),
                                        ("feed_count", [])])

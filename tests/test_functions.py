@@ -11,6 +11,7 @@ from tablewise.functions import (
     genre_is,
     json_fields,
     json_has_keys,
+    json_object,
     lenient_int,
     percent_of,
     plain_number,
@@ -82,3 +83,25 @@ def test_percent_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1.0, 8.0), (-1.0, 8.0), (1.005, 100.0)], "a double, b double")
     assert [r[0] for r in df.select(percent_of("a", "b", 1)).collect()] == [12.5, -12.5, 1.0]
     assert df.select(F.round(F.lit(1.005), 2)).first()[0] == 1.01
+
+
+def is_strict_object(text):
+    def refuse(constant):
+        raise ValueError(constant)
+    try:
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
+def test_only_one_complete_json_object_is_accepted(spark):
+    good = '{"a": "1", "b": "x"}'
+    texts = [good, f" \n{good}\t", good + good, f"{good} x {good}", f"{good}],[{good}", f"{good}, {good}", "{'a': '1'}",
+             '{"a": NaN, "b": ""}', '{"a": "x\ty", "b": ""}', '{"a": "1", "b": "x"', "[" + good + "]", "{}", "", "heartbeat",
+             '{"a": "}],[{", "b": "}]"}', '{"a": [{"c": "d"}], "b": ""}', f'{good}],[{{"item":{good}', '{"a": "1",}',
+             f'{good},"item":{good}', '{"a": null, "b": "\\u00e9"}', "{a: 1}", '{"a" "1"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "p string").select(
+        "p", json_object("p", ["a", "b"]).isNotNull().alias("accepted"), json_has_keys("p", ["a", "b"]).alias("has"))
+    for r in rows.collect():
+        assert r.accepted == is_strict_object(r.p), r.p
+        assert r.has == (is_strict_object(r.p) and {"a", "b"} <= set(json.loads(r.p))), r.p

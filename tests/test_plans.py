@@ -9,6 +9,7 @@ import io
 import pytest
 
 from tablewise.plans import feed, mortality, mortality_models, movies, vehicles
+from tablewise.sources import table_topic
 
 
 def plan_of(df) -> str:
@@ -63,3 +64,13 @@ def test_per_class_top_k_is_cut_before_the_shuffle(spark, sf0001):
 def test_global_top_k_takes_ordered_rows_without_a_full_sort(spark, sf0001):
     plan = plan_of(mortality.mortality_top_countries_by_rate(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_messages_are_parsed_once_and_cut_before_any_shuffle(spark, sf0001):
+    messages = feed.decoded(table_topic(sf0001).read_batch(spark))
+    female = plan_of(feed.female_rows(messages))
+    assert "Exchange" not in female
+    assert female.count("from_json(") <= 2  # the payload itself, and the check of odd ones
+    by_country = plan_of(feed.rows_by_country(messages))
+    assert by_country.count("Exchange") == 1
+    assert by_country.index("partial_count") > by_country.index("Exchange")

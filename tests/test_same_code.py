@@ -8,7 +8,7 @@ import pytest
 
 from conftest import rows_of
 from tablewise.plans import feed, movies, vehicles
-from tablewise.sources import write_csv
+from tablewise.sources import table_topic, write_csv
 
 
 @pytest.fixture(scope="module")
@@ -70,5 +70,5 @@ def test_best_and_lowest_agree_on_their_ratings(spark, landed):
 ])
 def test_topic_transforms(spark, data_root, transform, job):
     tables = os.path.join(data_root, "odd")
-    table = feed.decoded(feed.default_topic(spark, tables).read_batch(spark))
+    table = feed.decoded(table_topic(tables).read_batch(spark))
     assert rows_of(transform(table).collect()) == rows_of(job(spark, tables).collect())
