@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -159,15 +158,14 @@ def _spreads(hist: DataFrame, threshold: float | None, means: Sequence[float]) -
     return [by_side[i] for i in range(len(means))]
 
 
-def two_means(df: DataFrame, col: str, seed: int = 1, max_refinements: int = 1000) -> TwoMeans:
+def two_means(df: DataFrame, col: str) -> TwoMeans:
     """Bisecting 2-means of one column, refined to an exact 2-means fixed point.
 
     The rows are first reduced to a histogram of distinct values with counts, which
-    MLlib's bisecting k-means takes as weights; the clusters are the same as on the
-    rows, and every later pass reads only the histogram. Lloyd steps on the histogram
-    then run until the split stops moving, so each centre is its members' mean, no
-    value is nearer the other centre, and one threshold separates the clusters.
-    Only a few numbers per step reach the driver.
+    every later pass reads. Lloyd steps start from a split at the mean and run until
+    the split stops moving, so each centre is its members' mean, no value is nearer
+    the other centre, and one threshold separates the clusters. Only a few numbers
+    per step reach the driver.
     """
     hist = value_histogram(df.where(F.col(col).isNotNull()), col)
     with cached(hist) as h:
@@ -177,23 +175,12 @@ def two_means(df: DataFrame, col: str, seed: int = 1, max_refinements: int = 100
         if distinct == 1:
             n, mean = _split_stats(h, None)[0]
             return TwoMeans((mean,), (n,), (0.0,), None)
-        points = h.select(scalar_to_vector("x").alias("features"), F.col("w").cast("double").alias("w"))
-        model = BisectingKMeans(k=2, seed=seed, featuresCol="features", weightCol="w").fit(points)
-        centers = sorted(float(c[0]) for c in model.clusterCenters())
-        if len(centers) < 2:
-            lo, hi = h.agg(F.min("x"), F.max("x")).first()
-            centers = [float(lo), float(hi)]
-        sizes = None
-        for _ in range(max_refinements):
-            threshold = (centers[0] + centers[1]) / 2.0
-            stats = _split_stats(h, threshold)
-            new_sizes = (stats[0][0], stats[1][0])
-            centers = [stats[0][1], stats[1][1]]
-            if new_sizes == sizes:
-                break
-            sizes = new_sizes
-        threshold = (centers[0] + centers[1]) / 2.0
+        threshold, sizes = _split_stats(h, None)[0][1], None
         stats = _split_stats(h, threshold)
+        while (stats[0][0], stats[1][0]) != sizes:
+            sizes = (stats[0][0], stats[1][0])
+            threshold = (stats[0][1] + stats[1][1]) / 2.0
+            stats = _split_stats(h, threshold)
         means = (stats[0][1], stats[1][1])
         return TwoMeans(means, (stats[0][0], stats[1][0]), tuple(_spreads(h, threshold, means)),
                         threshold)

@@ -25,6 +25,7 @@ from tablewise.sources.files import flat_schema
 from tablewise.streaming.runner import (
     RunDirs,
     run_append,
+    run_total,
     run_update,
     run_upsert,
     start,
@@ -138,7 +139,7 @@ def feed_rows_by_country(spark: SparkSession, tables_dir: str, topic: Topic | No
 def feed_count(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
                dirs: RunDirs | None = None) -> DataFrame:
     """Running number of messages, unreadable ones included."""
-    return run_update(message_count(_source(spark, tables_dir, topic)), _dirs(spark, dirs, "feed_count"), [])
+    return run_total(_source(spark, tables_dir, topic), message_count, _dirs(spark, dirs, "feed_count"))
 
 
 def feed_female(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
@@ -224,8 +225,8 @@ def feed_distinct_countries_approx(spark: SparkSession, tables_dir: str,
     The distinct count is a HyperLogLog++ sketch of fixed size, so the state stays
     bounded however many countries and messages arrive.
     """
-    stats = distinct_countries(_source(spark, tables_dir, topic), rsd)
-    return run_update(stats, _dirs(spark, dirs, "feed_distinct_countries_approx"), [])
+    return run_total(_source(spark, tables_dir, topic), lambda messages: distinct_countries(messages, rsd),
+                     _dirs(spark, dirs, "feed_distinct_countries_approx"))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, topic: Topic | None = None,

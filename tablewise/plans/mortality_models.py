@@ -50,7 +50,7 @@ def population_clusters(spark: SparkSession, tables_dir: str) -> Clustering:
     """Bisecting 2-means on population, fitted once per session for an unchanged table."""
     rows = complete_rows(spark, tables_dir)
     clusters = fitted(spark, "population-two-means", [table_path(tables_dir, TABLE)], S.CLUSTER_SEED,
-                      lambda: two_means(rows, "population", S.CLUSTER_SEED))
+                      lambda: two_means(rows, "population"))
     return Clustering(rows, "population", clusters)
 
 

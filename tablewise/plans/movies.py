@@ -33,7 +33,7 @@ from tablewise.plans import settings as S
 from tablewise.plans.fits import fitted
 from tablewise.plans.mortality import null_profile_sql
 from tablewise.sources import MOVIE_SCHEMA, cached, csv_stream, read_table, rows_to_table, table_path
-from tablewise.streaming.runner import RunDirs, run_append, run_complete, run_top_rows
+from tablewise.streaming.runner import RunDirs, run_append, run_complete, run_top_rows, run_total
 
 TABLE = "movie_titles"
 COLUMNS = MOVIE_SCHEMA.fieldNames()
@@ -153,8 +153,9 @@ class RatingForest:
         rows = feature_rows(marked).where(F.col("label").isNotNull())
         train = rows.where(~F.col("is_test"))
         data = _features(rows, train, feature_rows(raw))
-        categories = len(data.schema["genre_index"].metadata.get("ml_attr", {}).get("vals", []))
-        self.model = forest_fit(data.where(~F.col("is_test")), max_bins=max(S.FOREST_BINS, categories),
+        # without the list of genres in its metadata the index is a number, whose bins don't depend on that list
+        data = data.withColumn("features", F.col("features").alias("features", metadata={}))
+        self.model = forest_fit(data.where(~F.col("is_test")), max_bins=S.FOREST_BINS,
                                 num_trees=S.FOREST_TREES, max_depth=S.FOREST_DEPTH, seed=seed)
         self.scored = self.model.transform(data)
 
@@ -425,8 +426,8 @@ def movies_first_action(spark: SparkSession, folder: str, dirs: RunDirs | None =
 def movies_drama_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Running number of listings whose genre is exactly Drama."""
-    count = drama_count(listing_stream(spark, folder, files_per_batch))
-    return run_complete(count, _dirs(spark, dirs, "movies_drama_count"))
+    return run_total(listing_stream(spark, folder, files_per_batch), drama_count,
+                     _dirs(spark, dirs, "movies_drama_count"))
 
 
 DRAMA_COUNT_SQL = "SELECT count(*) FILTER (WHERE rtrim(genre, ' ') = 'Drama') AS NbrDramaMovies FROM movie_titles"
@@ -435,8 +436,8 @@ DRAMA_COUNT_SQL = "SELECT count(*) FILTER (WHERE rtrim(genre, ' ') = 'Drama') AS
 def movies_rating_year_ratio(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Summed rating over summed year for 2020 Action listings rated 8 or more."""
-    ratio = rating_year_ratio(listing_stream(spark, folder, files_per_batch))
-    return run_complete(ratio, _dirs(spark, dirs, "movies_rating_year_ratio"))
+    return run_total(listing_stream(spark, folder, files_per_batch), rating_year_ratio,
+                     _dirs(spark, dirs, "movies_rating_year_ratio"))
 
 
 RATING_YEAR_RATIO_SQL = """
@@ -449,8 +450,8 @@ def movies_genre_rating_sum(spark: SparkSession, folder: str, dirs: RunDirs | No
                             files_per_batch: int | None = None, year: int = S.GENRE_SUM_YEAR,
                             genre: str = S.ACTION_DRAMA_SCIFI) -> DataFrame:
     """Summed rating of the listings of one year whose genre list is exactly ``genre``."""
-    total = genre_rating_sum(listing_stream(spark, folder, files_per_batch), year, genre)
-    return run_complete(total, _dirs(spark, dirs, "movies_genre_rating_sum"))
+    return run_total(listing_stream(spark, folder, files_per_batch),
+                     lambda listed: genre_rating_sum(listed, year, genre), _dirs(spark, dirs, "movies_genre_rating_sum"))
 
 
 GENRE_RATING_SUM_SQL = """

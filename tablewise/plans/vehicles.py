@@ -27,6 +27,7 @@ from tablewise.streaming.runner import (
     run_complete,
     run_fanout,
     run_top_rows,
+    run_total,
     start,
     to_batch_log,
     to_files,
@@ -80,7 +81,7 @@ def engine_clusters(spark: SparkSession, tables_dir: str) -> Clustering:
     """Bisecting 2-means on engine size, fitted once per session for an unchanged table."""
     rows = complete_rows(spark, tables_dir)
     clusters = fitted(spark, "engine-two-means", [table_path(tables_dir, TABLE)], S.CLUSTER_SEED,
-                      lambda: two_means(rows, "engine_size", S.CLUSTER_SEED))
+                      lambda: two_means(rows, "engine_size"))
     return Clustering(rows, "engine_size", clusters)
 
 
@@ -266,7 +267,7 @@ def vehicles_stream_ingest(spark: SparkSession, folder: str, dirs: RunDirs | Non
 def vehicles_count(spark: SparkSession, folder: str, dirs: RunDirs | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
     """Running number of rating rows."""
-    return run_complete(row_count(rating_stream(spark, folder, files_per_batch)), _dirs(spark, dirs, "vehicles_count"))
+    return run_total(rating_stream(spark, folder, files_per_batch), row_count, _dirs(spark, dirs, "vehicles_count"))
 
 
 def vehicles_small_engine(spark: SparkSession, folder: str, dirs: RunDirs | None = None,

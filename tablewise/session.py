@@ -23,8 +23,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-PARTITION_BYTES = 256 * 1024 * 1024
-
 
 def build_session(app_name: str = "tablewise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -40,19 +38,6 @@ def build_session(app_name: str = "tablewise", master: str | None = None,
     return builder.getOrCreate()
 
 
-def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES,
-                           least: int = 8, most: int = 100_000) -> int:
-    """A ``spark.sql.shuffle.partitions`` value for shuffles moving ``shuffle_bytes``.
-
-    Aims at ``partition_bytes`` per partition before adaptive execution coalesces
-    small ones. The count is capped at ``most``: every map task writes a block per
-    partition, so beyond that the block count, not the partition size, is the cost
-    (raise ``partition_bytes`` instead). Streams keep the value of their first start
-    as their number of state partitions, so set it before a stream's first run.
-    """
-    return max(least, min(most, -(-int(shuffle_bytes) // int(partition_bytes))))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

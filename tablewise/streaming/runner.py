@@ -125,6 +125,12 @@ def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], compact_ev
     return log.latest_per_key(keys)
 
 
+def run_total(source: DataFrame, total: Callable[[DataFrame], DataFrame], dirs: RunDirs, **kw) -> DataFrame:
+    """Runs an aggregate over the whole stream; one row, even if nothing has arrived yet."""
+    result = run_update(total(source), dirs, [], **kw)
+    return total(source.sparkSession.createDataFrame([], source.schema)) if result.isEmpty() else result
+
+
 def run_upsert(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], **kw) -> DataFrame:
     """Merges each batch's changed groups into a keyed table; returns the table."""
     table = VersionedTable(stream.sparkSession, dirs.output, stream.schema)

@@ -225,7 +225,8 @@ def test_an_empty_topic_gives_an_empty_typed_result(spark, sf0001, scratch, name
     expected_columns = duck(sf0001).sql(
         {"feed_percent_by_country": feed.PERCENT_BY_COUNTRY_SQL, "feed_count": feed.COUNT_SQL,
          "feed_female": feed.FEMALE_SQL, "feed_percent_upsert": feed.PERCENT_BY_COUNTRY_SQL}[name]).columns
-    assert result.count() == 0 and result.columns == expected_columns
+    assert result.columns == expected_columns
+    assert [tuple(r) for r in result.collect()] == ([(0,)] if name == "feed_count" else [])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

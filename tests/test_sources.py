@@ -111,12 +111,3 @@ def test_shared_dir_comes_from_the_session(spark):
     assert root == spark.sparkContext.getCheckpointDir()
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first != second and first.startswith(root.rstrip("/") + "/job-")
-
-
-def test_shuffle_partitions_follow_input_size():
-    from tablewise.session import shuffle_partitions_for
-    assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(300 * 1024 ** 2) == 8
-    assert shuffle_partitions_for(3 * 1024 ** 3) == 12
-    assert shuffle_partitions_for(10 * 1024 ** 4) == 40960
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000

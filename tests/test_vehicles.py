@@ -142,7 +142,7 @@ def test_streams_over_an_empty_folder_return_empty_typed_results(spark, scratch)
     os.makedirs(folder)
     ingest = vehicles.vehicles_stream_ingest(spark, folder)
     assert ingest.count() == 0 and ingest.columns == vehicles.COLUMNS
-    assert vehicles.vehicles_count(spark, folder).count() == 0
+    assert [tuple(r) for r in vehicles.vehicles_count(spark, folder).collect()] == [(0,)]
     assert vehicles.vehicles_bmw_lowest_co2(spark, folder).count() == 0
 
 
