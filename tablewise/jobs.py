@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mortality_schema_report": mortality.mortality_schema_report,
     "mortality_dedup": mortality.mortality_dedup,
     "mortality_country_year": mortality.mortality_country_year,
+    "mortality_adjusted_ratio": mortality.mortality_adjusted_ratio,
     "mortality_load": mortality.mortality_load,
     "mortality_feed_publish": mortality.mortality_feed_publish,
     "mortality_regression": mortality_models.mortality_regression,
@@ -87,6 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vehicles_lowest_co2_per_class": vehicles.vehicles_lowest_co2_per_class,
     "vehicles_distinct_rows": vehicles.vehicles_distinct_rows,
     "vehicles_class_variants": vehicles.vehicles_class_variants,
+    "vehicles_consumption_outliers": vehicles.vehicles_consumption_outliers,
     "vehicles_co2_quantiles_approx": vehicles.vehicles_co2_quantiles_approx,
     "vehicles_stream_ingest": vehicles.vehicles_stream_ingest,
     "vehicles_count": vehicles.vehicles_count,

@@ -247,6 +247,44 @@ GROUP BY country, year ORDER BY country, year
 """
 
 
+def mortality_adjusted_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per country and year against those expected from the sex and age of its population.
+
+    The expected cases use the rate of each sex and age over all countries and years, so
+    an older population doesn't make a country look worse. ``previous_ratio`` is that of
+    the year before.
+    """
+    rows = (statistics(spark, tables_dir).where("suicides_no IS NOT NULL AND population IS NOT NULL")
+            .select(F.trim("country").alias("country"), "year", F.lower(F.trim("sex")).alias("sex"), "age",
+                    "suicides_no", "population")
+            .groupBy("country", "year", "sex", "age")
+            .agg(F.sum("suicides_no").alias("cases"), F.sum("population").alias("population")))
+    rates = (rows.groupBy(F.col("sex").alias("s"), F.col("age").alias("a"))
+             .agg(F.sum("cases").alias("all_cases"), F.sum("population").alias("people")).where("people <> 0")
+             .select("s", "a", (F.col("all_cases") / F.col("people")).alias("rate")))
+    ratios = (rows.join(rates, F.col("sex").eqNullSafe(F.col("s")) & F.col("age").eqNullSafe(F.col("a")))
+              .groupBy("country", "year")
+              .agg(F.sum("cases").cast("double").alias("observed"),
+                   F.sum(F.col("population") * F.col("rate")).alias("expected"))
+              .withColumn("ratio", F.try_divide("observed", "expected")))
+    before = ratios.select(F.col("country").alias("c"), (F.col("year") + 1).alias("y"),
+                           F.col("ratio").alias("previous_ratio"))
+    return (ratios.join(before, F.col("country").eqNullSafe(F.col("c")) & (F.col("year") == F.col("y")), "left")
+            .drop("c", "y"))
+
+
+ADJUSTED_RATIO_SQL = """
+WITH r AS (SELECT trim(country, ' ') AS country, year, lower(trim(sex, ' ')) AS sex, age, suicides_no AS n, population AS p
+           FROM mortality_stats WHERE suicides_no IS NOT NULL AND population IS NOT NULL),
+s AS (SELECT sex, age, sum(n) / sum(p) AS rate FROM r GROUP BY ALL HAVING sum(p) <> 0),
+t AS (SELECT country, year, CAST(sum(n) AS DOUBLE) AS observed, sum(p * rate) AS expected
+      FROM r JOIN s ON r.sex IS NOT DISTINCT FROM s.sex AND r.age IS NOT DISTINCT FROM s.age GROUP BY ALL),
+u AS (SELECT *, observed / NULLIF(expected, 0) AS ratio FROM t)
+SELECT u.*, b.ratio AS previous_ratio
+FROM u LEFT JOIN u b ON u.country IS NOT DISTINCT FROM b.country AND u.year = b.year + 1
+"""
+
+
 def load_statistics(spark: SparkSession, csv_path: str, table_out: str) -> DataFrame:
     """Reads the statistics file with its header row and writes the typed table.
 

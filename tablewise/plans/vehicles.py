@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tablewise.operators.aggregates import distinct_with_copies, null_profile, sums_by
 from tablewise.operators.ordering import tie_breakers, top_k_per_group
 from tablewise.operators.relational import drop_incomplete
+from tablewise.operators.sql import sql_over_view
 from tablewise.plans import settings as S
 from tablewise.operators.learning import two_means
 from tablewise.plans.fits import fitted
 from tablewise.plans.models import Clustering, fit_line, fit_line_sql
 from tablewise.plans.mortality import null_profile_sql
 from tablewise.session import new_run_dir
-from tablewise.sources import VEHICLE_SCHEMA, csv_stream, read_table, table_path
+from tablewise.sources import ENTRY_SCHEMA, VEHICLE_SCHEMA, csv_stream, read_table, table_path, table_stream
 from tablewise.streaming.runner import (
     RunDirs,
     run_append,
@@ -370,3 +371,29 @@ ENGINE_RANGE_SQL = """
 SELECT vehicle_class, count(*) AS count FROM vehicle_ratings
 WHERE engine_size BETWEEN 2.0 AND 4.0 GROUP BY vehicle_class
 """
+
+
+FAR_FROM_MIX = """
+SELECT entry_id, make, model, fuel_con_city, fuel_con_hwy, fuel_con_comb,
+       round(0.55 * fuel_con_city + 0.45 * fuel_con_hwy, 3) AS expected_comb,
+       round(abs(fuel_con_comb - (0.55 * fuel_con_city + 0.45 * fuel_con_hwy)), 3) AS gap
+FROM typed_entries
+WHERE NOT isnan(fuel_con_comb) AND NOT isnan(fuel_con_city) AND NOT isnan(fuel_con_hwy)
+  AND round(abs(fuel_con_comb - (0.55 * fuel_con_city + 0.45 * fuel_con_hwy)), 3) > 0.1
+"""
+
+
+def vehicles_consumption_outliers(spark: SparkSession, tables_dir: str, dirs: RunDirs | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Typed rating sheets whose combined consumption is far from the official mix of city and highway.
+
+    The sheets arrive as a stream that SQL reads under the name ``typed_entries``. Figures
+    have one decimal, so rounding explains a gap of up to 0.1; a larger one means that a
+    figure was mistyped.
+    """
+    entries = table_stream(spark, tables_dir, "vehicle_entries", ENTRY_SCHEMA, files_per_batch)
+    return run_append(sql_over_view(entries, "typed_entries", FAR_FROM_MIX),
+                      _dirs(spark, dirs, "vehicles_consumption_outliers"))
+
+
+CONSUMPTION_OUTLIERS_SQL = FAR_FROM_MIX.replace("typed_entries", "vehicle_entries")

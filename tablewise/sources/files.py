@@ -41,6 +41,7 @@ VEHICLE_SCHEMA = flat_schema(
     "make string, model string, vehicle_class string, engine_size double, cylinders int, "
     "transmission string, fuel_type string, fuel_con_city double, fuel_con_hwy double, "
     "fuel_con_comb double, fuel_con_comb_mpg int, co2_emission int")
+ENTRY_SCHEMA = StructType([*flat_schema("entry_id bigint"), *VEHICLE_SCHEMA])
 
 MORTALITY_COLUMNS = ["country", "year", "sex", "age", "suicides_no", "population"]
 
@@ -105,3 +106,18 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of a folder of Parquet tables, a file or a folder of files, as a stream.
+
+    A stream takes a folder or a pattern, so the name is given as a pattern that fits it
+    alone. A missing table is an error.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+    spark.read.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

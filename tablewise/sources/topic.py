@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.sources.files import flat_schema
+from tablewise.streaming.tables import hadoop_path
 
 LOG_SCHEMA = flat_schema(
     "feed_offset bigint, feed_partition int, broker_time timestamp, payload binary")
@@ -89,11 +90,14 @@ class LogTopic:
     def publish(self, messages: DataFrame) -> None:
         """Appends one segment holding a message per row of ``value``.
 
-        Offsets are unique and increase within the segment; the partition is the
-        writing task's, and the broker time is the time of the write.
+        Offsets follow the log's largest one, are unique and increase within the segment;
+        let one writer publish at a time. The partition is the writing task's, and the
+        broker time is the time of the write.
         """
+        root, fs = hadoop_path(messages.sparkSession, self.path)
+        last = self.read_batch(messages.sparkSession).agg(F.max("feed_offset")).first()[0] if fs.exists(root) else None
         (messages.select(
-            F.monotonically_increasing_id().alias("feed_offset"),
+            (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("feed_offset"),
             F.spark_partition_id().alias("feed_partition"),
             F.current_timestamp().alias("broker_time"),
             F.col("value").cast("binary").alias("payload"))

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["mortality_stats", "mortality_feed", "movie_titles", "vehicle_ratings"]
+TABLES = ["mortality_stats", "mortality_feed", "movie_titles", "vehicle_ratings", "vehicle_entries"]
 
 
 @pytest.fixture(scope="session")

@@ -102,3 +102,12 @@ def test_publish_to_a_given_topic_lands_every_row(spark, sf0001, scratch):
     landed = topic.read_batch(spark).select(F.col("payload").cast("string").alias("value"))
     assert returned.exceptAll(landed).count() == 0 and landed.exceptAll(returned).count() == 0
     assert landed.count() == spark.read.parquet(f"{sf0001}/mortality_stats.parquet").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_adjusted_ratio_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = m.mortality_adjusted_ratio(spark, tables)
+    assert_same_as_sql(got, duck(tables), m.ADJUSTED_RATIO_SQL)
+    total = got.selectExpr("sum(observed) AS o", "sum(expected) AS e").first()
+    assert abs(total.o - total.e) < 1e-6 * total.o

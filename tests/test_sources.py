@@ -111,3 +111,12 @@ def test_shared_dir_comes_from_the_session(spark):
     assert root == spark.sparkContext.getCheckpointDir()
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first != second and first.startswith(root.rstrip("/") + "/job-")
+
+
+def test_offsets_go_on_after_each_publish(spark, scratch):
+    topic = LogTopic(f"{scratch}/log")
+    for values in (["a", "b"], ["c"], ["d", "e"]):
+        topic.publish(spark.createDataFrame([(v,) for v in values], "value string"))
+    rows = topic.read_batch(spark).orderBy("feed_offset").collect()
+    assert len({r.feed_offset for r in rows}) == 5
+    assert sorted(bytes(r.payload) for r in rows[:2]) == [b"a", b"b"] and bytes(rows[2].payload) == b"c"

@@ -176,3 +176,10 @@ def test_replayed_batch_keeps_the_ten_lowest(spark, sf0001, landing, scratch):
             os.remove(os.path.join(commits, name))
     again = rows_of(vehicles.vehicles_bmw_lowest_co2(spark, landing, dirs=dirs, files_per_batch=1).collect())
     assert again == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_consumption_outliers_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_as_sql(vehicles.vehicles_consumption_outliers(spark, tables), duck(tables),
+                       vehicles.CONSUMPTION_OUTLIERS_SQL)
