@@ -262,7 +262,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
         finally:
             kept.unpersist()
 
-    start(stream, lambda w: w.foreachBatch(route), dirs.checkpoint, "append")
+    start(stream, lambda w: w.foreachBatch(route), dirs.checkpoint, "append", dirs.trigger)
     return quarantine.all_rows()
 
 

@@ -34,15 +34,24 @@ AVAILABLE_NOW = {"availableNow": True}
 
 @dataclass(frozen=True)
 class RunDirs:
-    """Checkpoint and output folders of one streaming job."""
+    """Checkpoint and output folders of one streaming job.
+
+    With ``every`` (such as ``1 minute``) the job looks for new input at that interval
+    until it is stopped; without, it ends when it has read what there is.
+    """
 
     checkpoint: str
     output: str
+    every: str | None = None
 
     @classmethod
-    def under(cls, root: str) -> RunDirs:
+    def under(cls, root: str, every: str | None = None) -> RunDirs:
         root = root.rstrip("/")
-        return cls(f"{root}/checkpoint", f"{root}/output")
+        return cls(f"{root}/checkpoint", f"{root}/output", every)
+
+    @property
+    def trigger(self) -> dict:
+        return {"processingTime": self.every} if self.every else AVAILABLE_NOW
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> RunDirs:
@@ -91,7 +100,7 @@ def to_top_rows(table: VersionedTable, order: Sequence[Column], k: int) -> Calla
 
 def run_append(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     """Emits each row once into a table; returns that table."""
-    start(stream, to_files(dirs.output), dirs.checkpoint, "append", **kw)
+    start(stream, to_files(dirs.output), dirs.checkpoint, "append", **{"trigger": dirs.trigger, **kw})
     spark = stream.sparkSession
     root, fs = hadoop_path(spark, dirs.output)
     if not fs.exists(root):
@@ -105,7 +114,7 @@ def run_complete(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     Each batch's result replaces the previous one, whose folder is then removed.
     """
     log = BatchLog(stream.sparkSession, dirs.output, stream.schema, keep_history=False)
-    start(stream, to_batch_log(log), dirs.checkpoint, "complete", **kw)
+    start(stream, to_batch_log(log), dirs.checkpoint, "complete", **{"trigger": dirs.trigger, **kw})
     return log.last_result()
 
 
@@ -121,7 +130,7 @@ def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], compact_ev
         log = ChangeLog(spark, dirs.output, stream.schema, keys, compact_every)
     else:
         log = BatchLog(spark, dirs.output, stream.schema, keep_history=False)
-    start(stream, to_batch_log(log), dirs.checkpoint, "update", **kw)
+    start(stream, to_batch_log(log), dirs.checkpoint, "update", **{"trigger": dirs.trigger, **kw})
     return log.latest_per_key(keys)
 
 
@@ -134,7 +143,7 @@ def run_total(source: DataFrame, total: Callable[[DataFrame], DataFrame], dirs:
 def run_upsert(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], **kw) -> DataFrame:
     """Merges each batch's changed groups into a keyed table; returns the table."""
     table = VersionedTable(stream.sparkSession, dirs.output, stream.schema)
-    start(stream, to_keyed_table(table, keys), dirs.checkpoint, "update", **kw)
+    start(stream, to_keyed_table(table, keys), dirs.checkpoint, "update", **{"trigger": dirs.trigger, **kw})
     return table.read()
 
 
@@ -145,7 +154,7 @@ def run_top_rows(stream: DataFrame, dirs: RunDirs, order: Sequence[Column], k: i
     the ``k`` stored rows instead, so the state is ``k`` rows.
     """
     table = VersionedTable(stream.sparkSession, dirs.output, stream.schema)
-    start(stream, to_top_rows(table, order, k), dirs.checkpoint, "append", **kw)
+    start(stream, to_top_rows(table, order, k), dirs.checkpoint, "append", **{"trigger": dirs.trigger, **kw})
     return table.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tablewise.__main__ import main
 from tablewise.jobs import JOBS, describe
 
@@ -25,3 +27,17 @@ def test_run_a_stream_job_over_a_landing_folder(spark, sf0001, scratch, capsys):
     write_csv(spark.read.parquet(f"{sf0001}/vehicle_ratings.parquet"), f"{scratch}/ratings")
     assert main(["run", "vehicles_count", "--input", f"{scratch}/ratings", "--show", "5"]) == 0
     assert "count" in capsys.readouterr().out
+
+
+def test_a_second_run_reads_only_new_messages(spark, sf0001, scratch, capsys):
+    messages = spark.read.parquet(f"{sf0001}/mortality_feed.parquet")
+    rows = []
+    for part in range(2):
+        messages.where(f"feed_offset % 2 = {part}").write.mode("append").parquet(f"{scratch}/mortality_feed.parquet")
+        assert main(["run", "feed_ingest", "--input", scratch, "--output", f"{scratch}/out{part}",
+                     "--run-folder", f"{scratch}/job"]) == 0
+        rows.append(spark.read.parquet(f"{scratch}/out{part}"))
+    assert rows[1].count() == messages.count()
+    assert rows[1].select("feed_offset").distinct().count() == messages.count()
+    with pytest.raises(SystemExit):
+        main(["run", "mortality_count", "--input", sf0001, "--run-folder", scratch])
