@@ -1,42 +1,18 @@
-"""Projections and filters. Every predicate is a Spark column, so it reaches the scan."""
+"""Filters over several columns. Every predicate is a Spark column, so it reaches the scan."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Keeps the named columns, or all of them."""
-    return df.select(*cols) if cols else df
-
-
-def project_exprs(df: DataFrame, exprs: Sequence[str]) -> DataFrame:
-    """Projects aliased SQL expressions, such as ``"suicides_no AS label"``."""
-    return df.selectExpr(*exprs)
-
-
-def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Adds or replaces columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
 def normalize_names(df: DataFrame) -> DataFrame:
     """Turns spaces in column names into underscores."""
     return df.toDF(*[c.replace(" ", "_") for c in df.columns])
 
 
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Exact match; text compares case, spaces and Unicode as they are."""
-    return df.where(F.col(col) == F.lit(value))
-
-
 def filter_all(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
     """Rows where every predicate is true (NULL counts as false)."""
     condition = F.lit(True)
@@ -45,33 +21,11 @@ def filter_all(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
     return df.where(condition)
 
 
-def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
-    """Numeric comparison: one of ``<``, ``<=``, ``>``, ``>=``, ``=``, ``!=``."""
-    c, v = F.col(col), F.lit(value)
-    ops = {"<": c < v, "<=": c <= v, ">": c > v, ">=": c >= v, "=": c == v, "!=": c != v}
-    return df.where(ops[op])
-
-
-def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Inclusive range; NULL never qualifies."""
-    return df.where(F.col(col).between(lo, hi))
-
-
-def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Case-sensitive SQL ``LIKE``."""
-    return df.where(F.col(col).like(pattern))
-
-
-def filter_nulls(df: DataFrame, col: str, keep_null: bool = False) -> DataFrame:
-    """Keeps the rows where ``col`` is NULL, or those where it is not."""
-    return df.where(F.col(col).isNull() if keep_null else F.col(col).isNotNull())
-
-
 def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drops rows holding NULL (or NaN) in any column."""
-    return df.na.drop(how="any")
-
+    """Drops rows holding NULL in any column, or NaN, which no sum or fit can use.
 
-def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Drops rows holding NULL (or NaN) in any of ``subset``."""
-    return df.dropna(how="any", subset=list(subset))
+    The NULL checks are plain predicates, which the Parquet scan applies to whole row groups.
+    """
+    known = [df[f"`{c}`"].isNotNull() for c in df.columns]
+    numbers = [~F.isnan(df[f"`{c}`"]) for c, kind in df.dtypes if kind in ("double", "float")]
+    return filter_all(df, known + numbers)

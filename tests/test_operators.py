@@ -12,7 +12,7 @@ from tablewise.operators.aggregates import (
     ratio_of_sums,
 )
 from tablewise.operators.ordering import numbered, top_k, top_k_per_group, value_counts
-from tablewise.operators.relational import drop_incomplete, filter_like, normalize_names
+from tablewise.operators.relational import drop_incomplete, normalize_names
 
 
 def test_null_profile_lists_only_columns_with_nulls(spark):
@@ -57,11 +57,6 @@ def test_count_by_keeps_null_key_group(spark):
     assert {r[0]: r[1] for r in count_by(df, ["k"]).collect()} == {None: 2, "x": 1}
 
 
-def test_like_prefix_is_case_sensitive(spark):
-    df = spark.createDataFrame([("The X",), ("Theory",), ("the x",), (None,)], "name string")
-    assert sorted(r[0] for r in filter_like(df, "name", "The%").collect()) == ["The X", "Theory"]
-
-
 def test_top_k_and_numbering(spark):
     df = spark.createDataFrame([(i, float(i % 7)) for i in range(100)], "id int, v double")
     best = numbered(top_k(df, [F.col("v").desc(), F.col("id")], 3), [F.col("v").desc(), F.col("id")])
@@ -91,25 +86,6 @@ def test_drop_incomplete_and_normalize_names(spark):
     assert out.count() == 1
 
 
-def test_projections_and_filters(spark):
-    from tablewise.operators.relational import (
-        derive, drop_columns, drop_missing, filter_between, filter_compare, filter_equals,
-        filter_nulls, project, project_exprs)
-    df = spark.createDataFrame([(1, 1.2, "Z"), (2, 2.0, "X"), (3, None, "Z"), (4, 4.0, None)],
-                               "id int, engine double, fuel string")
-    assert [r[0] for r in filter_compare(df, "engine", "<", 1.5).collect()] == [1]
-    assert sorted(r[0] for r in filter_between(df, "engine", 2.0, 4.0).collect()) == [2, 4]
-    assert sorted(r[0] for r in filter_equals(df, "fuel", "Z").collect()) == [1, 3]
-    assert [r[0] for r in filter_nulls(df, "engine", keep_null=True).collect()] == [3]
-    assert drop_missing(df, ["engine"]).count() == 3
-    assert project(df, ["id"]).columns == ["id"] and project(df).columns == df.columns
-    exprs = project_exprs(df, ["engine AS features", "id AS label"])
-    assert exprs.columns == ["features", "label"]
-    derived = derive(df, {"twice": F.col("id") * 2, "id": F.col("id") + 1})
-    assert [tuple(r) for r in derived.select("id", "twice").orderBy("id").collect()][0] == (2, 2)
-    assert drop_columns(df, ["fuel"]).columns == ["id", "engine"]
-
-
 def test_sums_and_extremes_by_group(spark):
     from tablewise.operators.aggregates import (
         count_rows, max_by_group, min_by_group, sum_by, sums_by, total)

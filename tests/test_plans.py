@@ -43,6 +43,11 @@ def test_filters_reach_the_scan(spark, sf0001):
         assert expected in pushed
 
 
+def test_incomplete_rows_are_dropped_at_the_scan(spark, sf0001):
+    scan = scan_lines(plan_of(mortality.mortality_country_year(spark, sf0001)))[0]
+    assert "IsNotNull(country)" in scan
+
+
 def test_only_needed_columns_are_read(spark, sf0001):
     scan = scan_lines(plan_of(mortality.mortality_rate_by_country(spark, sf0001)))[0]
     schema = scan[scan.index("ReadSchema"):]
