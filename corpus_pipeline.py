@@ -34,7 +34,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that large sources, languages and topics weigh less."""
+    """Documents drawn so that large sources weigh less, with languages and topics as before."""
     return queries.mixed(docs).where("drawn").select(*docs.columns)
 
 

@@ -56,18 +56,13 @@ def raked(sums: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray])
     return fitted
 
 
-def flattened_shares(shares: pd.Series, power: float) -> pd.Series:
-    """Targets between the real shares (power 1) and equal ones (power 0)."""
-    return shares ** power
-
-
 def mix(docs: DataFrame, columns: list[str], tokens: Column, targets: dict[str, dict] | None = None,
-        power: float = 0.7, id_col: str = "doc_id") -> DataFrame:
+        power: dict[str, float] | None = None, id_col: str = "doc_id") -> DataFrame:
     """Adds tokens, probability and drawn to the documents.
 
     ``targets`` gives the wanted share of tokens for each value of a column; values that
-    it leaves out are never drawn. Columns without targets get their real shares to the
-    ``power``, so that small groups gain on large ones. Null is a value like others.
+    it leaves out are never drawn. Columns without targets keep their real shares, or
+    those to the column's ``power``: below 1, small groups gain on large ones. Null is a value like others.
     The combination with the highest ratio is kept whole. Whether a document is drawn
     depends on its id alone, so repeated rows are drawn together. Texts without tokens
     always stay, as they change no share.
@@ -83,7 +78,7 @@ def mix(docs: DataFrame, columns: list[str], tokens: Column, targets: dict[str,
         group, values = pd.factorize(cells[key])
         shares = pd.Series(np.bincount(group, cells["sum"], len(values)), index=values)
         given = (targets or {}).get(name)
-        target = flattened_shares(shares / max(shares.sum(), 1), power) if given is None else pd.Series(
+        target = (shares / max(shares.sum(), 1)) ** (power or {}).get(name, 1.0) if given is None else pd.Series(
             [given.get(None if v == "\0" else v, 0.0) for v in values], index=values, dtype=float)
         groups.append(group)
         wanted.append(target.to_numpy(float))

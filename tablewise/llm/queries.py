@@ -13,6 +13,8 @@ from tablewise.session import new_run_dir
 
 #: Least score of a text that counts as good.
 GOOD_SCORE = 0.3
+#: Makes large sources smaller in the mix, while languages and topics keep their shares.
+SOURCE_POWER = {"source": 0.7}
 #: Host, path and verdict of each URL rule.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -33,7 +35,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     """Documents with their topic, words and the probability with which each is drawn."""
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))
     return mixing.mix(docs.withColumn("topic", mixing.word_topic(F.coalesce("text", F.lit("")))),
-                      ["source", "lang", "topic"], F.when(F.trim("text") != "", words).otherwise(0))
+                      ["source", "lang", "topic"], F.when(F.trim("text") != "", words).otherwise(0), power=SOURCE_POWER)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document is drawn for a mix in which large groups weigh less."""
+    """Whether each document is drawn for a mix in which large sources weigh less."""
     return mixed(table(spark, sf_dir, "documents")).drop("text", "n_chars")
 
 

@@ -33,7 +33,7 @@ def test_drawn_tokens_have_the_target_shares(spark):
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, 3), (1, None, None, 3), (2, "a", "en", None), (None, "a", "en", 5)],
                                  "doc_id long, source string, lang string, n int")
-    rows = mix(docs, ["source", "lang"], F.coalesce("n", F.lit(0)), power=1.0).collect()
+    rows = mix(docs, ["source", "lang"], F.coalesce("n", F.lit(0))).collect()
     assert len(rows) == 4 and all(r.drawn for r in rows)
     assert mix(docs.limit(0), ["source"], F.lit(1)).count() == 0
     assert not any(r.drawn for r in mix(docs.where("n > 0"), ["source"], F.col("n"), {"source": {"b": 1.0}}).collect())
