@@ -10,9 +10,11 @@ Pieces are then numbered within their length and take the places in that order.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,35 +27,63 @@ from tablewise.llm.common import text_or_empty, written
 
 LENGTH = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 BATCH_TEXTS = 200
+_MARKS = frozenset(",.;:!?")
 RANK_ROWS = 100_000
 
 
 class WordTokenizer:
-    """Token ids of texts as bytes, for tokenizers that never join words across spaces.
+    """Token ids of texts as bytes, for tokenizers that lower-case and never join words across spaces.
 
-    Every word between spaces is tokenised once and remembered.
+    Every word between spaces is tokenised once and remembered, apart from a mark at its
+    end, as such tokenizers also keep letters and marks apart.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self.known)
+        plain = [word for word in new if word.isalpha() and word.lower().isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(ends) == len(plain):  # words of letters only, tokenised together and told apart by their ends
+            data, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
+        others = list(new.difference(self.known))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = set(chain.from_iterable(words)).difference(self.known)
+        parts = {}
+        for word in new:
+            plain = word.lower() if word.isascii() else word
+            parts[word] = (plain[:-1], plain[-1]) if plain[-1:] in _MARKS and plain[:-1].isalpha() else (plain, "")
+        self._learn(set(chain.from_iterable(parts.values())))
+        self.known.update({word: self.known[stem] + self.known[mark] for word, (stem, mark) in parts.items()})
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps what it knows from task to task."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of the tokenised texts: id, piece, start, length and the CRC-32 of the ids.
@@ -66,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def pieces(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordTokenizer(shared.value)
+        words = _tokenizer(shared.value)
         for texts in series:
             found = []
             for at in range(0, len(texts), BATCH_TEXTS):
