@@ -26,7 +26,7 @@ LENGTH = 50
 PIECE = 20
 BLOCK_BYTES = 8 << 20
 BATCH_BYTES = 1 << 20
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 FREQUENT = 1000
 _LOW = np.uint64((1 << 40) - 1)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -145,11 +145,19 @@ def _anchors_of(shards: int):
 def _repeated(group: pd.DataFrame) -> pd.DataFrame:
     """Tells each block which of its anchors another document has too, and which are frequent."""
     keys = [_unpacked(a) for a in group["anchors"]]
-    every, counts = np.unique(np.concatenate(keys), return_counts=True)
-    frequent, several = every[counts >= FREQUENT], every[counts >= 2]
-    found = [np.unique(k[np.isin(k, several)]) for k in keys]
-    return pd.DataFrame({"block": group["block"], "shard": group["shard"], "anchors": [_packed(k) for k in found],
-                         "frequent": [_packed(k[np.isin(k, frequent)]) for k in found]})
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    heads = np.flatnonzero(np.diff(every[order], prepend=np.uint64(1 << 63)))
+    sizes = np.diff(np.append(heads, len(every)))
+    times = np.empty(len(every), np.int64)
+    times[order] = np.repeat(sizes, sizes)
+    anchors, frequent = [], []
+    for end, k in zip(np.cumsum([len(k) for k in keys]), keys, strict=True):
+        n = times[end - len(k):end]
+        once = np.append(True, k[1:] != k[:-1])[:len(k)]  # an anchor that was sent twice stands in a row
+        anchors.append(_packed(k[once & (n >= 2)]))
+        frequent.append(_packed(k[once & (n >= FREQUENT)]))
+    return pd.DataFrame({"block": group["block"], "shard": group["shard"], "anchors": anchors, "frequent": frequent})
 
 
 def _coded(lists: pd.DataFrame, column: str) -> np.ndarray:
