@@ -8,11 +8,14 @@ similarity. Points are drawn in order of time, and only until all positions are
 Texts that agree in a band of positions are candidates, which are verified by the
 overlap of their multisets. In every bucket all texts are compared with one of them;
 texts that share a bucket with others than their own near copies are compared again
-in buckets of several bands, which only closer texts have in common.
+in buckets of several bands, which only closer texts have in common. Texts that still
+share a bucket with other classes are then compared with all that have one of their
+rarest runs; no similar pair of them is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,7 @@ BANDS = 24
 BAND_SIZE = 4
 POSITIONS = BANDS * BAND_SIZE
 DEPTHS = (2, 3, 4)  # neighbouring bands that make up the closer buckets
+SIZE_STEP = 1.01  # ratio of neighbouring size levels
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,6 +145,67 @@ def _with_leaders(members: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("n")), "candidates")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _numbered_runs(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Hashes of each text's runs, different ones for the first, second and later times of a run."""
+    for texts in series:
+        found = []
+        for _, batch in batches(list(texts)):
+            hashes, owner = shingles(batch)
+            order = np.lexsort((hashes, owner))
+            hashes, owner, at = hashes[order], owner[order], np.arange(len(order))
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])[:len(at)]
+            time = at - np.maximum.accumulate(np.where(new, at, 0))
+            runs = mixed(hashes + time.astype(np.uint64) * _STEP).view(np.int64)
+            found += np.split(runs, np.searchsorted(owner, np.arange(1, len(batch))))
+        yield pd.Series(found, dtype=object)
+
+
+def _with_rare_runs(unsure: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different classes, with every pair that is similar enough.
+
+    All runs are put in one order: first those of a single class, then the others by the
+    number of texts that have them. Two similar texts share so many runs that the first
+    shared one comes early in both, and their sizes say how early. So each text is joined
+    by its early runs only, separately for each level of the other text's size.
+    """
+    share, step = similarity / (1 + similarity), math.log(SIZE_STEP)
+    needed = listed(texts, unsure, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("root").alias("root"))
+    runs = written(needed.select("key", "root", _numbered_runs("text").alias("runs"))
+                   .select("key", "root", F.size("runs").alias("size"), F.explode("runs").alias("run")), "runs")
+    common = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
+              .where("x <> y").select("run", "n"))
+    held = (runs.join(common, "run").groupBy("key", "root", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "run")))["run"].alias("held"))
+            .where(F.size("held") >= similarity * F.col("size") - 1e-6))
+
+    def level(size: Column, slack: float = 0.0) -> Column:
+        return F.floor(F.log(size) / step + slack)
+    early = F.size("held") - F.ceil(share * (F.col("size") + F.pow(F.lit(SIZE_STEP), "other")) - 1e-6) + 1
+    places = written(
+        held.withColumn("level", level(F.col("size")))
+        .withColumn("other", F.explode(F.sequence(level(F.col("size") * similarity, -1e-9),
+                                                  level(F.col("size") / similarity, 1e-9))))
+        .withColumn("early", early.cast("int")).where("early > 0")
+        .select("key", "root", "size", "level", "other", F.size("held").alias("shared"),
+                F.posexplode(F.slice("held", F.lit(1), F.col("early"))).alias("at", "run"))
+        .withColumn("left", F.col("shared") - F.col("at")).drop("shared", "at"), "places")
+    a, b = places.where("level <= other").alias("a"), places.where("level >= other").alias("b")
+    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.level") == F.col("b.other"))
+                   & (F.col("a.other") == F.col("b.level")) & (F.col("a.root") != F.col("b.root"))
+                   & ((F.col("a.level") < F.col("b.level")) | (F.col("a.key") < F.col("b.key")))
+                   & (F.least("a.left", "b.left") >= share * (F.col("a.size") + F.col("b.size")) - 1e-6))
+            .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+
+
+def _unsure(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Keys, with their class ``root``, that share a bucket with another class."""
+    placed = members.join(classes, "key", "left").select("key", "band", F.coalesce("root", "key").alias("root"))
+    mixed_up = (placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+                .where("x <> y").select("band"))
+    return placed.join(mixed_up, "band").select("key", "root").distinct()
+
+
 def _roots(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """Id, text hash ``key`` and class ``root`` of each row."""
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn(
@@ -153,17 +218,15 @@ def _roots(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> Da
     links = _verified(likely, texts, similarity)
     classes = components(links)
 
-    mixed_up = (members.join(classes, "key", "left").groupBy("band")
-                .agg(F.min(F.coalesce("root", "key")).alias("x"), F.max(F.coalesce("root", "key")).alias("y"))
-                .where("x <> y").select("band"))
-    unsure = members.join(mixed_up, "band").select("key").distinct()
-    more = _with_leaders(_shared(one_each.join(unsure, "key").select("key", F.explode(
+    more = _with_leaders(_shared(one_each.join(_unsure(members, classes), "key").select("key", F.explode(
         F.concat(*[_joined_bands(depth) for depth in DEPTHS])).alias("band"))))
     rest = (pairs.unionByName(more).select("a", "b").distinct()
             .join(classes.select(F.col("key").alias("a"), F.col("root").alias("x")), "a", "left")
             .join(classes.select(F.col("key").alias("b"), F.col("root").alias("y")), "b", "left")
             .where(F.coalesce("x", "a") != F.coalesce("y", "b")).join(likely, ["a", "b"], "left_anti"))
     links = links.unionByName(_verified(rest, texts, similarity))
+    unsure = written(_unsure(members, components(links)), "unsure")
+    links = links.unionByName(_verified(_with_rare_runs(unsure, texts, similarity), texts, similarity))
     classes = components(links)
     return written(signed.select("id", "key").join(classes, "key", "left")
                    .select("id", "key", F.coalesce("root", "key").alias("root")), "classes")

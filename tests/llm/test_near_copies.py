@@ -53,6 +53,21 @@ def test_same_as_all_pairs(spark, sf001):
     assert sorted(map(tuple, got), key=repr) == by_all_pairs(rows)
 
 
+def test_copies_among_texts_that_share_most_runs(spark):
+    texts, size = [], 300  # made-up pages of one site; unlike ones are alike by 0.77 or 0.78, copies by 0.82
+    for family, own in enumerate((39, 36)):
+        same = [f"f{family}w{k}" for k in range(size - own)]
+        for i in range(2000):
+            page = [f"f{family}p{i}w{k}" for k in range(own)]
+            texts += [[*same, *page], [*same, *page[:own - 30], *(f"{w}new" for w in page[own - 30:])]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    pair = [[text.encode()] for _, text in rows]
+    assert overlaps(pair[0], pair[1])[0] >= 0.8 > overlaps(pair[0], pair[2])[0]
+    assert overlaps(pair[4000], pair[4001])[0] >= 0.8 > overlaps(pair[4000], pair[4002])[0]
+    got = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.class_id != r.doc_id // 2 * 2] == []
+
+
 def test_empty_table(spark):
     assert near_copy_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
