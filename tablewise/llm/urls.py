@@ -18,7 +18,9 @@ WORDS = 8
 BITS_PER_KEY = 16
 MAX_BLOCKS = 1 << 17  # 8 MB
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+#: Parameters that say where a visitor came from, not which page is shown.
+TRACKING = r"(?i)^(utm_[^=]*|ref|gclid|fbclid|msclkid)(=|$)"
 
 
 def url_host(url: Column) -> Column:
@@ -31,10 +33,23 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def canonical_url(host: Column, path: Column) -> Column:
-    """Host and path without a leading ``www.`` or ``m.``, ``.html`` and final slashes."""
+def url_query(url: Column) -> Column:
+    """Text between the ``?`` after host and path and the next ``#``; empty without one."""
+    return F.coalesce(F.regexp_extract(url, _PARTS, 3), F.lit(""))
+
+
+def canonical_url(host: Column, path: Column, query: Column) -> Column:
+    """Host and path without a leading ``www.`` or ``m.``, ``.html`` and final slashes, and the query.
+
+    The query's parameters are sorted by name, without those for tracking. Values of a
+    repeated name keep their order.
+    """
+    telling = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    ordered = F.sort_array(F.transform(telling, lambda p, i: F.struct(
+        F.substring_index(p, "=", 1).alias("name"), i.alias("i"), p.alias("parameter"))))["parameter"]
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""),
-                    F.regexp_replace(path, r"(\.html?)?/*$", ""))
+                    F.regexp_replace(path, r"(\.html?)?/*$", ""),
+                    F.when(F.size(telling) > 0, F.concat(F.lit("?"), F.array_join(ordered, "&"))).otherwise(""))
 
 
 def _block_and_bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +111,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     spark = pages.sparkSession
     parts = (pages.select(F.col(id_col), F.col(url_col).cast("string").alias("url"))
              .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-             .withColumn("canonical", F.when(F.col("host") != "", canonical_url(F.col("host"), F.col("path"))))
+             .withColumn("canonical", F.when(F.col("host") != "", canonical_url(
+                 F.col("host"), F.col("path"), url_query(F.col("url")))))
              .drop("url"))
 
     listing = spark.createDataFrame(

@@ -35,6 +35,15 @@ def test_same_as_plain_search(spark, sf001):
         assert r.verdict == (verdict or ("block" if again else "allow"))
 
 
+def test_pages_told_apart_by_their_query(spark):
+    urls = ["http://x.org/list?page=1", "http://x.org/list?page=2", "http://x.org/list", "http://x.org/list?page=2&a=b",
+            "http://www.x.org/list.html?utm_source=y&a=b&&ref=z&page=2#top", "http://x.org/list/?ref=z", "http://x.org/list?",
+            "http://x.org/list?refs=z", "http://x.org/list?a=1&a=2", "http://x.org/list?a=2&a=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r.page_id for r in judge_urls(pages, URL_RULES).collect() if r.verdict == "block"}
+    assert blocked == {4, 5, 6}
+
+
 def test_filter_keeps_every_listed_key(spark):
     listing = spark.range(0, 3000, 3).selectExpr("cast(id AS string) AS key").unionByName(
         spark.createDataFrame([(None,)], "key string"))
