@@ -1,6 +1,6 @@
 """Document fingerprints as invertible Bloom lookup sketches, in DataFrame functions only.
 
-A text's paragraphs (its distinct lines) are hashed to 64-bit digests. A sketch has
+A text's parts (distinct sentences or pieces of long ones) are hashed to 64-bit digests. A sketch has
 three tables of cells; each digest goes to one cell of every table, which keeps the
 number of digests in it, their XOR and the XOR of their checksums. Two sketches are
 subtracted cell by cell, which cancels what the texts share. A cell left with a single
@@ -19,6 +19,9 @@ TABLES = 3
 CELLS = 8  # in each table of the stored fingerprint
 RETRIES = 4
 ROUNDS = 40
+PIECE = 200  # characters of a sentence before it may be cut
+CUTS = 64  # one in so many places after that is a cut
+SENTENCE_END = r"\n|(?<=[.!?])[ \t]+(?=\S)|(?<=[。！？])(?=[^\n])"
 SLICE = 20  # bits of the digest that choose the cell in one table
 
 
@@ -27,9 +30,23 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """64-bit digests of the distinct lines of a text, in order of first appearance."""
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)))
+def _pieces(sentence: Column) -> Column:
+    """A long sentence cut where four characters have a certain hash, so that an edit moves only the cuts near it."""
+    def marked(chars: Column) -> Column:
+        return F.transform(chars, lambda c, i: F.when(
+            (i >= PIECE) & (F.pmod(F.xxhash64(*[F.get(chars, i - k) for k in range(4)]), F.lit(CUTS)) == 0),
+            F.concat(c, F.lit("\n"))).otherwise(c))
+    return F.when(F.length(sentence) <= PIECE, F.array(sentence)).otherwise(
+        F.split(F.array_join(_let(F.split(sentence, ""), marked), ""), "\n"))
+
+
+def part_digests(text: Column) -> Column:
+    """64-bit digests of the distinct parts of a text, in order of first appearance.
+
+    Parts end with a line or a sentence; long sentences have several.
+    """
+    return F.array_distinct(F.transform(F.flatten(F.transform(F.split(text, SENTENCE_END), _pieces)),
+                                        lambda part: F.xxhash64(part)))
 
 
 def _cell(digest: Column, table: Column | int, cells: Column | int) -> Column:
@@ -58,7 +75,7 @@ def sketch(digests: Column, cells: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The sketch of a text as hexadecimal digits. Equal texts have equal fingerprints."""
-    return _let(paragraph_digests(text), lambda digests: F.array_join(
+    return _let(part_digests(text), lambda digests: F.array_join(
         F.transform(sketch(digests, F.lit(CELLS)), lambda c: F.concat(
             F.lpad(F.hex(c["n"]), 2, "0"), F.lpad(F.hex(c["xor"]), 16, "0"))), ""))
 
@@ -108,13 +125,13 @@ def _differing(left: Column, right: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of paragraphs that two texts have in common (Jaccard), from 0 to 1.
+    """Share of parts that two texts have in common (Jaccard), from 0 to 1.
 
     Computed from the sizes of both sides and the differing digests that peeling
-    recovers. Null if either text is null; repeated lines count once.
+    recovers. Null if either text is null; repeated parts count once.
     """
     def shared(sides: Column) -> Column:
         total = F.size(sides["a"]) + F.size(sides["b"])
         return _let(_differing(sides["a"], sides["b"]), lambda d: (total - d) / (total + d))
     return F.when(left.isNotNull() & right.isNotNull(), _let(
-        F.struct(paragraph_digests(left).alias("a"), paragraph_digests(right).alias("b")), shared))
+        F.struct(part_digests(left).alias("a"), part_digests(right).alias("b")), shared))

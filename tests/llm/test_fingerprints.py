@@ -20,3 +20,12 @@ def test_likeness_is_that_of_the_lines(spark):
         a, b = set(r.a.split("\n")), set(r.b.split("\n"))
         assert abs(r.near - len(a & b) / len(a | b)) < 1e-12
         assert (r.fa == r.fb) == (a == b)
+
+
+def test_half_of_a_single_line_is_half_alike(spark):
+    sentences = " ".join(f"This is sentence {i}." for i in range(100))
+    unbroken = " ".join(str(i * i) for i in range(4000))
+    rows = spark.createDataFrame([(sentences,), (unbroken,), ("".join(f"第{i}句。" for i in range(100)),)], "a string")
+    half = F.substring("a", F.lit(1), (F.length("a") / 2).cast("int"))
+    near = [r.near for r in rows.select(likeness(F.col("a"), half).alias("near")).collect()]
+    assert all(0.4 < n < 0.6 for n in near), near
