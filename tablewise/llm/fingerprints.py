@@ -74,10 +74,10 @@ def sketch(digests: Column, cells: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The sketch of a text as hexadecimal digits. Equal texts have equal fingerprints."""
+    """The sketch of a text as hexadecimal digits: 8 for a cell's count, 16 each for XOR and checksums. Equal texts have equal fingerprints."""
     return _let(part_digests(text), lambda digests: F.array_join(
         F.transform(sketch(digests, F.lit(CELLS)), lambda c: F.concat(
-            F.lpad(F.hex(c["n"]), 2, "0"), F.lpad(F.hex(c["xor"]), 16, "0"))), ""))
+            F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["xor"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0"))), ""))
 
 
 def _subtracted(left: Column, right: Column) -> Column:

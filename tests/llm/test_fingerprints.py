@@ -29,3 +29,11 @@ def test_half_of_a_single_line_is_half_alike(spark):
     half = F.substring("a", F.lit(1), (F.length("a") / 2).cast("int"))
     near = [r.near for r in rows.select(likeness(F.col("a"), half).alias("near")).collect()]
     assert all(0.4 < n < 0.6 for n in near), near
+
+
+def test_fingerprint_holds_whole_cells(spark):
+    text = "\n".join(f"line {i}" for i in range(3000))
+    stored = spark.createDataFrame([(text,), ("one",)], "a string").select(fingerprint(F.col("a")).alias("f")).collect()
+    cells = [[r.f[at:at + 40] for at in range(0, len(r.f), 40)] for r in stored]
+    assert [sum(int(c[:8], 16) for c in row) for row in cells] == [3 * 3000, 3]
+    assert len({c[24:] for c in cells[1] if int(c[:8], 16)} - {"0" * 16}) == 1
