@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import licenses, mixing, near_copies, neighbours, packing, quality, substrings, urls, warc
-from tablewise.llm.common import table
+from tablewise.llm import alignment, licenses, mixing, near_copies, neighbours, packing, quality, substrings, urls, warc
+from tablewise.llm.common import table, written
 from tablewise.session import new_run_dir
 
 #: Least score of a text that counts as good.
@@ -25,10 +25,15 @@ URL_RULES = [
 ]
 
 
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A file from a folder of vocabularies (``TOKENIZER_DIR`` unless given)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def tokenizer_definition(folder: str | None = None) -> str:
     """The tokenizer for packing, from a folder of vocabularies (``TOKENIZER_DIR`` unless given)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
+    return vocabulary("word_bpe_49k.json", folder).decode()
 
 
 def mixed(docs: DataFrame) -> DataFrame:
@@ -93,3 +98,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every piece of the tokenised documents in a sequence of 4096 tokens."""
     return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_definition())
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document, and how common their links are."""
+    aligned = alignment.align_tokens(table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json").decode(),
+                                     vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.count_links(written(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-groups"))
+    return counted.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links",
+                          "n_best", "count_sum", "groups_sha256")
