@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import alignment, licenses, mixing, near_copies, neighbours, packing, quality, substrings, urls, warc
+from tablewise.llm import (
+    alignment,
+    divergence,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    substrings,
+    urls,
+    warc,
+)
 from tablewise.llm.common import table, written
 from tablewise.session import new_run_dir
 
@@ -108,3 +120,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     counted = alignment.count_links(written(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-groups"))
     return counted.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links",
                           "n_best", "count_sum", "groups_sha256")
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the words of each source differ from its language and from the other sources."""
+    return divergence.audit_sources(table(spark, sf_dir, "documents"))
