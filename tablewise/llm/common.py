@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def groups_for(df: DataFrame, size: Column, group_bytes: int) -> int:
     """How many groups hold the summed ``size`` at about ``group_bytes`` each."""
     total = df.agg(F.sum(size.cast("long"))).first()[0] or 0
     return max(1, -(-int(total) // group_bytes))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` names it inside a lambda."""
+    return F.transform(F.array(value), use)[0]

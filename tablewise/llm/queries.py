@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import (
     alignment,
+    credentials,
     divergence,
     licenses,
     mixing,
@@ -125,3 +126,19 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the words of each source differ from its language and from the other sources."""
     return divergence.audit_sources(table(spark, sf_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: how many of the base kinds, and where all of them are."""
+    base = [rule.kind for rule in credentials.BASE_RULES]
+    secrets = F.col("secrets")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return credentials.find_secrets(table(spark, sf_dir, "documents")).select(
+        "doc_id", *map(number, base),
+        F.sha2(listed(F.filter(secrets, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"))
