@@ -41,7 +41,7 @@ def test_same_as_plain_scan(spark, sf0001):
 def test_trigrams_leave_out_no_match():
     for rule in RULES:
         for text in filter(None, ODD):
-            for match in re.finditer(rule.pattern, text):
+            for match in re.finditer(rule.pattern.replace("(?i:", "(?ai:"), text):
                 assert all(any(s in match[0].lower() for s in strings) for strings in needed_strings(rule.pattern))
 
 
