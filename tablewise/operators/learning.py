@@ -83,8 +83,7 @@ def linear_fit(train: DataFrame, features: str = "features", label: str = "label
     """Least squares with intercept and no penalty (normal equations, one pass)."""
     regression = LinearRegression(featuresCol=features, labelCol=label, regParam=0.0,
                                   elasticNetParam=0.0, solver="normal")
-    with cached(train) as rows:
-        return regression.fit(rows)
+    return regression.fit(train)
 
 
 def linear_evaluate(model: LinearRegressionModel, test: DataFrame) -> DataFrame:

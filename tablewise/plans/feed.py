@@ -15,6 +15,9 @@ ones under the shared folder; rerunning with the same ``dirs`` resumes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,6 @@ from tablewise.streaming.runner import (
     run_append,
     run_total,
     run_update,
-    run_upsert,
     start,
 )
 from tablewise.streaming.tables import BatchLog
@@ -43,9 +45,17 @@ def decoded(messages: DataFrame) -> DataFrame:
     parsed once whatever is asked of its fields.
     """
     fields = json_object(decode_payload("payload"), FIELDS)
-    return messages.select("feed_offset", "feed_partition", "broker_time", "payload",
-                           F.explode(F.array(fields)).alias("_fields")).select(
-        "feed_offset", "feed_partition", "broker_time", "payload", "_fields.*")
+    return (messages.select(*messages.columns, F.explode(F.array(fields)).alias("_fields"))
+            .select(*messages.columns, "_fields.*"))
+
+
+def accepted() -> F.Column:
+    """True for a decoded message whose payload is one JSON object with all six keys.
+
+    Fields that all have text prove it; only other payloads are parsed once more.
+    """
+    has_text = reduce(and_, [F.col(f).isNotNull() for f in FIELDS])
+    return has_text | json_has_keys(decode_payload("payload"), FIELDS)
 
 
 def _source(spark: SparkSession, tables_dir: str, topic: Topic | None) -> DataFrame:
@@ -203,7 +213,7 @@ def feed_percent_upsert(spark: SparkSession, tables_dir: str, topic: Topic | Non
     country at every point, and a replayed batch leaves it unchanged.
     """
     pct = percent_by_country_stream(spark, tables_dir, topic)
-    return run_upsert(pct, _dirs(spark, dirs, "feed_percent_upsert"), ["country"])
+    return run_update(pct, _dirs(spark, dirs, "feed_percent_upsert"), ["country"])
 
 
 def feed_hourly_counts(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
@@ -246,8 +256,7 @@ def feed_rejects(spark: SparkSession, tables_dir: str, topic: Topic | None = Non
     quarantine table: offset and decoded payload.
     """
     dirs = _dirs(spark, dirs, "feed_rejects")
-    stream = decoded((topic or table_topic(tables_dir)).read_stream(spark)).withColumn(
-        "accepted", json_has_keys(decode_payload("payload"), FIELDS))
+    stream = _source(spark, tables_dir, topic).withColumn("accepted", accepted())
     ingest_cols = ["feed_offset", *FIELDS]
     ingest = BatchLog(spark, f"{dirs.output}/ingest", stream.select(*ingest_cols).schema)
     quarantine_rows = stream.select("feed_offset", decode_payload("payload").alias("payload"))
@@ -347,7 +356,7 @@ def feed_partition_balance(spark: SparkSession, tables_dir: str, topic: Topic |
 _NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
 
 
-def _num_sql(field: str) -> str:
+def number_sql(field: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({field}), '{_NUMBER}') "
             f"THEN CAST(trim({field}) AS DOUBLE) END")
 
@@ -365,17 +374,17 @@ FEMALE_SQL = DECODED_SQL + "SELECT " + ", ".join(FIELDS) + " FROM decoded WHERE
 MALE_75_SQL = DECODED_SQL + "SELECT " + ", ".join(FIELDS) + \
     " FROM decoded WHERE sex = 'male' AND age = '75+ years'"
 MAX_BY_COUNTRY_SQL = DECODED_SQL + \
-    f"SELECT country, max({_num_sql('suicides_no')}) AS Max_No_Cases FROM decoded GROUP BY country"
+    f"SELECT country, max({number_sql('suicides_no')}) AS Max_No_Cases FROM decoded GROUP BY country"
 MIN_YOUNG_FEMALE_SQL = DECODED_SQL + \
-    f"SELECT sex, age, min({_num_sql('suicides_no')}) AS Min_No_Cases FROM decoded " \
+    f"SELECT sex, age, min({number_sql('suicides_no')}) AS Min_No_Cases FROM decoded " \
     "WHERE sex = 'female' AND age = '15-24 years' GROUP BY sex, age"
 COUNTRY_TOTAL_SQL = DECODED_SQL + \
-    f"SELECT country, sum({_num_sql('suicides_no')}) AS Sum_Cases FROM decoded " \
+    f"SELECT country, sum({number_sql('suicides_no')}) AS Sum_Cases FROM decoded " \
     "WHERE country = 'Russian Federation' GROUP BY country"
 
 
 def _percent_sql(key: str, where: str = "") -> str:
-    cases, pop = _num_sql("suicides_no"), _num_sql("population")
+    cases, pop = number_sql("suicides_no"), number_sql("population")
     return (DECODED_SQL + f"SELECT {key}, sum({cases}) AS sum_cases, sum({pop}) AS sum_pop, "
             f"round(sum({cases}) * 100 / NULLIF(sum({pop}), 0), 1) AS Percentage "
             f"FROM decoded {where} GROUP BY {key}")

@@ -87,7 +87,8 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType, sep: str =
     """Streams CSV files as they arrive in ``folder`` under a declared schema.
 
     Same cell rules as :func:`csv_scan_typed`. Each source needs its own folder;
-    a file is read once, tracked by the query's checkpoint.
+    a file is read once, tracked by the query's checkpoint. A line break inside a cell
+    ends the row, so that large files can be read in parts.
     """
     reader = (spark.readStream.schema(schema)
               .option("header", True)

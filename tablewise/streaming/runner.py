@@ -11,8 +11,7 @@ Output modes follow what a query emits:
 * ``complete``: the whole result after each batch (aggregates, ranked groups).
 * ``update``: only the groups a batch changed (running aggregates).
 
-Complete and update batches go to a :class:`BatchLog`; keyed tables and stored top-k
-rows to a :class:`VersionedTable`.
+Complete and update batches go to a :class:`BatchLog`.
 
 By default a run processes what is available and stops (``availableNow``); pass
 ``trigger={"processingTime": "1 minute"}`` and ``wait=False`` to keep it running.
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewise.session import new_run_dir
-from tablewise.streaming.tables import BatchLog, ChangeLog, VersionedTable, hadoop_path
+from tablewise.streaming.tables import BatchLog, hadoop_path
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -86,18 +85,6 @@ def to_batch_log(log: BatchLog) -> Callable[[DataStreamWriter], DataStreamWriter
     return lambda writer: writer.foreachBatch(lambda df, batch_id: log.write(df, batch_id))
 
 
-def to_keyed_table(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataStreamWriter], DataStreamWriter]:
-    """Merges each batch's changed groups into ``table`` by ``keys``."""
-    return lambda writer: writer.foreachBatch(
-        lambda df, batch_id: table.upsert(df, batch_id, keys))
-
-
-def to_top_rows(table: VersionedTable, order: Sequence[Column], k: int) -> Callable[[DataStreamWriter], DataStreamWriter]:
-    """Keeps only the ``k`` first rows under ``order`` seen so far in ``table``."""
-    return lambda writer: writer.foreachBatch(
-        lambda df, batch_id: table.keep_top(df, batch_id, order, k))
-
-
 def run_append(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     """Emits each row once into a table; returns that table."""
     start(stream, to_files(dirs.output), dirs.checkpoint, "append", **{"trigger": dirs.trigger, **kw})
@@ -118,18 +105,13 @@ def run_complete(stream: DataFrame, dirs: RunDirs, **kw) -> DataFrame:
     return log.last_result()
 
 
-def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], compact_every: int = 100,
-               **kw) -> DataFrame:
+def run_update(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], **kw) -> DataFrame:
     """Emits only the groups each batch changed; returns the newest row per group.
 
-    The change log is folded into a snapshot every ``compact_every`` batches, so the
-    final state is read from a bounded number of folders.
+    That is a table with one row per key at every point, which a replayed batch leaves
+    as it is.
     """
-    spark = stream.sparkSession
-    if keys:
-        log = ChangeLog(spark, dirs.output, stream.schema, keys, compact_every)
-    else:
-        log = BatchLog(spark, dirs.output, stream.schema, keep_history=False)
+    log = BatchLog(stream.sparkSession, dirs.output, stream.schema, keep_history=bool(keys))
     start(stream, to_batch_log(log), dirs.checkpoint, "update", **{"trigger": dirs.trigger, **kw})
     return log.latest_per_key(keys)
 
@@ -140,35 +122,38 @@ def run_total(source: DataFrame, total: Callable[[DataFrame], DataFrame], dirs:
     return total(source.sparkSession.createDataFrame([], source.schema)) if result.isEmpty() else result
 
 
-def run_upsert(stream: DataFrame, dirs: RunDirs, keys: Sequence[str], **kw) -> DataFrame:
-    """Merges each batch's changed groups into a keyed table; returns the table."""
-    table = VersionedTable(stream.sparkSession, dirs.output, stream.schema)
-    start(stream, to_keyed_table(table, keys), dirs.checkpoint, "update", **{"trigger": dirs.trigger, **kw})
-    return table.read()
-
-
 def run_top_rows(stream: DataFrame, dirs: RunDirs, order: Sequence[Column], k: int, **kw) -> DataFrame:
     """Keeps the ``k`` first raw rows under ``order``; returns them.
 
-    Spark does not sort a stream that is not aggregated; each batch is merged into
-    the ``k`` stored rows instead, so the state is ``k`` rows.
+    Spark does not sort a stream that is not aggregated; the ``k`` first rows of each
+    batch are written instead. ``order`` should be total, for a replay to choose the same.
     """
-    table = VersionedTable(stream.sparkSession, dirs.output, stream.schema)
-    start(stream, to_top_rows(table, order, k), dirs.checkpoint, "append", **{"trigger": dirs.trigger, **kw})
-    return table.read()
+    log = BatchLog(stream.sparkSession, dirs.output, stream.schema)
+    start(stream, lambda writer: writer.foreachBatch(
+        lambda df, batch_id: log.write(df.orderBy(*order).limit(k), batch_id)),
+        dirs.checkpoint, "append", **{"trigger": dirs.trigger, **kw})
+    return log.first_rows(order, k)
 
 
 def run_fanout(jobs: dict[str, Callable[[RunDirs], StreamingQuery]], root: str) -> dict[str, RunDirs]:
     """Starts several queries on one source, each with its own checkpoint and output.
 
     ``jobs`` maps a name to a function starting its query (not waiting) in the given
-    folders. All are started before any is awaited, so they run side by side.
+    folders. All are started before any is awaited, so they run side by side. If one
+    can't be started or fails, the others are stopped before its error is raised.
     """
     dirs = {name: RunDirs.under(f"{root.rstrip('/')}/{name}") for name in jobs}
-    queries = {name: job(dirs[name]) for name, job in jobs.items()}
-    for name, query in queries.items():
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"streaming query {name} failed: {error}")
+    queries: dict[str, StreamingQuery] = {}
+    try:
+        for name, job in jobs.items():
+            queries[name] = job(dirs[name])
+        waiting = dict(queries)
+        while waiting:
+            for name, query in list(waiting.items()):
+                if query.awaitTermination(1):  # raises the query's own error
+                    del waiting[name]
+    finally:
+        for query in queries.values():
+            if query.isActive:
+                query.stop()
     return dirs

@@ -3,11 +3,7 @@
 A stream writes batch ``N`` under ``<folder>/batch=N`` with overwrite, so replaying a
 batch after a failure rewrites that batch's own output and nothing else. A
 subfolder counts once Spark's job commit has left its ``_SUCCESS`` marker in it.
-
-:class:`BatchLog` keeps what each batch emitted (a change log, or the whole result
-per batch). :class:`VersionedTable` keeps a full table per batch, derived from the
-newest version before it, which gives a keyed table that is never a history of
-versions to its readers.
+Running state is Spark's own; the current result is read from what the batches emitted.
 """
 
 from __future__ import annotations
@@ -19,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
-SNAPSHOT = "snapshot"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -29,8 +24,8 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_batches(spark: SparkSession, folder: str, kind: str = BATCH_COLUMN) -> list[int]:
-    """Ids with a completely written ``<kind>=<id>`` subfolder, ascending."""
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the completely written batches, ascending."""
     root, fs = hadoop_path(spark, folder)
     if not fs.exists(root):
         return []
@@ -38,14 +33,14 @@ def committed_batches(spark: SparkSession, folder: str, kind: str = BATCH_COLUMN
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{kind}="):
+        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
-def _batch_path(folder: str, batch_id: int, kind: str = BATCH_COLUMN) -> str:
-    return f"{folder.rstrip('/')}/{kind}={batch_id}"
+def _batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -53,11 +48,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
 
-def remove_batches(spark: SparkSession, folder: str, batch_ids: Sequence[int],
-                   kind: str = BATCH_COLUMN) -> None:
+def remove_batches(spark: SparkSession, folder: str, batch_ids: Sequence[int]) -> None:
     """Deletes the given subfolders (callers pass only ones they wrote themselves)."""
     for batch_id in batch_ids:
-        path, fs = hadoop_path(spark, _batch_path(folder, batch_id, kind))
+        path, fs = hadoop_path(spark, _batch_path(folder, batch_id))
         if fs.exists(path):
             fs.delete(path, True)
 
@@ -122,117 +116,6 @@ class BatchLog:
             F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), F.col(BATCH_COLUMN)).alias("_v"))
         return latest.select(*[F.col(f"`{k}`") for k in keys], "_v.*").select(*self.schema.fieldNames())
 
-
-class ChangeLog(BatchLog):
-    """The changed groups each update-mode batch emitted, folded into snapshots.
-
-    Every ``compact_every`` batches, the newest row per key up to the previous batch
-    (which Spark has committed before it starts the current one) is written as
-    ``snapshot=<id>``; once that snapshot is complete, the batch folders it covers that
-    this same object wrote are removed. Reading the final state then takes the newest
-    snapshot and the batches after it, whatever the age of the stream.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType,
-                 keys: Sequence[str], compact_every: int = 100):
-        super().__init__(spark, folder, schema)
-        self.keys, self.compact_every = list(keys), compact_every
-        self._snapshots: list[int] = []
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        super().write(df, batch_id)
-        covered = max(committed_batches(self.spark, self.folder, SNAPSHOT), default=-1)
-        pending = [b for b in self._written if covered < b < batch_id]
-        if self.compact_every and len(pending) >= self.compact_every:
-            self._snapshot(max(pending))
-
-    def _snapshot(self, upto: int) -> None:
-        state = self._latest(upto).drop(BATCH_COLUMN)
-        state.write.mode("overwrite").parquet(_batch_path(self.folder, upto, SNAPSHOT))
-        remove_batches(self.spark, self.folder, [b for b in self._written if b <= upto])
-        remove_batches(self.spark, self.folder, [s for s in self._snapshots if s < upto], SNAPSHOT)
-        self._written = [b for b in self._written if b > upto]
-        self._snapshots = [upto]
-
-    def _latest(self, upto: int | None = None) -> DataFrame:
-        """Newest row per key, with its batch id, from the newest snapshot and later batches."""
-        snapshot = max((s for s in committed_batches(self.spark, self.folder, SNAPSHOT)
-                        if upto is None or s <= upto), default=None)
-        ids = [b for b in self.batches() if (snapshot is None or b > snapshot)
-               and (upto is None or b <= upto)]
-        rows = read_batches(self.spark, self.folder, self.schema, ids)
-        if snapshot is not None:
-            base = (self.spark.read.schema(self.schema)
-                    .parquet(_batch_path(self.folder, snapshot, SNAPSHOT))
-                    .withColumn(BATCH_COLUMN, F.lit(snapshot).cast("bigint")))
-            rows = base.unionByName(rows)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        if not values:
-            return rows.select(*self.keys, BATCH_COLUMN).groupBy(*self.keys).agg(
-                F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-        latest = rows.groupBy(*[F.col(f"`{k}`") for k in self.keys]).agg(
-            F.max_by(F.struct(*[F.col(f"`{c}`") for c in values], F.col(BATCH_COLUMN)),
-                     F.col(BATCH_COLUMN)).alias("_v"))
-        return latest.select(*[F.col(f"`{k}`") for k in self.keys], "_v.*")
-
-    def latest_per_key(self, keys: Sequence[str] | None = None) -> DataFrame:
-        return self._latest().select(*self.schema.fieldNames())
-
-
-class VersionedTable:
-    """A table that a stream replaces as a whole once per batch.
-
-    Version ``N`` is derived from the newest committed version before ``N`` and the
-    rows of batch ``N``, so a replayed batch yields the same version again. Readers
-    see the newest committed version: one row per key at every point. After each
-    write, versions older than the one before it are removed if this same object
-    wrote them; the previous version stays, for a replay of the newest batch.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        self._written: list[int] = []
-
-    def versions(self) -> list[int]:
-        return committed_batches(self.spark, self.folder)
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        older = [v for v in self.versions() if v < batch_id]
-        if not older:
-            return None
-        return read_batches(self.spark, self.folder, self.schema, older[-1:]).drop(BATCH_COLUMN)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df.select(*self.schema.fieldNames()), self.folder, batch_id)
-        older = sorted(v for v in self._written if v < batch_id)
-        remove_batches(self.spark, self.folder, older[:-1])
-        self._written = older[-1:] + [v for v in self._written if v >= batch_id] + [batch_id]
-
-    def read(self) -> DataFrame:
-        ids = self.versions()
-        return read_batches(self.spark, self.folder, self.schema, ids[-1:]).drop(BATCH_COLUMN)
-
-    def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Replaces the rows of the changed keys (NULL equal to NULL) and adds new keys."""
-        base = self.before(batch_id)
-        if base is None:
-            merged = changes
-        else:
-            kept = base.alias("t").join(
-                changes.select(*keys).alias("c"),
-                on=[F.col(f"t.`{k}`").eqNullSafe(F.col(f"c.`{k}`")) for k in keys],
-                how="left_anti")
-            merged = kept.unionByName(changes.select(*self.schema.fieldNames()))
-        self.write(merged, batch_id)
-
-    def keep_top(self, batch: DataFrame, batch_id: int, order: Sequence[Column], k: int) -> None:
-        """Keeps the ``k`` first rows under ``order`` of the stored rows and the batch.
-
-        The batch is cut to its own top ``k`` first, so only ``2k`` rows meet.
-        ``order`` should be total, for a replay to choose the same rows.
-        """
-        candidates = batch.select(*self.schema.fieldNames()).orderBy(*order).limit(k)
-        base = self.before(batch_id)
-        if base is not None:
-            candidates = base.unionByName(candidates)
-        self.write(candidates.orderBy(*order).limit(k), batch_id)
+    def first_rows(self, order: Sequence[Column], k: int) -> DataFrame:
+        """The ``k`` first rows under ``order`` of all batches; each needs to hold its own ``k`` first only."""
+        return self.all_rows().orderBy(*order).limit(k)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, duck, rows_of
 from tablewise.plans import feed
 from tablewise.sources import LogTopic
-from tablewise.streaming.runner import RunDirs
-from tablewise.streaming.tables import BatchLog, VersionedTable
+from tablewise.streaming.runner import RunDirs, run_fanout, start
+from tablewise.streaming.tables import BatchLog
 
 
 def write_segments(spark, tables_dir: str, topic_dir: str, parts: int, only: list[int] | None = None):
@@ -105,13 +105,13 @@ def test_update_mode_log_and_final_state(spark, scratch):
 
 def test_keyed_table_replay_leaves_it_unchanged(spark, scratch):
     schema = spark.createDataFrame([], "country string, n bigint").schema
-    table = VersionedTable(spark, f"{scratch}/t", schema)
-    table.upsert(spark.createDataFrame([("x", 1), (None, 5)], schema), 0, ["country"])
+    table = BatchLog(spark, f"{scratch}/t", schema)
+    table.write(spark.createDataFrame([("x", 1), (None, 5)], schema), 0)
     change = spark.createDataFrame([("x", 3), ("y", 1)], schema)
-    table.upsert(change, 1, ["country"])
-    first = rows_of(table.read().collect())
-    table.upsert(change, 1, ["country"])
-    assert rows_of(table.read().collect()) == first == rows_of([(None, 5), ("x", 3), ("y", 1)])
+    table.write(change, 1)
+    first = rows_of(table.latest_per_key(["country"]).collect())
+    table.write(change, 1)
+    assert rows_of(table.latest_per_key(["country"]).collect()) == first == rows_of([(None, 5), ("x", 3), ("y", 1)])
 
 
 def test_rejects_and_accepted_split_every_message(spark, sf0001, full_topic, scratch):
@@ -177,47 +177,39 @@ def test_published_statistics_stream_back_through_ingest(spark, sf0001, scratch)
 
 
 def test_superseded_outputs_written_by_the_run_are_removed(spark, scratch):
-    from tablewise.streaming.tables import committed_batches
     schema = spark.createDataFrame([], "k string, n bigint").schema
     log = BatchLog(spark, f"{scratch}/complete", schema, keep_history=False)
-    table = VersionedTable(spark, f"{scratch}/table", schema)
     for batch_id in range(4):
-        rows = spark.createDataFrame([("a", batch_id)], schema)
-        log.write(rows, batch_id)
-        table.upsert(rows, batch_id, ["k"])
-    assert committed_batches(spark, f"{scratch}/complete") == [3]
-    assert committed_batches(spark, f"{scratch}/table") == [2, 3]
-    assert log.last_result().first()["n"] == 3 and table.read().first()["n"] == 3
-    found_on_disk = VersionedTable(spark, f"{scratch}/table", schema)
-    found_on_disk.upsert(spark.createDataFrame([("a", 9)], schema), 4, ["k"])
-    assert committed_batches(spark, f"{scratch}/table") == [2, 3, 4]
-
-
-def test_change_log_folds_into_snapshots_and_keeps_the_latest_rows(spark, scratch):
-    from tablewise.streaming.tables import ChangeLog, committed_batches
-    schema = spark.createDataFrame([], "k string, n bigint").schema
-    log = ChangeLog(spark, f"{scratch}/log", schema, ["k"], compact_every=2)
-    # Batch b changes key "a" every time, key "b" only in batch 1, key None in batch 3.
-    changes = {0: [("a", 0)], 1: [("a", 1), ("b", 10)], 2: [("a", 2)], 3: [("a", 3), (None, 7)],
-               4: [("a", 4)]}
-    for batch_id, rows in changes.items():
-        log.write(spark.createDataFrame(rows, schema), batch_id)
-    assert rows_of(log.latest_per_key().collect()) == rows_of([("a", 4), ("b", 10), (None, 7)])
-    assert committed_batches(spark, f"{scratch}/log", "snapshot") == [3]
-    assert committed_batches(spark, f"{scratch}/log") == [4]
-    replay = ChangeLog(spark, f"{scratch}/log", schema, ["k"], compact_every=2)
-    replay.write(spark.createDataFrame([("a", 4)], schema), 4)
-    assert rows_of(replay.latest_per_key().collect()) == rows_of([("a", 4), ("b", 10), (None, 7)])
-
-
-def test_update_jobs_read_the_same_result_through_snapshots(spark, sf0001, full_topic, scratch):
-    from tablewise.streaming.runner import run_update
-    dirs = RunDirs.under(f"{scratch}/job")
-    stream = feed.percent_by_country_stream(spark, sf0001, full_topic)
-    result = run_update(stream, dirs, ["country"], compact_every=1)
+        log.write(spark.createDataFrame([("a", batch_id)], schema), batch_id)
+    assert log.batches() == [3]
+    assert log.last_result().first()["n"] == 3
+
+
+def test_ten_runs_of_one_batch_give_the_whole_result(spark, sf0001, scratch):
+    topic, dirs = LogTopic(f"{scratch}/topic"), RunDirs.under(f"{scratch}/job")
+    for part in range(10):
+        write_segments(spark, sf0001, topic.path, 10, only=[part])
+        result = feed.feed_percent_by_country(spark, sf0001, topic=topic, dirs=dirs)
     assert_same_as_sql(result, duck(sf0001), feed.PERCENT_BY_COUNTRY_SQL)
 
 
+def test_a_failed_query_stops_the_others(spark, sf0001, full_topic, scratch):
+    stream = full_topic.read_stream(spark)
+    started = []
+
+    def job(build, trigger):
+        def run(dirs):
+            started.append(start(stream.select(build), lambda w: w.format("noop"), dirs.checkpoint, "append",
+                                 trigger=trigger, wait=False))
+            return started[-1]
+        return run
+
+    with pytest.raises(StreamingQueryException):
+        run_fanout({"endless": job(F.col("feed_offset"), {"processingTime": "1 second"}),
+                    "failing": job(F.raise_error(F.lit("made to fail")), {"availableNow": True})}, scratch)
+    assert len(started) == 2 and not any(query.isActive for query in started)
+
+
 @pytest.mark.parametrize("name", ["feed_percent_by_country", "feed_count", "feed_female", "feed_percent_upsert"])
 def test_an_empty_topic_gives_an_empty_typed_result(spark, sf0001, scratch, name):
     os.makedirs(f"{scratch}/topic")

@@ -121,15 +121,15 @@ def test_first_action_is_one_qualifying_row_across_restarts(spark, sf0001, landi
 
 
 def test_lowest_rated_survives_a_replayed_batch(spark, scratch):
-    from tablewise.streaming.tables import VersionedTable
-    table = VersionedTable(spark, f"{scratch}/low", MOVIE_SCHEMA)
+    from tablewise.streaming.tables import BatchLog
+    table = BatchLog(spark, f"{scratch}/low", MOVIE_SCHEMA)
     order = [F.col("rating").asc_nulls_last(), F.col("id")]
     rows = [("a", "x", 5.0, None, 1, "Drama", None, 2020), ("b", "y", None, None, 1, "Drama", None, 2020)]
     best = [("c", "z", 1.0, None, 1, "Drama", None, 2021)]
-    table.keep_top(spark.createDataFrame(rows, MOVIE_SCHEMA), 0, order, 1)
-    table.keep_top(spark.createDataFrame(best, MOVIE_SCHEMA), 1, order, 1)
-    table.keep_top(spark.createDataFrame(best, MOVIE_SCHEMA), 1, order, 1)
-    assert [r["id"] for r in table.read().collect()] == ["c"]
+    for batch_id, batch in enumerate([rows, best]):
+        table.write(spark.createDataFrame(batch, MOVIE_SCHEMA), batch_id)
+    table.write(spark.createDataFrame(best, MOVIE_SCHEMA), 1)
+    assert [r["id"] for r in table.first_rows(order, 1).collect()] == ["c"]
 
 
 def test_odd_listings_land_unchanged_through_csv_files(spark, data_root, scratch):
