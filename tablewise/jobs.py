@@ -10,7 +10,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.plans import feed, mortality, mortality_models, movies, vehicles
+from tablewise.plans import (
+    deliveries,
+    feed,
+    mortality,
+    mortality_models,
+    movie_catalogue,
+    movie_models,
+    movies,
+    vehicle_models,
+    vehicles,
+)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mortality_count": mortality.mortality_count,
@@ -30,6 +40,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mortality_dedup": mortality.mortality_dedup,
     "mortality_country_year": mortality.mortality_country_year,
     "mortality_adjusted_ratio": mortality.mortality_adjusted_ratio,
+    "mortality_subtotals": mortality.mortality_subtotals,
+    "mortality_relay": deliveries.mortality_relay,
     "mortality_load": mortality.mortality_load,
     "mortality_feed_publish": mortality.mortality_feed_publish,
     "mortality_regression": mortality_models.mortality_regression,
@@ -55,17 +67,24 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_late_messages": feed.feed_late_messages,
     "feed_partition_balance": feed.feed_partition_balance,
     "feed_hot_share_by_hour": feed.feed_hot_share_by_hour,
+    "feed_current_stats": deliveries.feed_current_stats,
+    "feed_delivery_bursts": deliveries.feed_delivery_bursts,
+    "feed_silent_countries": deliveries.feed_silent_countries,
     "movies_null_profile": movies.movies_null_profile,
     "movies_genre_index": movies.movies_genre_index,
     "movies_features": movies.movies_features,
     "movies_rating_forest": movies.movies_rating_forest,
     "movies_rating_predictions": movies.movies_rating_predictions,
+    "movies_unrated_scores": movie_models.movies_unrated_scores,
+    "movies_forest_tuning": movie_models.movies_forest_tuning,
     "movies_label_counts": movies.movies_label_counts,
     "movies_distinct_name_rating": movies.movies_distinct_name_rating,
     "movies_genre_counts": movies.movies_genre_counts,
     "movies_rating_by_genre": movies.movies_rating_by_genre,
     "movies_rating_by_year": movies.movies_rating_by_year,
     "movies_gross_clean": movies.movies_gross_clean,
+    "movies_catalogue": movie_catalogue.movies_catalogue,
+    "movies_genre_rules": movie_catalogue.movies_genre_rules,
     "movies_duplicate_ids": movies.movies_duplicate_ids,
     "movies_relisting_changes": movies.movies_relisting_changes,
     "movies_all": movies.movies_all,
@@ -82,6 +101,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vehicles_clusters": vehicles.vehicles_clusters,
     "vehicles_cluster_assign": vehicles.vehicles_cluster_assign,
     "vehicles_cluster_silhouette": vehicles.vehicles_cluster_silhouette,
+    "vehicles_co2_model": vehicle_models.vehicles_co2_model,
     "vehicles_null_profile": vehicles.vehicles_null_profile,
     "vehicles_co2_by_class": vehicles.vehicles_co2_by_class,
     "vehicles_co2_by_make": vehicles.vehicles_co2_by_make,

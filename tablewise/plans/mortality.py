@@ -285,6 +285,32 @@ FROM u LEFT JOIN u b ON u.country IS NOT DISTINCT FROM b.country AND u.year = b.
 """
 
 
+def mortality_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases, population and cases per person at every level, from the grand total to country, year, sex and age.
+
+    Rows are summed for the finest level first, and all other levels come from these sums in
+    one pass. ``level`` names the columns that a row is about, so that a total is told
+    apart from rows whose key is NULL.
+    """
+    keys = ["country", "year", "sex", "age"]
+    sums = [F.sum(c).alias(c) for c in ("suicides_no", "population")]
+    finest = _both_known(with_double_measures(statistics(spark, tables_dir))).groupBy(*keys).agg(*sums)
+    level = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    return (finest.cube(*keys).agg(level.alias("level"), *sums)
+            .select("level", *keys, F.col("suicides_no").alias("sum_suicides_no"), F.col("population").alias("sum_population"),
+                    F.try_divide("suicides_no", "population").alias("percentage")))
+
+
+SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(year) = 0 THEN 'year' END,
+                 CASE WHEN grouping(sex) = 0 THEN 'sex' END, CASE WHEN grouping(age) = 0 THEN 'age' END) AS level,
+       country, year, sex, age, CAST(sum(suicides_no) AS DOUBLE) AS sum_suicides_no,
+       CAST(sum(population) AS DOUBLE) AS sum_population, sum(suicides_no) / NULLIF(sum(population), 0) AS percentage
+FROM mortality_stats WHERE suicides_no IS NOT NULL AND population IS NOT NULL
+GROUP BY CUBE (country, year, sex, age) HAVING count(*) > 0
+"""
+
+
 def load_statistics(spark: SparkSession, csv_path: str, table_out: str) -> DataFrame:
     """Reads the statistics file with its header row and writes the typed table.
 

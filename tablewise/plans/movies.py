@@ -12,8 +12,9 @@ checkpoint and output folders (new ones by default).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions import genre_is, plain_number
@@ -102,13 +103,20 @@ def _typed(out: DataFrame, filled: list[str]) -> DataFrame:
     return out.withColumns({c: F.col(f).cast("double") for c, f in zip(IMPUTED, filled)}).drop(*filled)
 
 
-def _features(rows: DataFrame, fit_rows: DataFrame, genre_rows: DataFrame) -> DataFrame:
-    """Indexes genre over ``genre_rows``, imputes means over ``fit_rows``, assembles."""
+def preparation(fit_rows: DataFrame, genre_rows: DataFrame) -> PipelineModel:
+    """Steps from listings to features: genres indexed over ``genre_rows``, means of ``fit_rows``."""
     reject_label(FEATURES, "label", "rating")
-    indexer, imputer, assembler, filled = _stages()
-    indexed = indexer.fit(genre_rows)
-    filler = imputer.fit(fit_rows)
-    return _typed(assembler.transform(filler.transform(indexed.transform(rows))), filled)
+    indexer, imputer, assembler, _ = _stages()
+    return PipelineModel([indexer.fit(genre_rows), imputer.fit(fit_rows), assembler])
+
+
+def prepared(rows: DataFrame, steps: PipelineModel) -> DataFrame:
+    """Rows with their features.
+
+    Without the list of genres in its metadata the index is a number, whose bins in a
+    forest don't depend on that list.
+    """
+    return steps.transform(rows).withColumn("features", F.col("features").alias("features", metadata={}))
 
 
 def movies_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,9 +160,8 @@ class RatingForest:
         marked = hash_split(raw, COLUMNS, S.FOREST_TEST_SHARE, seed)
         rows = feature_rows(marked).where(F.col("label").isNotNull())
         train = rows.where(~F.col("is_test"))
-        data = _features(rows, train, feature_rows(raw))
-        # without the list of genres in its metadata the index is a number, whose bins don't depend on that list
-        data = data.withColumn("features", F.col("features").alias("features", metadata={}))
+        self.steps = preparation(train, feature_rows(raw))
+        data = _typed(prepared(rows, self.steps), _stages()[-1])
         self.model = forest_fit(data.where(~F.col("is_test")), max_bins=S.FOREST_BINS,
                                 num_trees=S.FOREST_TREES, max_depth=S.FOREST_DEPTH, seed=seed)
         self.scored = self.model.transform(data)
@@ -208,15 +215,18 @@ def movies_distinct_name_rating(spark: SparkSession, tables_dir: str) -> DataFra
 DISTINCT_NAME_RATING_SQL = "SELECT DISTINCT name, rating FROM movie_titles"
 
 
+def genre_pieces() -> Column:
+    """The single genres of a listing's genre text: split at semicolons, trimmed, empty pieces dropped."""
+    return F.filter(F.transform(F.split(F.col("genre"), ";"), lambda p: F.trim(p)), lambda p: p != "")
+
+
 def single_genres(df: DataFrame) -> DataFrame:
     """One row per listing and single genre of its list: split at semicolons, trimmed.
 
     Empty pieces are dropped, and a genre named twice in one list appears once.
     """
-    pieces = F.array_distinct(F.filter(F.transform(F.split(F.col("genre"), ";"), lambda p: F.trim(p)),
-                                       lambda p: p != ""))
     return (df.where(F.col("genre").isNotNull())
-            .select(F.explode(pieces).alias("genre"), "rating"))
+            .select(F.explode(F.array_distinct(genre_pieces())).alias("genre"), "rating"))
 
 
 def movies_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,3 +111,20 @@ def test_adjusted_ratio_matches_sql(spark, data_root, folder):
     assert_same_as_sql(got, duck(tables), m.ADJUSTED_RATIO_SQL)
     total = got.selectExpr("sum(observed) AS o", "sum(expected) AS e").first()
     assert abs(total.o - total.e) < 1e-6 * total.o
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_subtotals_match_sql_at_every_level(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    result = m.mortality_subtotals(spark, tables)
+    assert result.select("level").distinct().count() == 16
+    assert_same_as_sql(result, duck(tables), m.SUBTOTALS_SQL)
+
+
+def test_a_total_differs_from_a_null_key(spark, scratch):
+    schema = "country string, year int, sex string, age string, suicides_no bigint, population bigint"
+    rows = [(None, 2000, "male", "a", 1, 10), ("A", 2000, "male", "a", 2, 0), ("A", 2000, "male", "a", None, 5)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/mortality_stats.parquet")
+    found = {(r.level, r.country): r.sum_suicides_no for r in m.mortality_subtotals(spark, scratch).collect()
+             if r.level in ("", "country")}
+    assert found == {("", None): 3.0, ("country", None): 1.0, ("country", "A"): 2.0}
