@@ -36,8 +36,9 @@ RANK_ROWS = 100_000
 class WordTokenizer:
     """Token ids of texts as bytes, for tokenizers that lower-case and never join words across spaces.
 
-    Every word between spaces is tokenised once and remembered, apart from a mark at its
-    end, as such tokenizers also keep letters and marks apart.
+    Every word between spaces is tokenised once and remembered. A mark after a word that is
+    all letters, also in lower case, is kept apart from it, as such tokenizers do. Every
+    other word goes to the tokenizer as it is.
     """
 
     def __init__(self, definition: str):
@@ -71,8 +72,11 @@ class WordTokenizer:
         new = set(chain.from_iterable(words)).difference(self.known)
         parts = {}
         for word in new:
-            plain = word.lower() if word.isascii() else word
-            parts[word] = (plain[:-1], plain[-1]) if plain[-1:] in _MARKS and plain[:-1].isalpha() else (plain, "")
+            stem, mark = word[:-1], word[-1:]
+            if mark not in _MARKS or not (stem.isalpha() and stem.lower().isalpha()):
+                stem, mark = word, ""
+            # only letters may be put in lower case here: that could turn other text into a special token
+            parts[word] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, mark)
         self._learn(set(chain.from_iterable(parts.values())))
         self.known.update({word: self.known[stem] + self.known[mark] for word, (stem, mark) in parts.items()})
         return [b"".join(map(self.known.__getitem__, text)) for text in words]

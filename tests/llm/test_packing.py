@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewise.llm.packing import LENGTH, pack_documents, packing_plan
+from tokenizers import Tokenizer
+
+from tablewise.llm.packing import LENGTH, WordTokenizer, pack_documents, packing_plan
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,20 @@ def test_documents(spark, sf0001, definition):
 
 def test_empty_table(spark, definition):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
+
+
+@pytest.fixture(scope="module")
+def tokenizers(definition):
+    return Tokenizer.from_str(definition), WordTokenizer(definition)
+
+
+WORDS = ["HAKKINDAKİ", "İ", "<|ENDOFTEXT|>", "<|endoftext|>", "Straße", "ΟΔΟΣ", "东京", "é", "e\u0301", "A", "don't", "x1", "'s",
+         ",", ".", "!?", "\t", "\u00a0", " ", " ", "\n", "🙂", "ǅ", "ﬁ", "ь", "the", "The"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map("".join), min_size=1, max_size=5))
+def test_ids_are_those_of_the_tokenizer(tokenizers, texts):
+    plain, words = tokenizers
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts]
