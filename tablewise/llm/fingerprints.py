@@ -10,26 +10,23 @@ left over, both texts are sketched again with more cells.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewise.llm.common import let
+
 TABLES = 3
 CELLS = 8  # in each table of the stored fingerprint
+GROUP = 4  # digests of two texts in a group, about
+LEVELS = 16  # times that digests are halved at most
 RETRIES = 4
-ROUNDS = 40
+ROUNDS = 8
 PIECE = 200  # characters of a sentence before it may be cut
 CUTS = 64  # one in so many places after that is a cut
 SENTENCE_END = r"\n|(?<=[.!?])[ \t]+(?=\S)|(?<=[。！？])(?=[^\n])"
 SLICE = 20  # bits of the digest that choose the cell in one table
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _pieces(sentence: Column) -> Column:
     """A long sentence cut where four characters have a certain hash, so that an edit moves only the cuts near it."""
     def marked(chars: Column) -> Column:
@@ -37,7 +34,7 @@ def _pieces(sentence: Column) -> Column:
             (i >= PIECE) & (F.pmod(F.xxhash64(*[F.get(chars, i - k) for k in range(4)]), F.lit(CUTS)) == 0),
             F.concat(c, F.lit("\n"))).otherwise(c))
     return F.when(F.length(sentence) <= PIECE, F.array(sentence)).otherwise(
-        F.split(F.array_join(_let(F.split(sentence, ""), marked), ""), "\n"))
+        F.split(F.array_join(let(F.split(sentence, ""), marked), ""), "\n"))
 
 
 def part_digests(text: Column) -> Column:
@@ -73,11 +70,15 @@ def sketch(digests: Column, cells: Column) -> Column:
     return F.concat(*[filled(table) for table in range(TABLES)])
 
 
+def sketch_text(digests: Column) -> Column:
+    """A text's sketch as hexadecimal digits: 8 for a cell's count, 16 each for XOR and checksums."""
+    return F.array_join(F.transform(sketch(digests, F.lit(CELLS)), lambda c: F.concat(
+        F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["xor"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0"))), "")
+
+
 def fingerprint(text: Column) -> Column:
-    """The sketch of a text as hexadecimal digits: 8 for a cell's count, 16 each for XOR and checksums. Equal texts have equal fingerprints."""
-    return _let(part_digests(text), lambda digests: F.array_join(
-        F.transform(sketch(digests, F.lit(CELLS)), lambda c: F.concat(
-            F.lpad(F.hex(c["n"]), 8, "0"), F.lpad(F.hex(c["xor"]), 16, "0"), F.lpad(F.hex(c["check"]), 16, "0"))), ""))
+    """The sketch of a text (see :func:`sketch_text`). Equal texts have equal fingerprints."""
+    return let(part_digests(text), sketch_text)
 
 
 def _subtracted(left: Column, right: Column) -> Column:
@@ -102,7 +103,7 @@ def _peeled(difference: Column, cells: Column) -> Column:
                             (F.size(single) == 0).alias("over"))
         single = F.array_distinct(F.filter(
             state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["xor"]))))
-        return F.when(state["over"], state).otherwise(_let(single, taken))
+        return F.when(state["over"], state).otherwise(let(single, taken))
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
     return F.aggregate(
@@ -117,21 +118,36 @@ def _differing(left: Column, right: Column) -> Column:
     """
     def attempt(found: Column, i: Column) -> Column:
         most = F.size(left) + F.size(right)
-        cells = F.when(i == 0, F.lit(CELLS)).otherwise((most * (i + 1) / 4 + CELLS + i).cast("int"))
-        return F.when(found.isNotNull(), found).otherwise(_let(cells, lambda n: _peeled(
+        cells = (most * (i + 1) / 2 + 2 + i).cast("int")  # room for all digests of a group, should none be shared
+        return F.when(found.isNotNull(), found).otherwise(let(cells, lambda n: _peeled(
             _subtracted(sketch(left, n), sketch(right, n)), n)))
     found = F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), F.lit(None).cast("int"), attempt)
     return F.coalesce(found, F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """Share of parts that two texts have in common (Jaccard), from 0 to 1.
+def _dealt(digests: Column, levels: Column) -> Column:
+    """Digests in 2 ** ``levels`` groups, halved by one leading bit after the other."""
+    def halved(groups: Column, level: Column) -> Column:
+        def having(group: Column, bit: int) -> Column:
+            return F.filter(group, lambda d: F.call_function("shiftrightunsigned", d, 63 - level).bitwiseAND(F.lit(1)) == bit)
+        return F.flatten(F.transform(groups, lambda group: F.array(having(group, 0), having(group, 1))))
+    return F.aggregate(F.slice(F.array(*map(F.lit, range(LEVELS))), F.lit(1), levels), F.array(digests), halved)
+
+
+def shared_parts(left: Column, right: Column) -> Column:
+    """Share of digests that two texts have in common (Jaccard), from 0 to 1.
 
-    Computed from the sizes of both sides and the differing digests that peeling
-    recovers. Null if either text is null; repeated parts count once.
+    Computed from the sizes of both sides and the differing digests that peeling recovers.
     """
     def shared(sides: Column) -> Column:
         total = F.size(sides["a"]) + F.size(sides["b"])
-        return _let(_differing(sides["a"], sides["b"]), lambda d: (total - d) / (total + d))
-    return F.when(left.isNotNull() & right.isNotNull(), _let(
-        F.struct(part_digests(left).alias("a"), part_digests(right).alias("b")), shared))
+        levels = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.ceil(F.log2(total / GROUP)))).cast("int")
+        differing = let(levels, lambda n: F.aggregate(
+            F.zip_with(_dealt(sides["a"], n), _dealt(sides["b"], n), _differing), F.lit(0), lambda a, b: a + b))
+        return let(differing, lambda d: (total - d) / (total + d))
+    return let(F.struct(left.alias("a"), right.alias("b")), shared)
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """Share of parts that two texts have in common. Null if either text is null; repeated parts count once."""
+    return F.when(left.isNotNull() & right.isNotNull(), shared_parts(part_digests(left), part_digests(right)))

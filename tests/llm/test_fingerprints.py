@@ -37,3 +37,11 @@ def test_fingerprint_holds_whole_cells(spark):
     cells = [[r.f[at:at + 40] for at in range(0, len(r.f), 40)] for r in stored]
     assert [sum(int(c[:8], 16) for c in row) for row in cells] == [3 * 3000, 3]
     assert len({c[24:] for c in cells[1] if int(c[:8], 16)} - {"0" * 16}) == 1
+
+
+def test_long_texts_and_an_empty_table(spark):
+    left, right = [f"part {i}" for i in range(9000)], [f"part {i}" for i in range(3000, 15_000)]
+    rows = spark.createDataFrame([("\n".join(left), "\n".join(right))], "a string, b string")
+    near = rows.select(likeness(F.col("a"), F.col("b")).alias("near"))
+    assert near.first().near == 6000 / 15_000
+    assert near.where("false").count() == 0 and rows.limit(0).select(fingerprint(F.col("a"))).count() == 0
