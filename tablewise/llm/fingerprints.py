@@ -139,11 +139,15 @@ def shared_parts(left: Column, right: Column) -> Column:
 
     Computed from the sizes of both sides and the differing digests that peeling recovers.
     """
+    def differing_in_group(a: Column, b: Column) -> Column:
+        # equal sides cancel out, and a side alone has nothing to be subtracted
+        return F.when(a == b, 0).when((F.size(a) == 0) | (F.size(b) == 0), F.size(a) + F.size(b)).otherwise(_differing(a, b))
+
     def shared(sides: Column) -> Column:
         total = F.size(sides["a"]) + F.size(sides["b"])
         levels = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.ceil(F.log2(total / GROUP)))).cast("int")
         differing = let(levels, lambda n: F.aggregate(
-            F.zip_with(_dealt(sides["a"], n), _dealt(sides["b"], n), _differing), F.lit(0), lambda a, b: a + b))
+            F.zip_with(_dealt(sides["a"], n), _dealt(sides["b"], n), differing_in_group), F.lit(0), lambda a, b: a + b))
         return let(differing, lambda d: (total - d) / (total + d))
     return let(F.struct(left.alias("a"), right.alias("b")), shared)
 
