@@ -40,3 +40,13 @@ def groups_for(df: DataFrame, size: Column, group_bytes: int) -> int:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, also where ``use`` names it inside a lambda."""
     return F.transform(F.array(value), use)[0]
+
+
+def with_others_aside(docs: DataFrame, used: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs``, whatever names ``work`` gives to columns of its own.
+
+    Columns that ``work`` doesn't use have other names meanwhile, so their values come back unchanged.
+    """
+    aside = {name: f"_aside_{i}" for i, name in enumerate(docs.columns) if name not in used}
+    done = work(docs.withColumnsRenamed(aside))
+    return done.select(*[F.col(aside.get(name, name)).alias(name) for name in docs.columns])

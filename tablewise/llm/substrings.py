@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,8 @@ from tablewise.llm.common import groups_for, text_or_empty
 LENGTH = 50
 PIECE = 20
 BLOCK_BYTES = 8 << 20
-BATCH_BYTES = 1 << 20
-PART_BYTES = 2 << 20
+BATCH_BYTES = 1 << 18
+PART_BYTES = 3 << 19
 FREQUENT = 1000
 _LOW = np.uint64((1 << 40) - 1)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -65,33 +66,30 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _anchored(texts: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of strings with one anchor, for batches of texts.
+    """Runs of strings with one anchor, for stretches of the joined texts.
 
-    Gives the first row and the bytes of each batch, and for each run the anchor's
-    hash, its row in the batch, where it starts and how many strings it has.
+    Gives each stretch's start in the joined texts and its bytes, and for each run the
+    anchor's hash, its row, where it starts in the stretch and how many strings it has.
+    Stretches overlap by a string less one byte, so long texts are cut without losing any.
     """
-    first = 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and (size < BATCH_BYTES or last == first):
-            size, last = size + len(texts[last]), last + 1
-        joined = b"".join(texts[first:last])
-        if len(joined) >= LENGTH:
-            data = np.frombuffer(joined, np.uint8)
-            rows = np.repeat(np.arange(last - first), [len(t) for t in texts[first:last]])
-            hashes = _hashes(data, PIECE)
-            marked = (hashes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
-            anchor = (_smallest(marked, LENGTH - PIECE + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            row = rows[:len(anchor)]
-            whole = row == rows[LENGTH - 1:]
-            change = np.ones(len(anchor) + 1, bool)
-            change[1:-1] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (whole[1:] != whole[:-1])
-            edges = np.flatnonzero(change)
-            starts, counts = edges[:-1], np.diff(edges)
-            kept = whole[starts]
-            starts, counts = starts[kept], counts[kept]
-            yield first, joined, hashes[anchor[starts]], row[starts], starts, counts
-        first = last
+    joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    for base in range(0, len(joined) - LENGTH + 1, BATCH_BYTES):
+        stretch = joined[base:base + BATCH_BYTES + LENGTH - 1]
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32),
+                         np.diff(np.clip(ends - base, 0, len(stretch)), prepend=0))
+        hashes = _hashes(np.frombuffer(stretch, np.uint8), PIECE)
+        marked = (hashes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
+        anchor = (_smallest(marked, LENGTH - PIECE + 1) & np.uint64(0xFFFFFFFF)).astype(np.int32)
+        del marked
+        row = rows[:len(anchor)]
+        whole = row == rows[LENGTH - 1:]
+        change = np.ones(len(anchor) + 1, bool)
+        change[1:-1] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (whole[1:] != whole[:-1])
+        edges = np.flatnonzero(change)
+        starts, counts = edges[:-1], np.diff(edges)
+        kept = whole[starts]
+        starts, counts = starts[kept], counts[kept]
+        yield base, stretch, hashes[anchor[starts]], row[starts], starts, counts
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -126,9 +124,9 @@ def _anchors_of(shards: int):
     def send(group: pd.DataFrame) -> pd.DataFrame:
         group, texts = _sorted_texts(group)
         ranks, keys, owners = group["rank"].to_numpy(), [], []
-        for first, _, key, row, _, _ in _anchored(texts):
+        for _, _, key, row, _, _ in _anchored(texts):
             keys.append(key)
-            owners.append(ranks[row + first])
+            owners.append(ranks[row])
         if not keys:
             return pd.DataFrame({"shard": [], "block": [], "anchors": []})
         key, owner = np.concatenate(keys), np.concatenate(owners)
@@ -165,6 +163,12 @@ def _coded(lists: pd.DataFrame, column: str) -> np.ndarray:
     return np.sort(np.concatenate(codes)) if codes else np.zeros(0, np.uint64)
 
 
+def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(codes), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, codes), len(ordered) - 1)] == codes
+
+
 def _surroundings_of(shards: int):
     """Sends the bytes around repeated anchors to the shards.
 
@@ -179,37 +183,44 @@ def _surroundings_of(shards: int):
         starts_of = np.cumsum([0, *map(len, texts)])
         wanted, frequent = _coded(lists, "anchors"), _coded(lists, "frequent")
         smallest: dict[bytes, int] = {}
-        places, around, owner_shards, spans, span_shards = [], [], [], [], []
-        for first, joined, key, row, start, count in _anchored(texts):
+        places, around, owner_shards, spans, span_shard = [], [], [], [], 0
+        for base, stretch, key, row, start, count in _anchored(texts):
             shard = _shard(key, shards)
             code = (key & _LOW) | (shard.astype(np.uint64) << np.uint64(40))
-            kept = np.isin(code, wanted)
-            many = np.isin(code, frequent) & kept
+            kept = _among(code, wanted)
+            many = _among(code, frequent) & kept
             if many.any():  # each string by itself, dealt by its own hash
                 each = np.repeat(start[many], count[many])
                 each += np.arange(len(each)) - np.repeat(np.cumsum(count[many]) - count[many], count[many])
-                own = _hashes(np.frombuffer(joined, np.uint8), LENGTH)[each]
+                own = _hashes(np.frombuffer(stretch, np.uint8), LENGTH)[each]
                 kept &= ~many
                 row, start = np.r_[row[kept], np.repeat(row[many], count[many])], np.r_[start[kept], each]
                 shard, count = np.r_[shard[kept], _shard(own, shards)], np.r_[count[kept], np.ones(len(each), np.int64)]
             else:
                 row, start, count, shard = row[kept], start[kept], count[kept], shard[kept]
-            base = starts_of[first]
-            for r, s, n, to in zip((row + first).tolist(), start.tolist(), (count + LENGTH - 1).tolist(), shard.tolist(),
-                                   strict=True):
-                piece, at, rank = joined[s:s + n], s + int(base - starts_of[r]), int(ranks[r])
-                if smallest.setdefault(piece, rank) < rank:  # rows come in the order of their ranks
-                    spans.append((r, at, at + n))
-                    span_shards.append(to)
-                else:
-                    places.append((r, at, n, rank))
-                    around.append(piece)
-                    owner_shards.append(to)
-        place, span = np.array(places, _PLACE), np.array(spans, _SPAN)
-        rows = [(shard, place[at].tobytes(), b"".join([around[i] for i in at]), b"")
-                for shard, at in _by_shard(np.array(owner_shards, np.int64))] if places else []
+            place = np.empty(len(row), _PLACE)
+            place["row"], place["start"], place["id"] = row, start + base - starts_of[row], ranks[row]
+            place["size"] = count + LENGTH - 1
+            pieces = [stretch[s:s + n] for s, n in zip(start.tolist(), place["size"].tolist(), strict=True)]
+            # rows come in the order of their ranks
+            known = np.fromiter((smallest.setdefault(piece, rank) < rank for piece, rank in
+                                 zip(pieces, place["id"].tolist(), strict=True)), bool, len(pieces))
+            if known.any():
+                span = np.empty(np.count_nonzero(known), _SPAN)
+                span["row"], span["start"] = place["row"][known], place["start"][known]
+                span["end"] = span["start"] + place["size"][known]
+                spans.append(span.tobytes())
+                span_shard = int(shard[known][0])
+            places.append(place[~known])
+            around += [piece for piece, k in zip(pieces, known.tolist(), strict=True) if not k]
+            owner_shards.append(shard[~known])
+        rows = []
+        if around:
+            place = np.concatenate(places)
+            rows = [(shard, place[at].tobytes(), b"".join([around[i] for i in at]), b"")
+                    for shard, at in _by_shard(np.concatenate(owner_shards))]
         if spans:
-            rows.append((span_shards[0], b"", b"", span.tobytes()))
+            rows.append((span_shard, b"", b"", b"".join(spans)))
         return pd.DataFrame({"shard": [r[0] for r in rows], "block": group["block"][0], "places": [r[1] for r in rows],
                              "around": [r[2] for r in rows], "spans": [r[3] for r in rows]})
     return send
@@ -236,6 +247,7 @@ def suffix_array(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     rank[n:] = -1
     heads = np.flatnonzero(new)
     rank[order] = np.repeat(heads, np.diff(np.r_[heads, n]))
+    del words, heads
     known = 8
     while known < length:
         step = min(known, length - known)
@@ -280,27 +292,52 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, length: int = LENGTH, s
     return shared[:n][order]
 
 
-def _smallest_owner(around: list[bytes], owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For pieces of text and their documents, the smallest document of each string.
+@dataclass
+class _Part:
+    """The strings in some pieces of text: each different one's start and smallest document, in sorted order."""
 
-    Returns the sorted different strings with their smallest document, and for each
-    string of the pieces, in text order, its place in the joined text and its class.
-    """
+    data: np.ndarray
+    starts: np.ndarray
+    least: np.ndarray
+    number: np.ndarray  # of the different string that each string of the pieces is, in text order
+
+    def strings(self) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)[self.starts].view(f"S{LENGTH}").ravel()
+
+
+def _smallest_owner(around: list[bytes], owner: np.ndarray) -> _Part:
+    """For pieces of text and their documents, the smallest document of each string."""
     data = np.frombuffer(b"".join(around), np.uint8)
     sizes = np.array([len(a) for a in around])
-    piece = np.repeat(np.arange(len(around)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
     order = suffix_array(data)
-    shared = common_prefixes(data, order)
-    whole = left[order] >= LENGTH
-    classes = np.cumsum(shared < LENGTH) - 1
-    at, classes = order[whole], classes[whole]
+    classes = np.cumsum(common_prefixes(data, order) < LENGTH, dtype=np.int32) - 1
+    piece = np.repeat(np.arange(len(around), dtype=np.int32), sizes)
+    whole = (np.cumsum(sizes)[piece] - np.arange(len(data)) >= LENGTH)[order]
+    at, classes = order[whole].astype(np.int32), classes[whole]
+    del order, whole
     heads = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]])
     least = np.minimum.reduceat(owner[piece[at]], heads)
-    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[heads]].copy().view(f"S{LENGTH}").ravel()
-    number = np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(at)]))
-    text_order = np.argsort(at)
-    return strings, least, at[text_order], number[text_order]
+    number = np.empty(len(data), np.int32)
+    number[at] = np.repeat(np.arange(len(heads), dtype=np.int32), np.diff(np.r_[heads, len(at)]))
+    occurs = np.zeros(len(data), bool)
+    occurs[at] = True
+    return _Part(data, at[heads], least, number[occurs])
+
+
+def _merged(parts: list[_Part]) -> list[np.ndarray]:
+    """For each part, the smallest document in any part of each different string."""
+    least = [part.least.copy() for part in parts]
+    for i, part in enumerate(parts):
+        strings = part.strings()
+        for j in range(i):
+            others = parts[j].strings()
+            found = np.searchsorted(others, strings)
+            found[found == len(others)] = 0
+            mine = np.flatnonzero(others[found] == strings)
+            theirs = found[mine]
+            both = np.minimum(least[i][mine], least[j][theirs])
+            least[i][mine] = least[j][theirs] = both
+    return least
 
 
 def _spans_of(group: pd.DataFrame) -> pd.DataFrame:
@@ -324,21 +361,14 @@ def _spans_of(group: pd.DataFrame) -> pd.DataFrame:
                 size, last = size + len(around[last]), last + 1
             parts.append(_smallest_owner(around[first:last], owner[first:last]))
             first = last
-        merged = []
-        for i, (strings, least, _, _) in enumerate(parts):
-            least = least.copy()
-            for j, (others, theirs, _, _) in enumerate(parts):
-                if i != j:
-                    found = np.minimum(np.searchsorted(others, strings), len(others) - 1)
-                    np.minimum(least, theirs[found], out=least, where=others[found] == strings)
-            merged.append(least)
-        least = np.concatenate([m[number] for m, (_, _, _, number) in zip(merged, parts, strict=True)])
+        least = np.concatenate([m[part.number] for m, part in zip(_merged(parts), parts, strict=True)])
+        del parts
         # strings of the different pieces, one after another; then those of every place
         counts = np.array([len(a) - LENGTH + 1 for a in around])
         begins = np.cumsum(counts) - counts
         n = counts[piece]
-        owner_of = np.repeat(np.arange(len(place)), n)
-        within = np.arange(len(owner_of)) - np.repeat(np.cumsum(n) - n, n)
+        owner_of = np.repeat(np.arange(len(place), dtype=np.int32), n)
+        within = np.arange(len(owner_of), dtype=np.int32) - np.repeat((np.cumsum(n) - n).astype(np.int32), n)
         hit = np.flatnonzero(least[begins[piece][owner_of] + within] < place["id"][owner_of])
         if len(hit):
             opens = np.flatnonzero(np.r_[True, (np.diff(hit) > 1) | (np.diff(owner_of[hit]) > 0)])
