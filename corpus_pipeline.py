@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import near_copies, packing, quality, queries, substrings
-from tablewise.llm.common import table, text_or_empty, written
+from tablewise.llm.common import table, text_or_empty, with_others_aside, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +27,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that earlier ones hold."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    left = substrings.remove_repeated_strings(docs, keep=others)
-    return left.withColumnsRenamed({"kept_text": "text"}).withColumn(
-        "n_chars", F.length("text").cast("long")).select(*docs.columns)
+    def shortened(rows: DataFrame) -> DataFrame:
+        others = tuple(c for c in rows.columns if c not in ("doc_id", "text"))
+        return substrings.remove_repeated_strings(rows, keep=others).withColumnRenamed("kept_text", "text")
+    left = with_others_aside(docs, ("doc_id", "text"), shortened)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that large sources weigh less, with languages and topics as before."""
-    return queries.mixed(docs).where("drawn").select(*docs.columns)
+    return with_others_aside(docs, ("doc_id", "text", "source", "lang"), lambda rows: queries.mixed(rows).where("drawn"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
