@@ -18,6 +18,7 @@ from tablewise.plans import (
     movie_catalogue,
     movie_models,
     movies,
+    vehicle_entries,
     vehicle_models,
     vehicles,
 )
@@ -42,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mortality_adjusted_ratio": mortality.mortality_adjusted_ratio,
     "mortality_subtotals": mortality.mortality_subtotals,
     "mortality_relay": deliveries.mortality_relay,
+    "mortality_reconcile": deliveries.mortality_reconcile,
     "mortality_load": mortality.mortality_load,
     "mortality_feed_publish": mortality.mortality_feed_publish,
     "mortality_regression": mortality_models.mortality_regression,
@@ -109,6 +111,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vehicles_distinct_rows": vehicles.vehicles_distinct_rows,
     "vehicles_class_variants": vehicles.vehicles_class_variants,
     "vehicles_consumption_outliers": vehicles.vehicles_consumption_outliers,
+    "vehicles_entry_load": vehicle_entries.vehicles_entry_load,
     "vehicles_co2_quantiles_approx": vehicles.vehicles_co2_quantiles_approx,
     "vehicles_stream_ingest": vehicles.vehicles_stream_ingest,
     "vehicles_count": vehicles.vehicles_count,

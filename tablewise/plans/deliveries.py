@@ -3,8 +3,9 @@
 ``feed_current_stats`` holds the latest figures, whatever is delivered twice.
 ``feed_delivery_bursts`` and ``feed_silent_countries`` watch when countries send.
 ``mortality_relay`` publishes the statistics in two deliveries and follows them.
+``mortality_reconcile`` compares the whole topic with the statistics file.
 
-All read the topic as streams and take the same ``topic`` and ``dirs`` as the jobs in
+The others read the topic as streams and take the same ``topic`` and ``dirs`` as the jobs in
 :mod:`tablewise.plans.feed`.
 """
 
@@ -84,6 +85,36 @@ QUALIFY row_number() OVER (PARTITION BY country, year, sex, age ORDER BY feed_of
 """
 
 
+# ---------------------------------------------------------------- topic against file
+
+
+def mortality_reconcile(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Records per country and year that the statistics file and the topic share, and those only one of them has.
+
+    Records are equal if all six values are, years and measures as numbers. Repeated rows
+    and messages delivered again count once.
+    """
+    reported = usable_records(feed.decoded((topic or table_topic(tables_dir)).read_batch(spark))).drop("feed_offset")
+    filed = mortality.with_double_measures(mortality.statistics(spark, tables_dir)).select(*reported.columns)
+    sides = (filed.withColumns({"filed": F.lit(True), "reported": F.lit(False)})
+             .unionByName(reported.withColumns({"filed": F.lit(False), "reported": F.lit(True)})))
+    records = sides.groupBy(*reported.columns).agg(F.max("filed").alias("filed"), F.max("reported").alias("reported"))
+    return records.groupBy("country", "year").agg(
+        F.count_if(F.col("filed") & F.col("reported")).alias("in_both"),
+        F.count_if(~F.col("reported")).alias("missing_on_topic"), F.count_if(~F.col("filed")).alias("only_on_topic"))
+
+
+RECONCILE_SQL = RECORDS_SQL + """,
+t AS (SELECT country, year, sex, age, suicides_no, population FROM records),
+f AS (SELECT country, year, sex, age, CAST(suicides_no AS DOUBLE), CAST(population AS DOUBLE) FROM mortality_stats),
+s AS (SELECT 1 AS side, * FROM (FROM f INTERSECT FROM t) UNION ALL SELECT 2, * FROM (FROM f EXCEPT FROM t)
+      UNION ALL SELECT 3, * FROM (FROM t EXCEPT FROM f))
+SELECT country, year, count(*) FILTER (side = 1) AS in_both, count(*) FILTER (side = 2) AS missing_on_topic,
+       count(*) FILTER (side = 3) AS only_on_topic
+FROM s GROUP BY country, year
+"""
+
+
 # ---------------------------------------------------------------- when countries send
 
 

@@ -373,13 +373,14 @@ WHERE engine_size BETWEEN 2.0 AND 4.0 GROUP BY vehicle_class
 """
 
 
-FAR_FROM_MIX = """
+MISTYPED = """NOT isnan(fuel_con_comb) AND NOT isnan(fuel_con_city) AND NOT isnan(fuel_con_hwy)
+  AND round(abs(fuel_con_comb - (0.55 * fuel_con_city + 0.45 * fuel_con_hwy)), 3) > 0.1"""
+FAR_FROM_MIX = f"""
 SELECT entry_id, make, model, fuel_con_city, fuel_con_hwy, fuel_con_comb,
        round(0.55 * fuel_con_city + 0.45 * fuel_con_hwy, 3) AS expected_comb,
        round(abs(fuel_con_comb - (0.55 * fuel_con_city + 0.45 * fuel_con_hwy)), 3) AS gap
 FROM typed_entries
-WHERE NOT isnan(fuel_con_comb) AND NOT isnan(fuel_con_city) AND NOT isnan(fuel_con_hwy)
-  AND round(abs(fuel_con_comb - (0.55 * fuel_con_city + 0.45 * fuel_con_hwy)), 3) > 0.1
+WHERE {MISTYPED}
 """
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, duck, rows_of
-from tablewise.plans import deliveries
+from tablewise.plans import deliveries, mortality
 from tablewise.sources import LogTopic
 from tablewise.sources.topic import LOG_SCHEMA
 from tablewise.streaming.runner import RunDirs
@@ -78,3 +78,18 @@ def test_relay_matches_sql_and_resumes(spark, data_root, scratch, folder):
                        duck(tables), deliveries.RELAY_SQL)
     messages = topic.read_batch(spark)
     assert messages.count() == messages.select("feed_offset").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconcile_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_as_sql(deliveries.mortality_reconcile(spark, tables), duck(tables), deliveries.RECONCILE_SQL)
+
+
+def test_a_topic_with_the_whole_file_has_no_differences(spark, data_root, scratch):
+    tables, topic = os.path.join(data_root, "odd"), LogTopic(f"{scratch}/topic")
+    messages = mortality.statistics_messages(mortality.statistics(spark, tables))
+    topic.publish(messages)
+    topic.publish(messages)
+    compared = deliveries.mortality_reconcile(spark, tables, topic)
+    assert compared.where("missing_on_topic <> 0 OR only_on_topic <> 0").count() == 0 < compared.count()
