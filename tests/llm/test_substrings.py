@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewise.llm import substrings
@@ -43,7 +44,8 @@ def odd_rows(sf0001):
     return rows
 
 
-@pytest.mark.parametrize("settings", [{}, {"FREQUENT": 5, "PART_BYTES": 3000}])
+@pytest.mark.parametrize("settings", [{}, {"FREQUENT": 5, "PART_BYTES": 3000},
+                                      {"FREQUENT": 2, "SURROUNDINGS": 2, "PART_BYTES": 3000}])
 def test_same_as_brute_force(spark, odd_rows, monkeypatch, settings):
     for name, value in settings.items():
         monkeypatch.setattr(substrings, name, value)
@@ -70,3 +72,23 @@ def test_suffix_array_and_prefixes():
         a, b = text[order[i - 1]:][:50], text[order[i]:][:50]
         n = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
         assert shared[i] == n
+
+
+def test_only_varied_surroundings_make_an_anchor_frequent():
+    everywhere, varied = np.uint64(5), np.uint64(9)
+    sent = substrings._packed(np.repeat([everywhere, varied], [2, 2 + 10]))
+    found = substrings._repeated(pd.DataFrame({"shard": 0, "block": range(1500), "anchors": [sent] * 1500}))
+    assert {tuple(substrings._unpacked(a)) for a in found["anchors"]} == {(everywhere, varied)}
+    assert {tuple(substrings._unpacked(a)) for a in found["frequent"]} == {(varied,)}
+
+
+def test_parts_are_merged_only_for_anchors_larger_than_a_part(monkeypatch):
+    monkeypatch.setattr(substrings, "PART_BYTES", 1000)
+    slots = np.repeat([0, 1, 2, 3, 4, 7], [5, 6, 40, 3, 3, 10])
+    parts = list(substrings._parts(np.full(len(slots), 70), slots))
+    assert [p for together in parts for p in together] == list(zip(
+        [0, *[last for together in parts for _, last in together][:-1]],
+        [last for together in parts for _, last in together], strict=True))
+    assert parts[-1][-1][1] == len(slots)
+    held = [set(slots[together[0][0]:together[-1][1]].tolist()) for together in parts]
+    assert held == [{0, 1}, {2}, {3, 4}, {7}] and [len(together) > 1 for together in parts] == [False, True, False, False]
