@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -91,3 +92,11 @@ def test_ids_are_those_of_the_tokenizer(tokenizers, texts):
     plain, words = tokenizers
     assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
         plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_are_tokenised_without_offsets(definition):
+    words = WordTokenizer(definition)
+    tokenizer, words.tokenizer = words.tokenizer, SimpleNamespace(encode_batch_fast=words.tokenizer.encode_batch_fast)
+    texts = ["Some words, some more.", "", "x1 <|endoftext|>"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
