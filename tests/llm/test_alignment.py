@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tablewise.llm.alignment import align_tokens, count_links, overlap_groups
+from tablewise.llm.alignment import TokenizerPair, _aligned, align_tokens, count_links, overlap_groups
 from tablewise.llm.common import written
 
 
@@ -102,3 +102,31 @@ def test_tables_without_texts(spark, vocabularies):
     assert found_alignment(spark.createDataFrame([], "doc_id long, text string"), vocabularies) == []
     only_empty = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string")
     assert {result for _, result in found_alignment(only_empty, vocabularies)} == {(0, 0, 0, 0, "", 0, 0)}
+
+
+@pytest.fixture(scope="module")
+def pair(vocabularies):
+    return TokenizerPair(*vocabularies)
+
+
+PARTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\u3000", "the", "The", "don't", "'s", "x1", "12", ".", "?!", "é", "e\u0301",
+         "\u0301", "東京", "🙂", "▁", "\0", "<s>", "<|endoftext|>", "<0x41>"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1, max_size=5))
+def test_texts_put_together_from_words(pair, vocabularies, texts):
+    expected = plain_alignment(dict(enumerate(texts)), *vocabularies)
+    found = list(_aligned(pair, texts, 0))
+    assert [(r["n_left"], r["n_right"], r["n_groups"], r["n_links"], r["groups"]) for r in found] == [
+        expected[i][:5] for i in range(len(texts))]
+    assert sum(found[0]["numbers"]) == sum(r["n_links"] for r in found)
+
+
+def test_every_word_is_tokenised_once(vocabularies):
+    pair, seen = TokenizerPair(*vocabularies), []
+    encode = pair.right.encode
+    pair.right.encode = lambda texts, **how: seen.extend(texts) or encode(texts, **how)
+    rows = list(_aligned(pair, ["one two two", "two one", ""], 0))
+    assert sorted(seen) == ["one", "two"]
+    assert [r["n_links"] for r in rows] == [3, 2, 0]
